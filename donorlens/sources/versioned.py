@@ -1,0 +1,66 @@
+"""A keyed table kept as immutable snapshots plus a commit log.
+
+Each applied change writes a complete new snapshot to a fresh folder and then
+commits it by atomically creating ``_commits/<version>``, which names that
+folder. Readers always follow the newest commit, so a job stopped mid-write
+leaves the last committed snapshot intact; re-running a version that is
+already committed is a no-op. Nothing is ever deleted or overwritten.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from donorlens.session import path_exists, read_text, write_text
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, ddl: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.ddl = ddl
+
+    def _commit_path(self, version: int) -> str:
+        return f"{self.root}/_commits/{version:09d}"
+
+    def is_committed(self, version: int) -> bool:
+        return path_exists(self.spark, self._commit_path(version))
+
+    def committed_versions(self) -> list[int]:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_commits")
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            return []
+        names = [s.getPath().getName() for s in fs.listStatus(path)]
+        return sorted(int(n) for n in names if n.isdigit())
+
+    def latest_version(self) -> int | None:
+        versions = self.committed_versions()
+        return versions[-1] if versions else None
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The snapshot at ``version`` (default: newest); empty before the first commit."""
+        version = self.latest_version() if version is None else version
+        if version is None:
+            return self.spark.createDataFrame([], self.ddl)
+        info = json.loads(read_text(self.spark, self._commit_path(version)))
+        return self.spark.read.schema(self.ddl).parquet(info["snapshot"])
+
+    def commit(self, version: int, snapshot: DataFrame) -> bool:
+        """Write ``snapshot`` as ``version`` unless that version is already committed."""
+        if self.is_committed(version):
+            return False
+        folder = f"{self.root}/snapshots/{version:09d}-{uuid.uuid4().hex}"
+        snapshot.write.parquet(folder)
+        write_text(self.spark, self._commit_path(version), json.dumps({"version": version, "snapshot": folder}))
+        return True
+
+
+def upsert(current: DataFrame, incoming: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``incoming`` replace rows of ``current`` with the same keys."""
+    return current.join(incoming.select(*keys), keys, "left_anti").unionByName(incoming)
