@@ -8,11 +8,13 @@ with a marker file. A replayed batch (after a restart from the checkpoint)
 finds its marker and is skipped, so nothing is counted twice; readers take,
 for every key, the row from the newest committed batch.
 
-Daily and monthly jobs keep payment ids in state only until the event-time
-watermark (lateness bound plus margin) passes them, so state stays bounded.
-Per-donor totals count undated payments too and must recognise a copy however
-late it comes, so that job keeps every payment id; on a cluster, run it with
-the RocksDB state store provider.
+Lateness is never used to drop a row: a payment may arrive any time after its
+event time and still counts, and a re-delivered copy is recognised however
+late it comes. The de-duplication state therefore holds every payment id seen
+(a few bytes per id); on a cluster run these jobs with the RocksDB state store
+provider, which keeps that state on local disk and checkpoints it
+incrementally. The aggregation state is small: one row per day, per month and
+donor, or per donor.
 """
 
 from __future__ import annotations
@@ -27,7 +29,6 @@ from donorlens.functions.columns import cents, day_of, month_of
 from donorlens.session import path_exists, read_text, write_text
 
 PAYMENTS_DDL = "id bigint, user_id bigint, create_date timestamp_ntz, amount double"
-LATENESS = "30 days"  # rows arrive up to 20 days late; the rest is margin
 
 
 def payment_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
@@ -39,19 +40,14 @@ def payment_stream(spark: SparkSession, source_dir: str, files_per_trigger: int
     )
 
 
-def _dated_unique(stream: DataFrame, lateness: str) -> DataFrame:
-    """Dated payments, each id once while the watermark still covers it.
-
-    The watermark runs on the zone-less time read as a session timestamp;
-    only relative lateness matters to it.
-    """
-    dated = stream.where(F.col("create_date").isNotNull()).withColumn("_event", F.col("create_date").cast("timestamp"))
-    return dated.withWatermark("_event", lateness).dropDuplicatesWithinWatermark(["id"])
+def _dated_unique(stream: DataFrame) -> DataFrame:
+    """Dated payments, each payment id once however late a copy arrives."""
+    return stream.where(F.col("create_date").isNotNull()).dropDuplicates(["id"])
 
 
-def daily_totals_updates(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
+def daily_totals_updates(stream: DataFrame) -> DataFrame:
     """Per calendar day: total cents and distinct payments (update mode)."""
-    return _dated_unique(stream, lateness).groupBy(day_of("create_date").alias("day")).agg(
+    return _dated_unique(stream).groupBy(day_of("create_date").alias("day")).agg(
         F.sum(cents("amount")).alias("total_cents"), F.count(F.lit(1)).alias("payment_count")
     )
 
@@ -70,14 +66,14 @@ def donor_totals_updates(stream: DataFrame) -> DataFrame:
     )
 
 
-def month_donor_updates(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
+def month_donor_updates(stream: DataFrame) -> DataFrame:
     """Per (month, donor) cell: cents and non-null amounts (update mode).
 
     Anonymous payments form the cell with a null donor. The monthly summary,
     including its exact distinct-donor count, is a small aggregate of these
     cells (see ``monthly_summary_from_cells``).
     """
-    return _dated_unique(stream, lateness).groupBy(month_of("create_date").alias("month"), "user_id").agg(
+    return _dated_unique(stream).groupBy(month_of("create_date").alias("month"), "user_id").agg(
         F.sum(cents("amount")).alias("c"), F.count("amount").alias("n")
     )
 
