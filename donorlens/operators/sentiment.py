@@ -58,13 +58,13 @@ def scored_words(feedback: DataFrame, lexicon: DataFrame, key: str = "id") -> Da
     return hits.select(key, "pos", "word", value.alias("value"))
 
 
-def scored_feedback(feedback: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Feedback rows (id, volunteer_id, reputation_score) with their sentiment score."""
+def scored_feedback(feedback: DataFrame, lexicon: DataFrame, keep: tuple[str, ...] = ("volunteer_id", "reputation_score")) -> DataFrame:
+    """Feedback rows (id, the ``keep`` columns) with their sentiment score."""
     sums = scored_words(feedback, lexicon).groupBy("id").agg(F.sum("value").alias("s"))
     s = F.coalesce(F.col("s"), F.lit(0.0))
     score = s / F.sqrt(s * s + F.lit(NORMALISER))
-    return feedback.select("id", "volunteer_id", "reputation_score", "text").join(sums, "id", "left").select(
-        "id", "volunteer_id", "reputation_score", F.when(F.col("text").isNotNull(), score).alias("score")
+    return feedback.select("id", *keep, "text").join(sums, "id", "left").select(
+        "id", *keep, F.when(F.col("text").isNotNull(), score).alias("score")
     )
 
 
@@ -73,4 +73,4 @@ def feedback_sentiment(feedback: DataFrame, lexicon: DataFrame) -> DataFrame:
 
     Null text scores null; text without lexicon words (or empty) scores 0.
     """
-    return scored_feedback(feedback, lexicon).select("id", "volunteer_id", "score")
+    return scored_feedback(feedback, lexicon, ("volunteer_id",))

@@ -46,6 +46,9 @@ def read_csv_raw(spark: SparkSession, path: str, multi_line: bool = True) -> Dat
     return (
         spark.read.options(**_COMMON)
         .option("emptyValue", "")
+        # the parser already gives null for an unquoted empty field; a marker
+        # no text contains keeps a quoted empty field as an empty string
+        .option("nullValue", "\u0000")
         .option("multiLine", "true" if multi_line else "false")
         .option("inferSchema", "false")
         .option("mode", "PERMISSIVE")

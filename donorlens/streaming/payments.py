@@ -36,6 +36,7 @@ def payment_stream(spark: SparkSession, source_dir: str, files_per_trigger: int
     return (
         spark.readStream.schema(PAYMENTS_DDL)
         .option("maxFilesPerTrigger", files_per_trigger)
+        .option("recursiveFileLookup", "true")
         .parquet(source_dir)
     )
 
