@@ -83,7 +83,7 @@ def _binary_label(c: str) -> F.Column:
 def fit_churn_forest(train: DataFrame, features: list[str] = FEATURES, num_trees: int = 100, seed: int = 42):
     data = _assembled(train, features).select("_features", _binary_label("churn"))
     forest = RandomForestClassifier(
-        featuresCol="_features", labelCol="_label", numTrees=num_trees, maxDepth=10, maxBins=128, seed=seed,
+        featuresCol="_features", labelCol="_label", numTrees=num_trees, maxDepth=10, maxBins=128, seed=seed, cacheNodeIds=True,
         probabilityCol="_prob", rawPredictionCol="_raw", predictionCol="_pred",
     )
     return forest.fit(data)
@@ -92,7 +92,7 @@ def fit_churn_forest(train: DataFrame, features: list[str] = FEATURES, num_trees
 def fit_gift_forest(train: DataFrame, features: list[str] = FEATURES, num_trees: int = 100, seed: int = 42):
     data = _assembled(train, features).select("_features", F.col("last_amount").cast("double").alias("_target"))
     forest = RandomForestRegressor(
-        featuresCol="_features", labelCol="_target", numTrees=num_trees, maxDepth=10, maxBins=128, seed=seed,
+        featuresCol="_features", labelCol="_target", numTrees=num_trees, maxDepth=10, maxBins=128, seed=seed, cacheNodeIds=True,
         featureSubsetStrategy="all", predictionCol="_gift",
     )
     return forest.fit(data)

@@ -3,21 +3,22 @@
 MLlib's k-means (k-means|| seeding, fixed seed) runs distributed. Its result is
 then refined with Lloyd steps until the assignment is stable, so every point is
 no farther from its own cluster's mean than from any other cluster's mean.
-Each step is one distributed pass that returns only k mean points; the point
-set is checkpointed once so the loop does not grow the lineage.
+Each step is one distributed pass that returns only k mean points. Centers
+enter each pass as literals, so the lineage never grows with the iterations;
+the point set is persisted for the passes and recomputed from its source if
+an executor holding it is lost.
 """
 
 from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from donorlens.session import checkpoint_root
-
 MAX_REFINE_STEPS = 100
 
 
@@ -66,10 +67,8 @@ def kmeans_segments(df: DataFrame, key: str, features: list[str], k: int, seed:
     Returns ``key`` and ``cluster`` (INT), clusters numbered by ascending mean
     point compared feature by feature in the order given.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
     points = df.select(key, *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in features])
-    points = points.checkpoint(eager=True)
+    points = points.persist(StorageLevel.MEMORY_AND_DISK)
     distinct_points = points.select(*features).distinct().limit(k).count()
     k_eff = max(1, min(k, distinct_points))
     vec = VectorAssembler(inputCols=features, outputCol="_features").transform(points)
