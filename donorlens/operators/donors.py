@@ -27,7 +27,12 @@ from donorlens.functions.columns import (
 
 
 def distinct_payments(payments: DataFrame) -> DataFrame:
-    """One row per payment id (re-delivered copies are identical)."""
+    """One row per payment id (re-delivered copies are identical).
+
+    Copies agree in every column, so callers filter before this step: the
+    optimizer cannot move a filter below the de-duplication by itself, and
+    filtering first shrinks the shuffle.
+    """
     return payments.dropDuplicates(["id"])
 
 
@@ -43,8 +48,7 @@ def donor_totals(payments: DataFrame) -> DataFrame:
     Columns: user_id, total_cents (BIGINT, null if no amounts), transaction_count.
     """
     return (
-        distinct_payments(payments.select("id", "user_id", "amount"))
-        .where(F.col("user_id").isNotNull())
+        distinct_payments(payments.select("id", "user_id", "amount").where(F.col("user_id").isNotNull()))
         .groupBy("user_id")
         .agg(F.sum(cents("amount")).alias("total_cents"), F.count("amount").alias("transaction_count"))
     )
@@ -99,8 +103,7 @@ def donor_features(
     missing a feature or a last amount are dropped.
     """
     rolled = (
-        distinct_payments(payments)
-        .where(F.col("user_id").isNotNull())
+        distinct_payments(payments.where(F.col("user_id").isNotNull()))
         .groupBy("user_id")
         .agg(
             F.sum(cents("amount")).alias("total_cents"),

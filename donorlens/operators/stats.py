@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from donorlens.functions.columns import col
+from donorlens.session import checkpoint_root
 
 
 def pearson(x: str | Column, y: str | Column) -> Column:
@@ -140,8 +141,15 @@ def box_stats(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     iqr = q3 - q1; whiskers are the most extreme values within
     [q1 - 1.5 iqr, q3 + 1.5 iqr]; outliers counts the values outside.
     Columns: keys..., n, q1, median, q3, lower_whisker, upper_whisker, outliers.
+
+    The (group, value) input is read by several passes, so it is written once
+    as a checkpoint (which also cuts its lineage) and every pass reads that.
     """
-    vals = df.select(*keys, F.col(value).cast("double").alias("v"))
+    checkpoint_root(df.sparkSession)
+    vals = df.select(*keys, F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
+    for k in keys:
+        vals = vals.where(F.col(k).isNotNull())
+    vals = vals.checkpoint(eager=True)
     qs = exact_quantiles(vals, keys, [0.25, 0.5, 0.75]).select(
         *keys, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3")
     )
@@ -150,8 +158,7 @@ def box_stats(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     inside = (F.col("v") >= F.col("_lo")) & (F.col("v") <= F.col("_hi"))
     # one fence row per group
     spread = (
-        vals.where(F.col("v").isNotNull())
-        .join(F.broadcast(fences), keys)
+        vals.join(F.broadcast(fences), keys)
         .groupBy(*keys)
         .agg(
             F.min(F.when(inside, F.col("v"))).alias("lower_whisker"),

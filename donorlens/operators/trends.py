@@ -22,14 +22,14 @@ def daily_totals(df: DataFrame, ts: str = "create_date", value: str = "amount")
 
 
 def daily_donation_totals(payments: DataFrame) -> DataFrame:
-    return daily_totals(distinct_payments(payments.select("id", "create_date", "amount")))
+    dated = payments.select("id", "create_date", "amount").where(F.col("create_date").isNotNull())
+    return daily_totals(distinct_payments(dated))
 
 
 def monthly_summary(payments: DataFrame) -> DataFrame:
     """Per month with dated payments: total, exact distinct donors, mean payment."""
     return (
-        distinct_payments(payments)
-        .where(F.col("create_date").isNotNull())
+        distinct_payments(payments.where(F.col("create_date").isNotNull()))
         .groupBy(month_of("create_date").alias("month"))
         .agg(
             money_sum("amount").alias("total_amount"),

@@ -68,7 +68,7 @@ def donation_forecast_by_role(spark: SparkSession, data_dir: str, horizon: int =
     users = read_table(spark, data_dir, "users").where(F.col("user_role").isNotNull()).select(
         F.col("id").alias("user_id"), "user_role"
     )
-    paid = distinct_payments(_payments(spark, data_dir)).where(F.col("create_date").isNotNull())
+    paid = distinct_payments(_payments(spark, data_dir).where(F.col("create_date").isNotNull()))
     daily = paid.groupBy("user_id", day_of("create_date").alias("ds")).agg(F.sum(cents("amount")).alias("c"))
     series = daily.join(users, "user_id").groupBy("user_role", "ds").agg(
         (F.coalesce(F.sum("c"), F.lit(0)).cast("double") / F.lit(100.0)).alias("y")
