@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 DEFAULT_AS_OF = "2027-01-01 00:00:00"
 MICROS_PER_DAY = 86_400_000_000
@@ -138,3 +139,8 @@ def percent_half_even_1dp(num: str | Column, den: str | Column) -> Column:
     q = F.try_divide(n - r, safe_d).cast("bigint")
     bump = F.when(F.lit(2) * r > d, F.lit(1)).when((F.lit(2) * r == d) & (F.pmod(q, F.lit(2)) == 1), F.lit(1)).otherwise(F.lit(0))
     return F.when(d.isNull() | (d == 0), F.lit(None).cast("double")).otherwise((q + bump).cast("double") / F.lit(10.0))
+
+
+def numeric_columns(df: DataFrame) -> list[str]:
+    """Names of the numeric columns of ``df``, in schema order."""
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]

@@ -80,13 +80,22 @@ def _binary_label(c: str) -> F.Column:
     return F.col(c).cast("double").alias("_label", metadata=meta)
 
 
+def _without_summary(model):
+    """The same trees without the training summary.
+
+    The summary holds the session; a session that has run an observed query
+    can no longer be serialised, and scoring would then fail to ship the model.
+    """
+    return model.copy()
+
+
 def fit_churn_forest(train: DataFrame, features: list[str] = FEATURES, num_trees: int = 100, seed: int = 42):
     data = _assembled(train, features).select("_features", _binary_label("churn"))
     forest = RandomForestClassifier(
         featuresCol="_features", labelCol="_label", numTrees=num_trees, maxDepth=10, maxBins=128, seed=seed, cacheNodeIds=True,
         probabilityCol="_prob", rawPredictionCol="_raw", predictionCol="_pred",
     )
-    return forest.fit(data)
+    return _without_summary(forest.fit(data))
 
 
 def fit_gift_forest(train: DataFrame, features: list[str] = FEATURES, num_trees: int = 100, seed: int = 42):
@@ -95,7 +104,7 @@ def fit_gift_forest(train: DataFrame, features: list[str] = FEATURES, num_trees:
         featuresCol="_features", labelCol="_target", numTrees=num_trees, maxDepth=10, maxBins=128, seed=seed, cacheNodeIds=True,
         featureSubsetStrategy="all", predictionCol="_gift",
     )
-    return forest.fit(data)
+    return _without_summary(forest.fit(data))
 
 
 def score_donors(features_df: DataFrame, churn_model, gift_model, features: list[str] = FEATURES) -> DataFrame:

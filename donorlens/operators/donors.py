@@ -142,6 +142,16 @@ def rank_top(df: DataFrame, order: list, k: int, rank_name: str) -> DataFrame:
     return top.withColumn(rank_name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def page(df: DataFrame, order: list, size: int, number: int, rank_name: str = "row_rank") -> DataFrame:
+    """Page ``number`` (from 0) of ``size`` rows of ``df`` in ``order``, with 1-based ranks.
+
+    Only the first (number + 1) * size rows in order are kept by the
+    distributed top-k, however large ``df`` is.
+    """
+    ranked = rank_top(df, order, (number + 1) * size, rank_name)
+    return ranked.where(F.col(rank_name) > number * size)
+
+
 def top_donors_by_total(payments: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` donors with the largest totals; ties to the smaller user_id."""
     totals = donor_totals(payments).select(
@@ -151,11 +161,10 @@ def top_donors_by_total(payments: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("donor_rank", "user_id", "total_donations")
 
 
-def donor_table_page(donor_stats_df: DataFrame, page: int = 2, size: int = 15) -> DataFrame:
-    """One page of the donor table by total (descending), ``page`` counted from 0."""
+def donor_table_page(donor_stats_df: DataFrame, page_number: int = 2, size: int = 15) -> DataFrame:
+    """One page of the donor table by total (descending), counted from 0."""
     order = [F.desc("total_donations"), F.asc("user_id")]
-    ranked = rank_top(donor_stats_df, order, (page + 1) * size, "row_rank")
-    return ranked.where(F.col("row_rank") > page * size).select(
+    return page(donor_stats_df, order, size, page_number).select(
         F.col("row_rank").cast("bigint").alias("row_rank"),
         "user_id",
         "total_donations",

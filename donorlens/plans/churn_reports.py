@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from donorlens.functions.columns import DEFAULT_AS_OF
-from donorlens.operators import churn, donors
+from donorlens.operators import churn, donors, stats
 from donorlens.session import checkpoint_root
 from donorlens.sources.tables import read_table
 
@@ -36,6 +36,11 @@ def donor_features(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_
     return donors.donor_features(read_table(spark, data_dir, "payments"), as_of)
 
 
+def recency_histogram(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF, bins: int = 20) -> DataFrame:
+    """Days since each modelled donor's last gift in equal-width bins."""
+    return stats.equal_width_histogram(donor_features(spark, data_dir, as_of), "recency", bins)
+
+
 def stratified_holdout_split(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     return churn.stratified_holdout_split(donor_features(spark, data_dir, as_of), SEED)
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from donorlens.functions.columns import DEFAULT_AS_OF
+from donorlens.functions.columns import DEFAULT_AS_OF, numeric_columns
 from donorlens.operators import donors, explore, kpi, segments, stats
 from donorlens.sources.tables import read_table
 
@@ -65,12 +65,10 @@ def tenure_total_correlation(spark: SparkSession, data_dir: str, as_of: AsOf = D
     )
 
 
-DONOR_NUMERIC = ["user_id", "total_donations", "transaction_count", "avg_donation", "tenure_days"]
-
-
 def donor_correlation_matrix(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Pairwise correlations of every numeric donor statistic (the key included)."""
-    return stats.correlation_matrix(_stats(spark, data_dir, as_of), DONOR_NUMERIC)
+    table = _stats(spark, data_dir, as_of)
+    return stats.correlation_matrix(table, numeric_columns(table))
 
 
 def explore_donors(
