@@ -61,13 +61,17 @@ def _farthest_point(points: DataFrame, features: list[str], centers: list[list[f
     return [float(row["p"][f]) for f in features]
 
 
-def kmeans_segments(df: DataFrame, key: str, features: list[str], k: int, seed: int = 42) -> DataFrame:
+def kmeans_segments(
+    df: DataFrame, key: str, features: list[str], k: int, seed: int = 42, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Cluster rows of ``df`` on ``features`` (nulls as 0) into ``k`` segments.
 
-    Returns ``key`` and ``cluster`` (INT), clusters numbered by ascending mean
-    point compared feature by feature in the order given.
+    Returns ``key``, the ``keep`` columns as stored and ``cluster`` (INT),
+    clusters numbered by ascending mean point compared feature by feature in
+    the order given.
     """
-    points = df.select(key, *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in features])
+    kept = [F.col(c).alias(f"_keep_{c}") for c in keep]
+    points = df.select(key, *kept, *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in features])
     points = points.persist(StorageLevel.MEMORY_AND_DISK)
     distinct_points = points.select(*features).distinct().limit(k).count()
     k_eff = max(1, min(k, distinct_points))
@@ -89,14 +93,13 @@ def kmeans_segments(df: DataFrame, key: str, features: list[str], k: int, seed:
     renumber = {old: new for new, old in enumerate(order)}
     nearest = _nearest(features, centers)
     mapping = F.create_map(*[x for old, new in renumber.items() for x in (F.lit(old), F.lit(new))])
-    return points.select(key, mapping[nearest].cast("int").alias("cluster"))
+    return points.select(key, *[F.col(f"_keep_{c}").alias(c) for c in keep], mapping[nearest].cast("int").alias("cluster"))
 
 
 def donor_segments(donor_stats_df: DataFrame, k: int = 4, seed: int = 42) -> DataFrame:
     """Donor clusters on (tenure_days, total_donations); output keeps nulls as stored."""
-    seg = kmeans_segments(donor_stats_df, "user_id", ["tenure_days", "total_donations"], k, seed)
-    return donor_stats_df.select("user_id", "tenure_days", "total_donations").join(seg, "user_id").select(
-        "user_id", "tenure_days", "total_donations", "cluster"
+    return kmeans_segments(
+        donor_stats_df, "user_id", ["tenure_days", "total_donations"], k, seed, keep=("tenure_days", "total_donations")
     )
 
 
