@@ -171,7 +171,7 @@ def box_stats(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     )
 
 
-def approx_quantiles(df: DataFrame, value: str, probs: list[float], accuracy: int = 100_000) -> DataFrame:
+def approx_quantiles(df: DataFrame, value: str, probs: list[float], accuracy: int = 10_000) -> DataFrame:
     """Approximate quantiles from a mergeable sketch with bounded memory per task.
 
     Rank error is at most n / accuracy; each returned value is a data value.

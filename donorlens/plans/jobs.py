@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from donorlens.functions.columns import DEFAULT_AS_OF
 from donorlens.operators import campaigns as camp
-from donorlens.operators import churn, cohorts, donors, explore, forecasting, kpi, segments, trends, words
+from donorlens.operators import churn, cohorts, donors, explore, forecasting, kpi, quality, segments, trends, words
 from donorlens.operators import requests as req
 from donorlens.operators.sentiment import scored_feedback
 from donorlens.plans.churn_reports import scored_donors, train_models
@@ -156,3 +156,15 @@ def result_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     return read_csv_with_schema(
         spark, f"{out}/requests_by_product", "product string, request_count bigint, total_amount double, avg_amount double"
     )
+
+
+def payment_quality_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Data-quality counts of the payments export, with failing rows quarantined.
+
+    Writes the quarantine table (each failing row with its failed checks) and
+    the report; returns the report.
+    """
+    out = _out(spark, out_dir, "payment_quality")
+    payments, users = read_table(spark, data_dir, "payments"), read_table(spark, data_dir, "users")
+    _save(quality.payment_quarantine(payments, users), f"{out}/quarantine")
+    return _save(quality.payment_quality_report(payments, users), f"{out}/report")

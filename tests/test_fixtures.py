@@ -146,3 +146,16 @@ def test_small_numeric_cases(spark):
     assert churn.roc_curve(one_class).count() == 0
     prod = spark.createDataFrame([("Can't wait, need 'radio'",)], "d string").select(extract_product("d").alias("p")).first().p
     assert prod == "t wait, need "
+
+
+def test_payment_quality_and_quarantine(spark, t):
+    from donorlens.operators import quality
+
+    dup = t["payments"].unionByName(t["payments"].where("id = 4"))
+    report = {r.check_name: r.rows for r in quality.payment_quality_report(dup, t["users"]).collect()}
+    assert report == {
+        "total_rows": 12, "repeated_rows": 1, "distinct_ids": 11, "null_user": 1, "unknown_user": 1,
+        "null_amount": 1, "zero_amount": 0, "negative_amount": 0, "null_date": 1, "out_of_span": 0,
+    }
+    q = {(r.id, tuple(r.failed_checks)) for r in quality.payment_quarantine(dup, t["users"]).collect()}
+    assert q == {(4, ("repeated",)), (8, ("null_amount",)), (9, ("unknown_user",)), (10, ("null_user",)), (11, ("null_date",))}
