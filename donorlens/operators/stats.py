@@ -90,15 +90,21 @@ def exact_quantiles(vals: DataFrame, keys: list[str], probs: list[float]) -> Dat
     of every needed rank are found, and only those few rows (two per quantile
     and group) are fetched back with a broadcast lookup. Rows with a null key
     or value are ignored. Columns: keys..., n, q0, q1, ... in ``probs`` order.
+
+    ``vals`` is read more than once, so it should be deterministic (for
+    example a checkpoint, as ``box_stats`` uses).
     """
     spark = vals.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     clean = vals.where(F.col("v").isNotNull())
     for k in keys:
         clean = clean.where(F.col(k).isNotNull())
+    # A per-row tiebreak lets the range partitioner split a value shared by
+    # very many rows; equal values are interchangeable, so ranks are unaffected.
     placed = (
-        clean.repartitionByRange(parts, *keys, "v")
-        .sortWithinPartitions(*keys, "v")
+        clean.withColumn("_tb", F.monotonically_increasing_id())
+        .repartitionByRange(parts, *keys, "v", "_tb")
+        .sortWithinPartitions(*keys, "v", "_tb")
         .withColumn("_task", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
     )
