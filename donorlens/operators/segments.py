@@ -6,7 +6,8 @@ no farther from its own cluster's mean than from any other cluster's mean.
 Each step is one distributed pass that returns only k mean points. Centers
 enter each pass as literals, so the lineage never grows with the iterations;
 the point set is persisted for the passes and recomputed from its source if
-an executor holding it is lost.
+an executor holding it is lost. The final assignment is checkpointed, after
+which the persisted points are released.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from donorlens.session import checkpoint_root
+
 MAX_REFINE_STEPS = 100
 
 
@@ -70,6 +73,7 @@ def kmeans_segments(
     clusters numbered by ascending mean point compared feature by feature in
     the order given.
     """
+    checkpoint_root(df.sparkSession)
     kept = [F.col(c).alias(f"_keep_{c}") for c in keep]
     points = df.select(key, *kept, *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in features])
     points = points.persist(StorageLevel.MEMORY_AND_DISK)
@@ -93,7 +97,11 @@ def kmeans_segments(
     renumber = {old: new for new, old in enumerate(order)}
     nearest = _nearest(features, centers)
     mapping = F.create_map(*[x for old, new in renumber.items() for x in (F.lit(old), F.lit(new))])
-    return points.select(key, *[F.col(f"_keep_{c}").alias(c) for c in keep], mapping[nearest].cast("int").alias("cluster"))
+    assigned = points.select(
+        key, *[F.col(f"_keep_{c}").alias(c) for c in keep], mapping[nearest].cast("int").alias("cluster")
+    ).checkpoint(eager=True)
+    points.unpersist()
+    return assigned
 
 
 def donor_segments(donor_stats_df: DataFrame, k: int = 4, seed: int = 42) -> DataFrame:
