@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from donorlens.operators import segments, sentiment, volunteers, words
+from donorlens.operators.rule_sentiment import rule_sentiment
 from donorlens.sources.tables import read_table
 
 
@@ -38,3 +39,8 @@ def volunteer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volunteer_segments(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     return segments.volunteer_segments(volunteer_profile(spark, data_dir), k)
+
+
+def feedback_sentiment_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compound sentiment per feedback row with the scorer's full rule set."""
+    return rule_sentiment(_feedback(spark, data_dir), read_table(spark, data_dir, "lexicon"))
