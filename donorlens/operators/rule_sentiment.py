@@ -120,73 +120,96 @@ def lexicon_map(lexicon: DataFrame) -> Column:
     return _lit_map({r.k: r.v for r in rows if r.v is not None})
 
 
+def _shift(arr: str, by: int) -> Column:
+    """``arr`` moved ``by`` places (right when positive), padded with nulls."""
+    n = F.size(arr)
+    pad = F.array_repeat(F.lit(None).cast("string"), abs(by))
+    if by > 0:
+        return F.slice(F.concat(pad, F.col(arr)), 1, n)
+    return F.slice(F.concat(F.col(arr), pad), 1 - by, n)
+
+
 def rule_sentiment(feedback: DataFrame, lexicon: DataFrame, key: str = "id", keep: tuple[str, ...] = ("volunteer_id",)) -> DataFrame:
-    """Compound score in [-1, 1] per row (null for null text, 0 without words)."""
+    """Compound score in [-1, 1] per row (null for null text, 0 without words).
+
+    Each word is zipped with its context (the three words before it, the two
+    after it, the text's capitals flag and "but" position) before any rule
+    runs, so every rule is a function of one array element and its cost is
+    linear in the number of words.
+    """
     lex = lexicon_map(lexicon)
     boost = _booster_map()
     special = _lit_map(SPECIAL_CASES)
-    base = feedback.select(key, *keep, "text", _words(F.col("text")).alias("w"))
-    base = base.withColumn("lw", F.transform("w", F.lower)).withColumn("n", F.size("w"))
-    n_caps = F.size(F.filter("w", _is_upper))
-    base = base.withColumn("cap_diff", (n_caps > 0) & (n_caps < F.col("n")))
 
-    def lw(i: Column) -> Column:
-        return F.when((i >= 0) & (i < F.col("n")), F.get(F.col("lw"), i))
-
-    def w_at(i: Column) -> Column:
-        return F.when((i >= 0) & (i < F.col("n")), F.get(F.col("w"), i))
+    words = feedback.select(key, *keep, "text", _words(F.col("text")).alias("w"))
+    words = words.withColumn("lw", F.transform("w", F.lower))
+    n_caps = F.size(F.filter("w", _is_upper))
+    n = F.size("w")
+    ctx = words.select(
+        key, *keep, "text", "w", "lw",
+        n.alias("n"),
+        _shift("lw", 1).alias("l1"), _shift("lw", 2).alias("l2"), _shift("lw", 3).alias("l3"),
+        _shift("w", 1).alias("w1"), _shift("w", 2).alias("w2"), _shift("w", 3).alias("w3"),
+        _shift("lw", -1).alias("n1"), _shift("lw", -2).alias("n2"),
+        F.array_repeat((n_caps > 0) & (n_caps < n), n).alias("cap"),
+        F.array_repeat(F.array_position("lw", "but") - 1, n).alias("but"),
+        F.array_repeat(n, n).alias("len"),
+        F.transform("w", lambda x, i: i).alias("i"),
+    )
+    zipped = ctx.select(
+        key, *keep, "text", "n",
+        F.arrays_zip("i", "w", "lw", "l1", "l2", "l3", "w1", "w2", "w3", "n1", "n2", "cap", "but", "len").alias("e"),
+    )
 
     def in_lex(word: Column) -> Column:
         return F.coalesce(lex[word].isNotNull(), F.lit(False))
 
-    # First pass: the word's own valence with the "no" and capitals rules.
-    def first(word: Column, i: Column) -> Column:
-        low = F.lower(word)
+    def first(e: Column) -> Column:
+        """The word's own valence with the "no" and capitals rules (null: not scored)."""
+        low, i = e["lw"], e["i"]
         lexv = lex[low]
-        kind_of = F.coalesce((low == "kind") & (lw(i + 1) == "of"), F.lit(False))
+        kind_of = F.coalesce((low == "kind") & (e["n1"] == "of"), F.lit(False))
         skip = boost[low].isNotNull() | kind_of | lexv.isNull()
-        v = F.when((low == "no") & (i != F.col("n") - 1) & in_lex(lw(i + 1)), F.lit(0.0)).otherwise(lexv)
-        after_no = (lw(i - 1) == "no") | (lw(i - 2) == "no") | ((lw(i - 3) == "no") & lw(i - 1).isin("or", "nor"))
+        v = F.when((low == "no") & (i != e["len"] - 1) & in_lex(e["n1"]), F.lit(0.0)).otherwise(lexv)
+        after_no = (e["l1"] == "no") | (e["l2"] == "no") | ((e["l3"] == "no") & e["l1"].isin("or", "nor"))
         v = F.when(F.coalesce(after_no, F.lit(False)), lexv * N_SCALAR).otherwise(v)
-        v = F.when(_is_upper(word) & F.col("cap_diff"), F.when(v > 0, v + C_INCR).otherwise(v - C_INCR)).otherwise(v)
-        return F.struct(i.alias("i"), word.alias("word"), F.when(~skip, v).alias("v"))
+        v = F.when(_is_upper(e["w"]) & e["cap"], F.when(v > 0, v + C_INCR).otherwise(v - C_INCR)).otherwise(v)
+        return e.withField("v", F.when(~skip, v))
 
-    arr = F.transform("w", first)
-
-    def scalar(j: Column, v: Column) -> Column:
-        word = w_at(j)
+    def scalar(word: Column, v: Column, cap: Column) -> Column:
         s = F.coalesce(boost[F.lower(word)], F.lit(0.0))
         s = F.when(v < 0, -s).otherwise(s)
-        caps = _is_upper(word) & F.col("cap_diff") & (s != 0)
+        caps = F.coalesce(_is_upper(word), F.lit(False)) & cap & (s != 0)
         return F.when(caps, F.when(v > 0, s + C_INCR).otherwise(s - C_INCR)).otherwise(s)
 
-    def negation(v: Column, i: Column, start: int) -> Column:
+    def negation(v: Column, e: Column, start: int) -> Column:
+        l1, l2, l3 = e["l1"], e["l2"], e["l3"]
         if start == 0:
-            return F.when(_negated(lw(i - 1)), v * N_SCALAR).otherwise(v)
+            return F.when(_negated(l1), v * N_SCALAR).otherwise(v)
         if start == 1:
-            never = (lw(i - 2) == "never") & lw(i - 1).isin("so", "this")
-            doubt = (lw(i - 2) == "without") & (lw(i - 1) == "doubt")
+            never = (l2 == "never") & l1.isin("so", "this")
+            doubt = (l2 == "without") & (l1 == "doubt")
             return F.when(F.coalesce(never, F.lit(False)), v * 1.25).when(
                 F.coalesce(doubt, F.lit(False)), v
-            ).when(_negated(lw(i - 2)), v * N_SCALAR).otherwise(v)
-        never = ((lw(i - 3) == "never") & lw(i - 2).isin("so", "this")) | lw(i - 1).isin("so", "this")
-        doubt = (lw(i - 3) == "without") & ((lw(i - 2) == "doubt") | (lw(i - 1) == "doubt"))
+            ).when(_negated(l2), v * N_SCALAR).otherwise(v)
+        never = ((l3 == "never") & l2.isin("so", "this")) | l1.isin("so", "this")
+        doubt = (l3 == "without") & ((l2 == "doubt") | (l1 == "doubt"))
         return F.when(F.coalesce(never, F.lit(False)), v * 1.25).when(
             F.coalesce(doubt, F.lit(False)), v
-        ).when(_negated(lw(i - 3)), v * N_SCALAR).otherwise(v)
+        ).when(_negated(l3), v * N_SCALAR).otherwise(v)
+
+    def idioms(v: Column, e: Column) -> Column:
+        near = {-3: e["l3"], -2: e["l2"], -1: e["l1"], 0: e["lw"], 1: e["n1"], 2: e["n2"]}
 
-    def idioms(v: Column, i: Column) -> Column:
         def seq(*idx: int) -> Column:
-            return F.concat_ws(" ", *[lw(i + d) for d in idx])
+            return F.concat_ws(" ", *[near[d] for d in idx])
 
         out = v
-        # the earliest listed sequence that matches wins among the backward ones
+        # among the backward sequences the first listed match wins
         for parts in reversed([(-1, 0), (-2, -1, 0), (-2, -1), (-3, -2, -1), (-3, -2)]):
-            out = F.when(special[seq(*parts)].isNotNull(), special[seq(*parts)]).otherwise(out)
-        fwd2 = F.when(F.col("n") - 1 > i, special[seq(0, 1)])
-        out = F.coalesce(fwd2, out)
-        fwd3 = F.when(F.col("n") - 1 > i + 1, special[seq(0, 1, 2)])
-        out = F.coalesce(fwd3, out)
+            out = F.coalesce(special[seq(*parts)], out)
+        out = F.coalesce(F.when(e["len"] - 1 > e["i"], special[seq(0, 1)]), out)
+        out = F.coalesce(F.when(e["len"] - 1 > e["i"] + 1, special[seq(0, 1, 2)]), out)
         for parts in [(-3, -2, -1), (-3, -2), (-2, -1)]:
             out = out + F.coalesce(boost[seq(*parts)], F.lit(0.0))
         return out
@@ -194,39 +217,39 @@ def rule_sentiment(feedback: DataFrame, lexicon: DataFrame, key: str = "id", kee
     def window_step(start: int):
         """Rules for the word ``start + 1`` places before each scored word."""
         decay = (1.0, 0.95, 0.9)[start]
+        before_low = ("l1", "l2", "l3")[start]
+        before_word = ("w1", "w2", "w3")[start]
 
         def step(e: Column) -> Column:
-            i, v = e["i"], e["v"]
-            j = i - (start + 1)
-            applies = v.isNotNull() & (i > start) & ~in_lex(lw(j))
-            nv = negation(v + scalar(j, v) * decay, i, start)
+            v = e["v"]
+            applies = v.isNotNull() & (e["i"] > start) & ~in_lex(e[before_low])
+            nv = negation(v + scalar(e[before_word], v, e["cap"]) * decay, e, start)
             if start == 2:
-                nv = idioms(nv, i)
+                nv = idioms(nv, e)
             return e.withField("v", F.when(applies, nv).otherwise(v))
 
         return step
 
-    for start in range(3):
-        arr = F.transform(arr, window_step(start))
-
     def least(e: Column) -> Column:
-        i, v = e["i"], e["v"]
-        prev = lw(i - 1)
-        case2 = (i > 1) & ~in_lex(prev) & (prev == "least") & (lw(i - 2) != "at") & (lw(i - 2) != "very")
-        case1 = (i > 0) & ~in_lex(prev) & (prev == "least") & ~(i > 1)
+        i, v, l1, l2 = e["i"], e["v"], e["l1"], e["l2"]
+        after_least = ~in_lex(l1) & (l1 == "least")
+        case2 = (i > 1) & after_least & (l2 != "at") & (l2 != "very")
+        case1 = (i == 1) & after_least
         return e.withField("v", F.when(F.coalesce(case2 | case1, F.lit(False)), v * N_SCALAR).otherwise(v))
 
-    arr = F.transform(arr, least)
-    but = F.array_position(F.col("lw"), "but") - 1
-    weighted = F.transform(
-        arr,
-        lambda e: F.when(but < 0, e["v"]).when(e["i"] < but, e["v"] * 0.5).when(e["i"] > but, e["v"] * 1.5).otherwise(e["v"]),
-    )
-    total = F.aggregate(weighted, F.lit(0.0), lambda acc, v: acc + F.coalesce(v, F.lit(0.0)))
+    def but_weight(e: Column) -> Column:
+        i, v, b = e["i"], e["v"], e["but"]
+        return F.when(b < 0, v).when(i < b, v * 0.5).when(i > b, v * 1.5).otherwise(v)
+
+    arr = F.transform("e", first)
+    for start in range(3):
+        arr = F.transform(arr, window_step(start))
+    arr = F.transform(F.transform(arr, least), but_weight)
+    total = F.aggregate(arr, F.lit(0.0), lambda acc, v: acc + F.coalesce(v, F.lit(0.0)))
     bangs = F.least(F.length("text") - F.length(F.regexp_replace("text", "!", "")), F.lit(4)) * 0.292
     qmarks = F.length("text") - F.length(F.regexp_replace("text", r"\?", ""))
     qm = F.when(qmarks > 3, F.lit(0.96)).when(qmarks > 1, qmarks * 0.18).otherwise(F.lit(0.0))
-    scored = base.select(key, *keep, "text", "n", total.alias("s"), (bangs + qm).alias("amp"))
+    scored = zipped.select(key, *keep, "text", "n", total.alias("s"), (bangs + qm).alias("amp"))
     s = F.when(F.col("s") > 0, F.col("s") + F.col("amp")).when(F.col("s") < 0, F.col("s") - F.col("amp")).otherwise(F.col("s"))
     compound = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), s / F.sqrt(s * s + F.lit(ALPHA))))
     compound = F.when(F.col("n") == 0, F.lit(0.0)).otherwise(F.bround(compound, 4))

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from donorlens.plans import ingest, merge
 from donorlens.sources.csv import read_csv_table, read_csv_with_schema, write_csv
