@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from donorlens.functions.columns import cents, money_sum, month_of, percent
+from donorlens.functions.columns import cents, month_of, percent
 from donorlens.operators.requests import request_brigade_lookup
 from donorlens.operators.stats import correlation_matrix
 from donorlens.operators.trends import daily_totals
@@ -67,14 +67,25 @@ def campaign_correlation_matrix(efficiency: DataFrame) -> DataFrame:
 def campaign_efficiency_by_brigade(
     efficiency: DataFrame, requests: DataFrame, personnel: DataFrame, brigades: DataFrame
 ) -> DataFrame:
-    """Campaign results per brigade name of the funded request."""
+    """Campaign results per brigade name of the funded request.
+
+    Campaigns are first summed per request (one request may have very many
+    campaigns), so the join to brigade names is one row per request.
+    """
     names = request_brigade_lookup(requests, personnel, brigades).select("request_id", "brigade_name")
-    rows = efficiency.join(names, "request_id").where(F.col("brigade_name").isNotNull())
+    per_request = efficiency.groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("_campaigns"),
+        F.sum(cents("accumulated")).alias("_c"),
+        F.sum("efficiency").alias("_eff_sum"),
+        F.count("efficiency").alias("_eff_n"),
+        F.count_if(F.col("report_count") >= 1).alias("_reported"),
+    )
+    rows = per_request.join(names, "request_id").where(F.col("brigade_name").isNotNull())
     return rows.groupBy("brigade_name").agg(
-        F.count(F.lit(1)).cast("bigint").alias("campaigns"),
-        money_sum("accumulated").alias("total_accumulated"),
-        F.avg("efficiency").alias("avg_efficiency"),
-        F.count_if(F.col("report_count") >= 1).cast("bigint").alias("reported_campaigns"),
+        F.sum("_campaigns").cast("bigint").alias("campaigns"),
+        (F.coalesce(F.sum("_c"), F.lit(0)).cast("double") / F.lit(100.0)).alias("total_accumulated"),
+        F.try_divide(F.sum("_eff_sum"), F.sum("_eff_n").cast("double")).alias("avg_efficiency"),
+        F.sum("_reported").cast("bigint").alias("reported_campaigns"),
     )
 
 

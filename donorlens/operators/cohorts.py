@@ -3,7 +3,8 @@
 A donor's cohort is the month of its first dated payment. Payments are first
 reduced to distinct (donor, month) pairs, combined map-side, so the heaviest
 donor contributes at most one row per month before any per-donor window runs;
-no task ever holds a donor's raw payment history.
+no task ever holds a donor's raw payment history. Where every payment needs
+its cohort, heavy donors are joined by broadcast (``operators/skew.py``).
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql.window import Window
 
 from donorlens.functions.columns import cents, month_of, month_offset, percent_half_even_1dp
 from donorlens.operators.donors import distinct_payments
+from donorlens.operators.skew import join_splitting_hot_keys
 
 
 def _dated_donor_payments(payments: DataFrame) -> DataFrame:
@@ -32,14 +34,15 @@ def donor_months(payments: DataFrame) -> DataFrame:
 def payment_cohort_tags(payments: DataFrame) -> DataFrame:
     """Every distinct dated donor payment with its month, cohort and offset.
 
-    The per-donor cohort table is joined back on user_id; adaptive execution
-    splits the partition of a very heavy donor across tasks.
+    The per-donor cohort table (which also counts each donor's payments) is
+    joined back on user_id; donors holding a large share of the payments are
+    joined through a broadcast, so no task receives a heavy donor's history.
     """
     paid = distinct_payments(_dated_donor_payments(payments).select("id", "user_id", "create_date")).select(
         "id", "user_id", month_of("create_date").alias("payment_month")
     )
-    cohorts = paid.groupBy("user_id").agg(F.min("payment_month").alias("cohort"))
-    return paid.join(cohorts, "user_id").select(
+    cohorts = paid.groupBy("user_id").agg(F.min("payment_month").alias("cohort"), F.count(F.lit(1)).alias("_n"))
+    return join_splitting_hot_keys(paid, cohorts, "user_id", "_n").select(
         "id", "user_id", "payment_month", "cohort", month_offset("cohort", "payment_month").alias("period_offset")
     )
 

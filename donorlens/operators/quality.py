@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from donorlens.functions.columns import timestamp_literal
+from donorlens.operators.skew import join_splitting_hot_keys
 
 SPAN_START = "2022-03-01 00:00:00"
 SPAN_END = "2027-01-01 00:00:00"
@@ -82,8 +83,17 @@ def payment_quarantine(
     """
     known = users.select(F.col("id").alias("user_id"), F.lit(True).alias("_known"))
     flags = _row_flags(span_start, span_end)
+    # payer status is decided once per payer, then joined back without a hot task
+    payers = (
+        payments.where(F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .join(known, "user_id", "left")
+    )
+    named = join_splitting_hot_keys(payments.where(F.col("user_id").isNotNull()), payers, "user_id", "_n")
+    anonymous = payments.where(F.col("user_id").isNull()).withColumn("_known", F.lit(None).cast("boolean"))
     copy_no = F.row_number().over(Window.partitionBy("id").orderBy("user_id", "create_date", "amount"))
-    rows = payments.join(known, "user_id", "left").withColumn("_copy", copy_no)
+    rows = named.unionByName(anonymous).withColumn("_copy", copy_no)
     checks = {
         "repeated": F.col("_copy") > 1,
         "unknown_user": F.col("user_id").isNotNull() & F.col("_known").isNull(),

@@ -74,3 +74,26 @@ def test_exact_quantiles_spread_a_hot_value(spark):
     placed = df.withColumn("_tb", F.monotonically_increasing_id()).repartitionByRange(8, "g", "v", "_tb")
     sizes = [r["count"] for r in placed.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < 2 * n / 8
+
+
+def test_heavy_donor_is_joined_without_a_hot_task(spark):
+    """A donor with a third of all payments is joined by broadcast, and the result is exact."""
+    n = 30_000
+    user = F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 997 + 2)
+    pays = spark.range(n).select(
+        "id", user.cast("bigint").alias("user_id"),
+        F.timestamp_seconds(F.lit(1_700_000_000) + F.col("id") * 600).cast("timestamp_ntz").alias("create_date"),
+        F.lit(1.0).alias("amount"),
+    )
+    tags = cohorts.payment_cohort_tags(pays)
+    got = {r.id: (r.user_id, r.cohort, r.period_offset) for r in tags.collect()}
+    pdf = pays.toPandas()
+    pdf["month"] = pdf.create_date.dt.to_period("M")
+    first = pdf.groupby("user_id").month.min()
+    assert len(got) == n
+    for row in pdf.sample(500, random_state=1).itertuples():
+        c = first[row.user_id]
+        offset = (row.month.year - c.year) * 12 + row.month.month - c.month
+        assert got[row.id] == (row.user_id, c.to_timestamp().date(), offset)
+    nodes = tags._jdf.queryExecution().sparkPlan().toString()
+    assert "LeftAnti" in nodes and "BroadcastHashJoin" in nodes
