@@ -161,8 +161,8 @@ def roc_curve(scored: DataFrame, label: str = "churn", score: str = "churn_proba
     ).where((F.col("n_pos") > 0) & (F.col("n_neg") > 0))
     points = curve.select(
         "threshold",
-        (F.col("fp") / F.col("n_neg").cast("double")).alias("fpr"),
-        (F.col("tp") / F.col("n_pos").cast("double")).alias("tpr"),
+        F.try_divide(F.col("fp").cast("double"), F.col("n_neg").cast("double")).alias("fpr"),
+        F.try_divide(F.col("tp").cast("double"), F.col("n_pos").cast("double")).alias("tpr"),
     )
     origin = g.agg(F.sum("pos").alias("p"), F.sum("neg").alias("n")).where((F.col("p") > 0) & (F.col("n") > 0)).select(
         F.lit(None).cast("double").alias("threshold"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr")

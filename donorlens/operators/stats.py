@@ -64,7 +64,7 @@ def equal_width_histogram(df: DataFrame, value: str | Column, n: int) -> DataFra
     bounds = vals.select(F.struct(F.min("x").alias("mn"), F.max("x").alias("mx")).alias("b")).scalar()
     mn, mx = bounds.getField("mn"), bounds.getField("mx")
     width = mx - mn
-    raw_bin = F.floor(F.lit(float(n)) * (F.col("x") - mn) / width) + F.lit(1)
+    raw_bin = F.floor(F.try_divide(F.lit(float(n)) * (F.col("x") - mn), width)) + F.lit(1)
     binned = vals.select(
         F.when(width == 0, F.lit(1)).otherwise(F.least(F.lit(n), raw_bin).cast("int")).alias("bin")
     )
