@@ -8,6 +8,7 @@ recomputes only from the checkpoint.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,13 +47,21 @@ def stratified_holdout_split(spark: SparkSession, data_dir: str, as_of: AsOf = D
 
 
 def train_models(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF, num_trees: int = 100) -> ChurnModels:
-    """Build features, split 70/30 and fit both 100-tree forests."""
+    """Build features, split 70/30 and fit both 100-tree forests.
+
+    The two forests are independent, so they are fitted from two driver
+    threads at once and their jobs share the executors.
+    """
     checkpoint_root(spark)
     feats = donor_features(spark, data_dir, as_of).checkpoint(eager=True)
     split = churn.holdout_split(feats, "user_id", "churn", 0.3, SEED).checkpoint(eager=True)
-    churn_model = churn.fit_churn_forest(split.where(~F.col("is_test")), num_trees=num_trees, seed=SEED)
-    gift_split = churn.holdout_split(feats.select("user_id", "last_amount", *churn.FEATURES), "user_id", None, 0.3, SEED)
-    gift_model = churn.fit_gift_forest(gift_split.where(~F.col("is_test")), num_trees=num_trees, seed=SEED)
+    gift_split = churn.holdout_split(
+        feats.select("user_id", "last_amount", *churn.FEATURES), "user_id", None, 0.3, SEED
+    ).checkpoint(eager=True)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        churn_fit = pool.submit(churn.fit_churn_forest, split.where(~F.col("is_test")), num_trees=num_trees, seed=SEED)
+        gift_fit = pool.submit(churn.fit_gift_forest, gift_split.where(~F.col("is_test")), num_trees=num_trees, seed=SEED)
+        churn_model, gift_model = churn_fit.result(), gift_fit.result()
     return ChurnModels(split, churn_model, gift_model, gift_split.select("user_id", "is_test"))
 
 
