@@ -4,7 +4,8 @@ Every job takes the data folder and an output folder (by default a fresh
 folder under the session's checkpoint root, which on a cluster is shared
 storage). Intermediate tables reused by several outputs are written once and
 read back, which also cuts their lineage: a lost executor recomputes from the
-written table, not from the raw exports.
+written table, not from the raw exports. Running a job again into the same
+folder reuses every output it had already committed.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from donorlens.operators import churn, cohorts, donors, explore, forecasting, kp
 from donorlens.operators import requests as req
 from donorlens.operators.sentiment import scored_feedback
 from donorlens.plans.churn_reports import scored_donors, train_models
-from donorlens.session import scratch_path
+from donorlens.session import path_exists, scratch_path
 from donorlens.sources.csv import read_csv_with_schema, write_csv
 from donorlens.sources.tables import read_table
 
@@ -32,9 +33,22 @@ def _out(spark: SparkSession, out_dir: str | None, label: str) -> str:
 
 
 def _save(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet and return the written table."""
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Write ``df`` as Parquet and return the written table.
+
+    An output that an earlier run of the job already committed (it has
+    Spark's ``_SUCCESS`` marker) is read back instead of recomputed, so a job
+    restarted into the same folder resumes after its last finished output.
+    """
+    spark = df.sparkSession
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _save_csv(df: DataFrame, path: str, columns: list[str] | None = None) -> None:
+    """Write ``df`` as headered CSV unless an earlier run already committed it."""
+    if not path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+        write_csv(df, path, columns)
 
 
 def bi_dashboard_refresh(
@@ -68,7 +82,7 @@ def campaign_analysis_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     out = _out(spark, out_dir, "campaigns")
     campaigns, requests, reports = (read_table(spark, data_dir, t) for t in ("campaigns", "requests", "reports"))
     table = _save(camp.campaign_efficiency(campaigns, requests, reports), f"{out}/campaign_efficiency")
-    write_csv(table, f"{out}/campaign_efficiency_csv")
+    _save_csv(table, f"{out}/campaign_efficiency_csv")
     daily = _save(camp.campaign_daily_accumulated(campaigns, requests), f"{out}/campaign_daily_accumulated")
     _save(forecasting.single_forecast(daily, horizon), f"{out}/campaign_forecast")
     _save(camp.campaign_correlation_matrix(table), f"{out}/campaign_correlation_matrix")
@@ -93,7 +107,7 @@ def volunteer_analysis_job(spark: SparkSession, data_dir: str, out_dir: str | No
         ),
         f"{out}/volunteer_table",
     )
-    write_csv(table, f"{out}/volunteer_table_csv")
+    _save_csv(table, f"{out}/volunteer_table_csv")
     _save(words.top_words(feedback, 10), f"{out}/top_feedback_words")
     return table
 
@@ -115,6 +129,8 @@ def churn_scoring_job(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_
     feature_importance and churn_summary; returns the scores.
     """
     out = _out(spark, out_dir, "churn")
+    if path_exists(spark, f"{out}/scores/_SUCCESS"):
+        return spark.read.parquet(f"{out}/scores")
     models = train_models(spark, data_dir, as_of)
     _save(models.features, f"{out}/donor_features")
     scored = _save(scored_donors(models), f"{out}/scores_full")
@@ -143,7 +159,7 @@ def at_risk_export(
     out = _out(spark, out_dir, "at_risk")
     scores = churn_scoring_job(spark, data_dir, as_of, f"{out}/churn")
     chosen = churn.at_risk(scores, start, end, min_proba, min_amount, pred)
-    write_csv(chosen, f"{out}/at_risk_csv", ["user_id", "last_date", "churn_proba", "churn_pred", "next_best_amount"])
+    _save_csv(chosen, f"{out}/at_risk_csv", ["user_id", "last_date", "churn_proba", "churn_pred", "next_best_amount"])
     return chosen
 
 
@@ -152,7 +168,7 @@ def result_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = _out(spark, out_dir, "export")
     result = req.requests_by_product(read_table(spark, data_dir, "requests"))
     cols = ["product", "request_count", "total_amount", "avg_amount"]
-    write_csv(result, f"{out}/requests_by_product", cols)
+    _save_csv(result, f"{out}/requests_by_product", cols)
     return read_csv_with_schema(
         spark, f"{out}/requests_by_product", "product string, request_count bigint, total_amount double, avg_amount double"
     )

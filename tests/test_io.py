@@ -101,3 +101,16 @@ def test_stream_restart_counts_each_payment_once(spark, tmp_path):
     streams.run_update_stream(streams.daily_totals_updates(streams.payment_stream(spark, src)), log, ckpt)
     got = {str(r.day): (r.total_amount, r.payment_count) for r in streams.daily_totals_result(log).collect()}
     assert got == {"2024-01-01": (5.0, 2), "2023-06-01": (2.0, 1)}
+
+
+def test_jobs_resume_into_the_same_folder(spark, data_root, tmp_path):
+    from donorlens.plans import jobs
+
+    out = str(tmp_path / "retention")
+    first = jobs.retention_cohort_job(spark, str(data_root / "sf0.01"), out)
+    again = jobs.retention_cohort_job(spark, str(data_root / "sf0.01"), out)
+    assert first.exceptAll(again).count() == 0 and again.count() == first.count() > 0
+    csv_out = str(tmp_path / "export")
+    a = jobs.result_csv_export(spark, str(data_root / "sf0.01"), csv_out)
+    b = jobs.result_csv_export(spark, str(data_root / "sf0.01"), csv_out)
+    assert a.exceptAll(b).count() == 0
