@@ -115,6 +115,12 @@ def at_risk_donors(
     return churn.at_risk(scored, start, end, min_proba, min_amount, pred)
 
 
+def predicted_gift_histogram(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF, bins: int = 20) -> DataFrame:
+    """Distribution of every donor's predicted next gift in equal-width bins."""
+    m = train_models(spark, data_dir, as_of)
+    return stats.equal_width_histogram(churn.score_gift(m.features, m.gift_model), "next_best_amount", bins)
+
+
 def top_predicted_gifts(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF, k: int = 10) -> DataFrame:
     m = train_models(spark, data_dir, as_of)
     return churn.top_predicted_gifts(churn.score_gift(m.features, m.gift_model), k)

@@ -129,3 +129,11 @@ def test_approximations_within_bounds(spark, data_root):
     for r in donor_reports.approx_donor_total_quantiles(spark, d).collect():
         positions = [i + 1 for i, v in enumerate(totals) if v == r.value]
         assert positions and min(abs(p - r.quantile * n) for p in positions) <= 0.001 * n + 1
+
+
+def test_predicted_gift_histogram_counts_every_donor(spark, trained):
+    from donorlens.operators import stats
+
+    gifts = churn.score_gift(trained.features, trained.gift_model)
+    rows = stats.equal_width_histogram(gifts, "next_best_amount", 20).collect()
+    assert len(rows) == 20 and sum(r["count"] for r in rows) == trained.features.count()
