@@ -16,14 +16,18 @@ def volunteer_reputation(feedback: DataFrame) -> DataFrame:
     )
 
 
-def volunteer_profile(feedback: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Reputation, feedback count and mean sentiment per volunteer, in one pass.
+def profile_from_scores(scored: DataFrame) -> DataFrame:
+    """Reputation, feedback count and mean sentiment per volunteer from scored rows.
 
-    The three measures come from a single aggregation by volunteer over the
-    scored feedback rows.
+    The three measures come from a single aggregation by volunteer.
     """
-    return scored_feedback(feedback, lexicon).groupBy("volunteer_id").agg(
+    return scored.groupBy("volunteer_id").agg(
         F.avg("reputation_score").alias("avg_reputation"),
         F.count(F.lit(1)).cast("bigint").alias("feedback_count"),
         F.avg("score").alias("avg_sentiment"),
     )
+
+
+def volunteer_profile(feedback: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Reputation, feedback count and mean sentiment per volunteer."""
+    return profile_from_scores(scored_feedback(feedback, lexicon))

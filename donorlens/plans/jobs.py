@@ -17,7 +17,19 @@ from pyspark.sql import functions as F
 
 from donorlens.functions.columns import DEFAULT_AS_OF
 from donorlens.operators import campaigns as camp
-from donorlens.operators import churn, cohorts, donors, explore, forecasting, kpi, quality, segments, trends, words
+from donorlens.operators import (
+    churn,
+    cohorts,
+    donors,
+    explore,
+    forecasting,
+    kpi,
+    quality,
+    segments,
+    trends,
+    volunteers,
+    words,
+)
 from donorlens.operators import requests as req
 from donorlens.operators.sentiment import scored_feedback
 from donorlens.plans.churn_reports import scored_donors, train_models
@@ -94,12 +106,7 @@ def volunteer_analysis_job(spark: SparkSession, data_dir: str, out_dir: str | No
     out = _out(spark, out_dir, "volunteers")
     feedback, lexicon = read_table(spark, data_dir, "feedback"), read_table(spark, data_dir, "lexicon")
     scored = _save(scored_feedback(feedback, lexicon), f"{out}/feedback_sentiment")
-    profile = scored.groupBy("volunteer_id").agg(
-        F.avg("reputation_score").alias("avg_reputation"),
-        F.count(F.lit(1)).cast("bigint").alias("feedback_count"),
-        F.avg("score").alias("avg_sentiment"),
-    )
-    profile = _save(profile, f"{out}/volunteer_profile")
+    profile = _save(volunteers.profile_from_scores(scored), f"{out}/volunteer_profile")
     seg = segments.volunteer_segments(profile, k)
     table = _save(
         profile.join(seg, "volunteer_id").select(

@@ -114,3 +114,25 @@ def test_jobs_resume_into_the_same_folder(spark, data_root, tmp_path):
     a = jobs.result_csv_export(spark, str(data_root / "sf0.01"), csv_out)
     b = jobs.result_csv_export(spark, str(data_root / "sf0.01"), csv_out)
     assert a.exceptAll(b).count() == 0
+
+
+def test_donor_and_monthly_streams_restart_without_double_counting(spark, tmp_path):
+    d1, d2 = dt.datetime(2024, 1, 5, 10), dt.datetime(2024, 2, 7, 9)
+    first = [(1, 10, d1, 5.0), (2, 10, None, 2.0), (3, None, d1, 4.0), (4, 11, d2, None)]
+    second = [(1, 10, d1, 5.0), (5, 11, d1, 1.5), (6, 10, d2, 3.0)]  # id 1 re-delivered
+
+    def run(build, keys, label):
+        src, ckpt = str(tmp_path / label / "src"), str(tmp_path / label / "ckpt")
+        log = streams.UpdateLog(spark, str(tmp_path / label / "result"), keys)
+        batch(spark, first).write.parquet(f"{src}/a")
+        streams.run_update_stream(build(streams.payment_stream(spark, src)), log, ckpt)
+        batch(spark, second).write.parquet(f"{src}/b")
+        streams.run_update_stream(build(streams.payment_stream(spark, src)), log, ckpt)
+        return log
+
+    donors = {r.user_id: (r.total_donations, r.transaction_count, r.last_date)
+              for r in streams.donor_totals_result(run(streams.donor_totals_updates, ["user_id"], "donors")).collect()}
+    assert donors == {10: (10.0, 3, d2), 11: (1.5, 1, d2)}
+    monthly = {str(r.month): (r.total_amount, r.donors, r.avg_payment)
+               for r in streams.monthly_summary_from_cells(run(streams.month_donor_updates, ["month", "user_id"], "monthly")).collect()}
+    assert monthly == {"2024-01-01": (10.5, 2, 3.5), "2024-02-01": (3.0, 2, 3.0)}
