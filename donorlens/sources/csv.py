@@ -28,11 +28,14 @@ _COMMON = {
 }
 
 
-def write_csv(df: DataFrame, path: str, columns: list[str] | None = None, mode: str = "errorifexists") -> None:
-    """Write ``df`` as a headered CSV folder with exactly ``columns`` in that order."""
+def write_csv(df: DataFrame, path: str, columns: list[str] | None = None) -> None:
+    """Write ``df`` as a headered CSV folder with exactly ``columns`` in that order.
+
+    The folder must not exist yet; nothing is ever overwritten.
+    """
     out = df.select(*columns) if columns else df
     (
-        out.write.mode(mode)
+        out.write.mode("errorifexists")
         .options(**_COMMON)
         .option("timestampNTZFormat", TIMESTAMP_FORMAT)
         .option("timestampFormat", TIMESTAMP_FORMAT)
