@@ -24,6 +24,7 @@ def nearest_mean_law(points, features, cluster="cluster"):
 
 
 def test_kmeans_planted_groups(spark):
+    # made-up points: four tight groups around chosen centres
     rng = np.random.default_rng(1)
     rows = []
     for g, (cx, cy) in enumerate([(0, 0), (100, 5), (50, 200), (300, 300)]):
@@ -47,6 +48,7 @@ def test_donor_and_volunteer_segments_laws(spark, data_root):
 
 
 def test_stratified_split_sizes_and_stability(spark):
+    # made-up keys, one in five labelled 1
     df = spark.range(10_000).select(F.col("id").alias("user_id"), (F.col("id") % 5 == 0).cast("int").alias("churn"))
     a = churn.holdout_split(df, "user_id", "churn", 0.3, 42)
     counts = {r.churn: (r.m, r.t) for r in a.groupBy("churn").agg(F.count("*").alias("m"), F.count_if("is_test").alias("t")).collect()}
@@ -58,6 +60,7 @@ def test_stratified_split_sizes_and_stability(spark):
 
 
 def test_forecast_laws(spark):
+    # a made-up daily series: a line plus a weekly wave, with some days missing
     days = [d for d in range(200) if d % 9 != 4]
     base = np.datetime64("2024-01-01")
     rows = [(str(base + np.timedelta64(d, "D")), 100.0 + 0.5 * d + 10 * math.sin(2 * math.pi * d / 7)) for d in days]

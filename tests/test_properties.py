@@ -51,6 +51,7 @@ def test_box_stats_match_numpy_and_ignore_partitioning(spark, xs, parts):
 
 
 def test_retention_offset_zero_is_full_and_stable(spark):
+    # made-up payments of 40 donors over one year
     rng = np.random.default_rng(3)
     rows = [(i, int(rng.integers(1, 40)), f"2024-{int(rng.integers(1, 13)):02d}-{int(rng.integers(1, 28)):02d} 10:00:00", 1.0)
             for i in range(400)]
@@ -78,6 +79,7 @@ def test_exact_quantiles_spread_a_hot_value(spark):
 
 def test_heavy_donor_is_joined_without_a_hot_task(spark):
     """A donor with a third of all payments is joined by broadcast, and the result is exact."""
+    # made-up payments: donor 1 makes every third payment
     n = 30_000
     user = F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 997 + 2)
     pays = spark.range(n).select(
