@@ -21,6 +21,7 @@ from pyspark.sql.window import Window
 from donorlens.functions.columns import in_day_range
 from donorlens.operators.donors import rank_top
 from donorlens.operators.stats import box_stats
+from donorlens.session import checkpoint_root
 
 FEATURES = ["avg_amount", "recency", "frequency"]
 HASH_BUCKET_BITS = 16
@@ -35,9 +36,11 @@ def holdout_split(
     label form the test side. Counting keys per (label, top 16 hash bits)
     locates the cut bucket; only keys in that one bucket are ranked.
     """
+    checkpoint_root(df.sparkSession)
     stratum = F.col(label).cast("bigint") if label else F.lit(0).cast("bigint")
     x = df.withColumn("_s", stratum).withColumn("_h", F.xxhash64(F.lit(seed), F.col(key)))
-    x = x.withColumn("_b", F.shiftright("_h", 64 - HASH_BUCKET_BITS))
+    # read three times below (bucket counts, cut bucket, marking): computed once
+    x = x.withColumn("_b", F.shiftright("_h", 64 - HASH_BUCKET_BITS)).checkpoint(eager=True)
     counts = x.groupBy("_s", "_b").agg(F.count(F.lit(1)).alias("_n"))
     upto = Window.partitionBy("_s").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
     counts = counts.withColumn("_cum", F.sum("_n").over(upto)).withColumn(
