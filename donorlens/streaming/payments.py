@@ -119,13 +119,21 @@ class UpdateLog:
 
 
 def run_update_stream(
-    updates: DataFrame, log: UpdateLog, checkpoint_dir: str, query_name: str | None = None
+    updates: DataFrame,
+    log: UpdateLog,
+    checkpoint_dir: str,
+    query_name: str | None = None,
+    state_partitions: int | None = None,
 ) -> None:
     """Run an update-mode query until the source has no more data, then stop.
 
     Restarting with the same ``checkpoint_dir`` resumes after the last
-    processed micro-batch.
+    processed micro-batch. ``state_partitions`` sets how many partitions the
+    query's state is split into when it first starts (later starts keep the
+    number recorded in the checkpoint); by default the session's shuffle
+    partition setting applies.
     """
+    spark = updates.sparkSession
     writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
@@ -134,7 +142,13 @@ def run_update_stream(
     )
     if query_name:
         writer = writer.queryName(query_name)
-    query = writer.start()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
