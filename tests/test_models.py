@@ -140,3 +140,38 @@ def test_predicted_gift_histogram_counts_every_donor(spark, trained):
     gifts = churn.score_gift(trained.features, trained.gift_model)
     rows = stats.equal_width_histogram(gifts, "next_best_amount", 20).collect()
     assert len(rows) == 20 and sum(r["count"] for r in rows) == trained.features.count()
+
+
+def test_planted_churn_signal(spark):
+    # made-up donors: recency uniform over 0..180 decides churn; the other features are noise
+    rng = np.random.default_rng(7)
+    rows = []
+    for uid in range(3000):
+        recency = int(rng.integers(0, 181))
+        rows.append((uid, float(rng.uniform(5, 500)), recency, float(rng.uniform(0.1, 5)), int(recency > 90), 10.0))
+    df = spark.createDataFrame(rows, "user_id bigint, avg_amount double, recency int, frequency double, churn int, last_amount double")
+    split = churn.holdout_split(df, "user_id", "churn", 0.3, 42)
+    model = churn.fit_churn_forest(split.where(~F.col("is_test")), num_trees=30)
+    auc = churn.roc_auc(churn.score_churn(split.where("is_test"), model)).first().auc
+    imp = {r.feature: r.importance for r in churn.feature_importance(spark, model).collect()}
+    assert auc > 0.95 and max(imp, key=imp.get) == "recency" and abs(sum(imp.values()) - 1) < 1e-9
+
+
+def test_planted_next_gift_signal(spark):
+    # made-up donors whose last gift equals their mean gift
+    rng = np.random.default_rng(8)
+    rows = []
+    for uid in range(3000):
+        avg = float(rng.lognormal(4, 1))
+        rows.append((uid, avg, int(rng.integers(0, 400)), float(rng.uniform(0.1, 5)), avg))
+    df = spark.createDataFrame(rows, "user_id bigint, avg_amount double, recency int, frequency double, last_amount double")
+    split = churn.holdout_split(df, "user_id", None, 0.3, 42)
+    train, test = split.where(~F.col("is_test")), split.where("is_test")
+    model = churn.fit_gift_forest(train, num_trees=30)
+    mean = train.agg(F.avg("last_amount")).first()[0]
+    scored = churn.score_gift(test, model)
+    err = scored.agg(
+        F.avg(F.abs(F.col("next_best_amount") - F.col("last_amount"))).alias("model"),
+        F.avg(F.abs(F.lit(mean) - F.col("last_amount"))).alias("base"),
+    ).first()
+    assert err.model < 0.2 * err.base
