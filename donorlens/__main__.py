@@ -59,6 +59,7 @@ def _call(fn, spark, data_dir: str, as_of: str | None, out: str | None):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run the chosen report, job or ingest."""
     parser = argparse.ArgumentParser(prog="donorlens")
     sub = parser.add_subparsers(dest="command", required=True)
     job = sub.add_parser("job", help="run a job that writes its outputs")

@@ -17,6 +17,7 @@ MICROS_PER_DAY = 86_400_000_000
 
 
 def col(c: str | Column) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -28,6 +29,7 @@ def timestamp_literal(value: str | dt.datetime) -> Column:
 
 
 def date_literal(value: str | dt.date) -> Column:
+    """A DATE literal."""
     return F.lit(str(value)).cast("date")
 
 
@@ -41,6 +43,7 @@ def elapsed_days(start: str | Column, as_of: str | dt.datetime = DEFAULT_AS_OF)
 
 
 def day_of(ts: str | Column) -> Column:
+    """The calendar day of a timestamp, as a DATE."""
     return F.to_date(col(ts))
 
 
@@ -90,6 +93,7 @@ def percent(num: str | Column, den: str | Column) -> Column:
 
 
 def percent_or_zero(num: str | Column, den: str | Column) -> Column:
+    """100 * num / den, 0 when den is 0."""
     return F.coalesce(percent(num, den), F.lit(0.0))
 
 

@@ -61,6 +61,7 @@ def campaign_daily_accumulated(campaigns: DataFrame, requests: DataFrame) -> Dat
 
 
 def campaign_correlation_matrix(efficiency: DataFrame) -> DataFrame:
+    """Correlations of accumulated amount, efficiency and report count."""
     return correlation_matrix(efficiency, ["accumulated", "efficiency", "report_count"])
 
 

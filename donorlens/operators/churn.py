@@ -69,6 +69,7 @@ def holdout_split(
 
 
 def stratified_holdout_split(features: DataFrame, seed: int = 42) -> DataFrame:
+    """Donor features reduced to (user_id, churn, is_test) with a stratified 30% hold-out."""
     return holdout_split(features, "user_id", "churn", 0.3, seed).select("user_id", "churn", "is_test")
 
 
@@ -93,6 +94,7 @@ def _without_summary(model):
 
 
 def fit_churn_forest(train: DataFrame, features: list[str] = FEATURES, num_trees: int = 100, seed: int = 42):
+    """Fit the churn classifier (random forest) on the training rows."""
     data = _assembled(train, features).select("_features", _binary_label("churn"))
     forest = RandomForestClassifier(
         featuresCol="_features", labelCol="_label", numTrees=num_trees, maxDepth=10, maxBins=128, seed=seed, cacheNodeIds=True,
@@ -102,6 +104,7 @@ def fit_churn_forest(train: DataFrame, features: list[str] = FEATURES, num_trees
 
 
 def fit_gift_forest(train: DataFrame, features: list[str] = FEATURES, num_trees: int = 100, seed: int = 42):
+    """Fit the next-gift regressor (random forest on all features) on the training rows."""
     data = _assembled(train, features).select("_features", F.col("last_amount").cast("double").alias("_target"))
     forest = RandomForestRegressor(
         featuresCol="_features", labelCol="_target", numTrees=num_trees, maxDepth=10, maxBins=128, seed=seed, cacheNodeIds=True,
@@ -124,6 +127,7 @@ def score_donors(features_df: DataFrame, churn_model, gift_model, features: list
 
 
 def score_churn(features_df: DataFrame, churn_model, features: list[str] = FEATURES) -> DataFrame:
+    """Rows of ``features_df`` with churn_proba and churn_pred."""
     proba = vector_to_array("_prob")[1]
     return churn_model.transform(_assembled(features_df, features)).select(
         *features_df.columns, proba.alias("churn_proba"), (proba > 0.5).cast("int").alias("churn_pred")
@@ -131,6 +135,7 @@ def score_churn(features_df: DataFrame, churn_model, features: list[str] = FEATU
 
 
 def score_gift(features_df: DataFrame, gift_model, features: list[str] = FEATURES) -> DataFrame:
+    """Rows of ``features_df`` with next_best_amount."""
     return gift_model.transform(_assembled(features_df, features)).select(
         *features_df.columns, F.col("_gift").alias("next_best_amount")
     )
@@ -240,9 +245,11 @@ def at_risk(
 
 
 def top_predicted_gifts(scored: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` donors with the largest predicted gift, ties to the smaller user id."""
     ranked = rank_top(scored.select("user_id", "next_best_amount"), [F.desc("next_best_amount"), F.asc("user_id")], k, "gift_rank")
     return ranked.select("gift_rank", "user_id", "next_best_amount")
 
 
 def predicted_gift_box_stats(scored: DataFrame) -> DataFrame:
+    """Box-plot statistics of predicted gifts per predicted churn class."""
     return box_stats(scored, ["churn_pred"], "next_best_amount")

@@ -64,6 +64,7 @@ def product_rollup(requests: DataFrame) -> DataFrame:
 
 
 def requests_by_product(requests: DataFrame) -> DataFrame:
+    """Count, total and mean requested amount per extracted product."""
     return product_rollup(requests)
 
 
@@ -80,4 +81,5 @@ def product_demand_by_topic(requests: DataFrame, topic: str) -> DataFrame:
 
 
 def request_amount_histogram(requests: DataFrame, bins: int = 30) -> DataFrame:
+    """Requested amounts in ``bins`` equal-width bins."""
     return equal_width_histogram(requests, "amount", bins)

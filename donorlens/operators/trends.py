@@ -22,6 +22,7 @@ def daily_totals(df: DataFrame, ts: str = "create_date", value: str = "amount")
 
 
 def daily_donation_totals(payments: DataFrame) -> DataFrame:
+    """Sum of donations per calendar day, one row per payment id."""
     dated = payments.select("id", "create_date", "amount").where(F.col("create_date").isNotNull())
     return daily_totals(distinct_payments(dated))
 

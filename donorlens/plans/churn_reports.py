@@ -34,6 +34,7 @@ class ChurnModels:
 
 
 def donor_features(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Per-donor model features (mean gift, recency, frequency, ...) and the churn label."""
     return donors.donor_features(read_table(spark, data_dir, "payments"), as_of)
 
 
@@ -43,6 +44,7 @@ def recency_histogram(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_
 
 
 def stratified_holdout_split(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Each modelled donor with its churn label and whether it is in the 30% hold-out."""
     return churn.stratified_holdout_split(donor_features(spark, data_dir, as_of), SEED)
 
 
@@ -69,11 +71,13 @@ def scored_donors(models: ChurnModels) -> DataFrame:
 
 
 def churn_model_scores(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Churn probability and predicted class for every modelled donor."""
     m = train_models(spark, data_dir, as_of)
     return churn.score_churn(m.features, m.churn_model).select("user_id", "churn_proba", "churn_pred")
 
 
 def next_gift_predictions(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Predicted next gift amount for every modelled donor."""
     m = train_models(spark, data_dir, as_of)
     return churn.score_gift(m.features, m.gift_model).select("user_id", "next_best_amount")
 
@@ -83,18 +87,22 @@ def _test_scores(m: ChurnModels) -> DataFrame:
 
 
 def churn_roc_curve(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """ROC points of the churn model on the hold-out donors."""
     return churn.roc_curve(_test_scores(train_models(spark, data_dir, as_of)))
 
 
 def churn_auc(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Positives, negatives and area under the ROC curve on the hold-out donors."""
     return churn.roc_auc(_test_scores(train_models(spark, data_dir, as_of)))
 
 
 def churn_feature_importance(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Impurity-based importance of each churn feature."""
     return churn.feature_importance(spark, train_models(spark, data_dir, as_of).churn_model)
 
 
 def churn_summary(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Donors, mean churn probability, % predicted to churn and mean predicted gift."""
     return churn.churn_summary(scored_donors(train_models(spark, data_dir, as_of)))
 
 
@@ -120,9 +128,11 @@ def predicted_gift_histogram(spark: SparkSession, data_dir: str, as_of: AsOf = D
 
 
 def top_predicted_gifts(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF, k: int = 10) -> DataFrame:
+    """The ``k`` donors with the largest predicted next gift."""
     m = train_models(spark, data_dir, as_of)
     return churn.top_predicted_gifts(churn.score_gift(m.features, m.gift_model), k)
 
 
 def predicted_gift_box_stats(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Box-plot statistics of predicted next gifts per predicted churn class."""
     return churn.predicted_gift_box_stats(scored_donors(train_models(spark, data_dir, as_of)))

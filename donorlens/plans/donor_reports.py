@@ -35,22 +35,26 @@ def donor_stats(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF)
 
 
 def kpi_summary(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """One row of the seven headline KPIs over per-donor totals."""
     return kpi.kpi_summary(_stats(spark, data_dir, as_of), read_table(spark, data_dir, "users"))
 
 
 def kpi_scorecard(
     spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF, targets: dict[str, float] | None = None
 ) -> DataFrame:
+    """The seven KPIs with their targets (defaults unless given) and whether each is met."""
     return kpi.kpi_scorecard(kpi_summary(spark, data_dir, as_of), targets)
 
 
 def kpi_alerts(
     spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF, targets: dict[str, float] | None = None
 ) -> DataFrame:
+    """One message per KPI that misses its target (``targets`` default to a stricter set)."""
     return kpi.kpi_alerts(kpi_summary(spark, data_dir, as_of), targets or ALERT_TARGETS)
 
 
 def donor_last_gift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last dated payment per donor and the amount of the latest one."""
     return donors.donor_last_gift(read_table(spark, data_dir, "payments"))
 
 
@@ -78,24 +82,29 @@ def explore_donors(
     roles: tuple[str, ...] = ("donor", "volunteer"),
     tenure_range: tuple[int, int] = (0, 730),
 ) -> DataFrame:
+    """Donors with one of ``roles`` (exact match) and tenure within ``tenure_range`` days."""
     return donors.explore_donors(_stats(spark, data_dir, as_of), list(roles), tenure_range)
 
 
 def donor_table_page(
     spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF, page: int = 2, size: int = 15
 ) -> DataFrame:
+    """Page ``page`` (from 0) of ``size`` donors ordered by total, with ranks."""
     return donors.donor_table_page(_stats(spark, data_dir, as_of), page, size)
 
 
 def top_donors_by_total(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` donors with the largest totals, ties to the smaller user id."""
     return donors.top_donors_by_total(read_table(spark, data_dir, "payments"), k)
 
 
 def column_domains(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Filter-widget domains: sorted roles, tenure bounds and last-gift date bounds."""
     return explore.column_domains(read_table(spark, data_dir, "users"), read_table(spark, data_dir, "payments"), as_of)
 
 
 def donor_segments(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF, k: int = 4) -> DataFrame:
+    """Each donor's k-means segment on (tenure, total), numbered by ascending centroid."""
     return segments.donor_segments(_stats(spark, data_dir, as_of), k)
 
 
@@ -112,10 +121,12 @@ def segment_profile(
 
 
 def role_tenure_pivot(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF, bins: int = 10) -> DataFrame:
+    """Sum of donor totals per role and right-closed tenure bin, empty cells 0."""
     return explore.role_tenure_pivot(_stats(spark, data_dir, as_of), bins)
 
 
 def tenure_histogram(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF, bins: int = 50) -> DataFrame:
+    """Users' days on the platform in ``bins`` equal-width bins."""
     return explore.tenure_histogram(read_table(spark, data_dir, "users"), bins, as_of)
 
 
@@ -133,5 +144,6 @@ def approx_donor_total_quantiles(spark: SparkSession, data_dir: str, probs: list
 
 
 def drill_down(spark: SparkSession, data_dir: str, node: str = "users", as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Detail behind a node of the schema diagram (users, requests or payments)."""
     tables = {name: read_table(spark, data_dir, name) for name in ("users", "requests", "payments")}
     return explore.drill_down(tables, node, as_of)

@@ -19,6 +19,7 @@ PLATFORM_TABLES = ["users", "payments", "personnel", "brigades", "requests", "ca
 
 
 def ingest_table(spark: SparkSession, csv_path: str, table: str, out_dir: str, multi_line: bool = True) -> dict:
+    """Ingest one export; returns its row counts (read, written, quarantined)."""
     raw = read_csv_raw(spark, csv_path, multi_line)
     typed = raw.select(*typed_columns(table, raw.columns))
     key = TABLES[table][0][0]

@@ -36,6 +36,7 @@ def apply_payment_batch(spark: SparkSession, target: str, batch_no: int, batch:
 
 
 def payments_table(spark: SparkSession, target: str) -> DataFrame:
+    """The payments table as of the newest committed batch."""
     return VersionedTable(spark, target, PAYMENTS_DDL).read()
 
 

@@ -16,34 +16,42 @@ def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: total donated, distinct donors and mean payment."""
     return trends.monthly_summary(_payments(spark, data_dir))
 
 
 def daily_donation_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum of donations per calendar day with payments."""
     return trends.daily_donation_totals(_payments(spark, data_dir))
 
 
 def month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last two observed months compared on total, donors and mean payment."""
     return trends.month_over_month(trends.monthly_summary(_payments(spark, data_dir)))
 
 
 def approx_monthly_donors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, distinct donors estimated with a HyperLogLog sketch."""
     return trends.approx_monthly_donors(_payments(spark, data_dir))
 
 
 def linear_donation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares line through the daily donation totals."""
     return trends.linear_trend(trends.daily_donation_totals(_payments(spark, data_dir)))
 
 
 def cohort_counts(spark: SparkSession, data_dir: str, max_periods: int = 12) -> DataFrame:
+    """Distinct donors per first-payment cohort and month offset up to ``max_periods``."""
     return cohorts.cohort_counts(_payments(spark, data_dir), max_periods)
 
 
 def cohort_sizes(spark: SparkSession, data_dir: str, min_size: int = 5) -> DataFrame:
+    """Donors per first-payment month, cohorts under ``min_size`` removed."""
     return cohorts.cohort_sizes(_payments(spark, data_dir), min_size)
 
 
 def payment_cohort_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dated donor payment with its month, its donor's cohort and the offset."""
     return cohorts.payment_cohort_tags(_payments(spark, data_dir))
 
 
@@ -53,6 +61,7 @@ def retention_matrix(spark: SparkSession, data_dir: str, max_periods: int = 24,
 
 
 def new_vs_returning_donors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: first-time versus returning donors and their money."""
     return cohorts.new_vs_returning_donors(_payments(spark, data_dir))
 
 

@@ -70,6 +70,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
+    """Contents of a small text file, or None when it does not exist."""
     if not path_exists(spark, path):
         return None
     jvm = spark.sparkContext._jvm

@@ -82,6 +82,7 @@ def typed_columns(table: str, present: list[str]) -> list[Column]:
 
 
 def table_path(data_dir: str, table: str) -> str:
+    """Path of a table's Parquet file in a data folder."""
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 

@@ -18,6 +18,8 @@ from donorlens.session import path_exists, read_text, write_text
 
 
 class VersionedTable:
+    """A keyed table at ``root`` with snapshots and a commit log (see module docstring)."""
+
     def __init__(self, spark: SparkSession, root: str, ddl: str):
         self.spark = spark
         self.root = root.rstrip("/")

@@ -155,6 +155,7 @@ def run_update_stream(
 
 
 def daily_totals_result(log: UpdateLog) -> DataFrame:
+    """Current daily totals from the update log: day, total_amount, payment_count."""
     t = log.current("day date, total_cents bigint, payment_count bigint")
     return t.select(
         "day",
@@ -164,6 +165,7 @@ def daily_totals_result(log: UpdateLog) -> DataFrame:
 
 
 def donor_totals_result(log: UpdateLog) -> DataFrame:
+    """Current per-donor totals from the update log."""
     t = log.current("user_id bigint, total_cents bigint, transaction_count bigint, last_date timestamp_ntz")
     return t.select(
         "user_id",
@@ -174,6 +176,7 @@ def donor_totals_result(log: UpdateLog) -> DataFrame:
 
 
 def monthly_summary_from_cells(log: UpdateLog) -> DataFrame:
+    """Monthly total, exact distinct donors and mean payment from the (month, donor) cells."""
     cells = log.current("month date, user_id bigint, c bigint, n bigint")
     total = F.coalesce(F.sum("c"), F.lit(0)).cast("double") / F.lit(100.0)
     return cells.groupBy("month").agg(
