@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from donorlens.functions.columns import col
+from donorlens.operators.sizing import broadcast_if_small
 from donorlens.session import checkpoint_root
 
+# Per-group lookup tables (quantile positions, fences) are broadcast up to this size.
+LOOKUP_MAX_ROWS = 1_000_000
+
 
 def pearson(x: str | Column, y: str | Column) -> Column:
     """Pearson correlation over rows where both are non-null.
@@ -122,8 +126,10 @@ def exact_quantiles(vals: DataFrame, keys: list[str], probs: list[float]) -> Dat
         .where((F.col("_rank") >= F.col("_before")) & (F.col("_rank") < F.col("_before") + F.col("_n")))
         .select("_task", (F.col("_first") + F.col("_rank") - F.col("_before")).alias("_pos"), "_rank", "n")
     )
-    # ``located`` holds at most 2 * len(probs) rows per group.
-    fetched = placed.join(F.broadcast(located), ["_task", "_pos"]).select(*keys, "n", "_rank", "v")
+    # ``located`` holds at most 2 * len(probs) rows per group; broadcast after a size check
+    fetched = placed.join(broadcast_if_small(located, LOOKUP_MAX_ROWS), ["_task", "_pos"]).select(
+        *keys, "n", "_rank", "v"
+    )
     outs = []
     for i, p in enumerate(probs):
         pos = F.lit(float(p)) * (F.col("n") - 1).cast("double")
@@ -162,9 +168,8 @@ def box_stats(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     iqr = F.col("q3") - F.col("q1")
     fences = qs.select(*keys, (F.col("q1") - F.lit(1.5) * iqr).alias("_lo"), (F.col("q3") + F.lit(1.5) * iqr).alias("_hi"))
     inside = (F.col("v") >= F.col("_lo")) & (F.col("v") <= F.col("_hi"))
-    # one fence row per group
     spread = (
-        vals.join(F.broadcast(fences), keys)
+        vals.join(broadcast_if_small(fences, LOOKUP_MAX_ROWS), keys)
         .groupBy(*keys)
         .agg(
             F.min(F.when(inside, F.col("v"))).alias("lower_whisker"),
