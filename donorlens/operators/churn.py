@@ -29,19 +29,27 @@ HASH_BUCKET_BITS = 16
 
 
 def holdout_split(
-    df: DataFrame, key: str, label: str | None = None, test_fraction: float = 0.3, seed: int = 42
+    df: DataFrame,
+    key: str,
+    label: str | None = None,
+    test_fraction: float = 0.3,
+    seed: int = 42,
+    materialize: bool = True,
 ) -> DataFrame:
     """Add ``is_test``: a reproducible hold-out of round(test_fraction * m) keys per label.
 
     Keys are ordered by a seeded 64-bit hash; the lowest-hash keys of each
     label form the test side. Counting keys per (label, top 16 hash bits)
-    locates the cut bucket; only keys in that one bucket are ranked.
+    locates the cut bucket; only keys in that one bucket are ranked. The
+    input is read three times, so it is checkpointed first unless
+    ``materialize`` is False (for an input that is itself a checkpoint).
     """
     checkpoint_root(df.sparkSession)
     stratum = F.col(label).cast("bigint") if label else F.lit(0).cast("bigint")
     x = df.withColumn("_s", stratum).withColumn("_h", F.xxhash64(F.lit(seed), F.col(key)))
-    # read three times below (bucket counts, cut bucket, marking): computed once
-    x = x.withColumn("_b", F.shiftright("_h", 64 - HASH_BUCKET_BITS)).checkpoint(eager=True)
+    x = x.withColumn("_b", F.shiftright("_h", 64 - HASH_BUCKET_BITS))
+    if materialize:
+        x = x.checkpoint(eager=True)
     counts = x.groupBy("_s", "_b").agg(F.count(F.lit(1)).alias("_n"))
     upto = Window.partitionBy("_s").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
     counts = counts.withColumn("_cum", F.sum("_n").over(upto)).withColumn(

@@ -99,6 +99,7 @@ def exact_quantiles(vals: DataFrame, keys: list[str], probs: list[float]) -> Dat
     example a checkpoint, as ``box_stats`` uses).
     """
     spark = vals.sparkSession
+    checkpoint_root(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     clean = vals.where(F.col("v").isNotNull())
     for k in keys:
@@ -121,10 +122,12 @@ def exact_quantiles(vals: DataFrame, keys: list[str], probs: list[float]) -> Dat
         pos = F.lit(float(p)) * (F.col("n") - 1).cast("double")
         ranks += [F.floor(pos), F.least(F.floor(pos) + 1, F.col("n") - 1)]
     wanted = sizes.select(*keys, "n", F.explode(F.array_distinct(F.array(*ranks))).alias("_rank"))
+    # a few rows per group, written once so the size check and the lookup both read them
     located = (
         wanted.join(offsets, keys)
         .where((F.col("_rank") >= F.col("_before")) & (F.col("_rank") < F.col("_before") + F.col("_n")))
         .select("_task", (F.col("_first") + F.col("_rank") - F.col("_before")).alias("_pos"), "_rank", "n")
+        .checkpoint(eager=True)
     )
     # ``located`` holds at most 2 * len(probs) rows per group; broadcast after a size check
     fetched = placed.join(broadcast_if_small(located, LOOKUP_MAX_ROWS), ["_task", "_pos"]).select(
@@ -164,7 +167,7 @@ def box_stats(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     vals = vals.checkpoint(eager=True)
     qs = exact_quantiles(vals, keys, [0.25, 0.5, 0.75]).select(
         *keys, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3")
-    )
+    ).checkpoint(eager=True)
     iqr = F.col("q3") - F.col("q1")
     fences = qs.select(*keys, (F.col("q1") - F.lit(1.5) * iqr).alias("_lo"), (F.col("q3") + F.lit(1.5) * iqr).alias("_hi"))
     inside = (F.col("v") >= F.col("_lo")) & (F.col("v") <= F.col("_hi"))

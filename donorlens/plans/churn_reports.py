@@ -56,8 +56,11 @@ def train_models(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF
     """
     checkpoint_root(spark)
     feats = donor_features(spark, data_dir, as_of).checkpoint(eager=True)
-    split = churn.holdout_split(feats, "user_id", "churn", 0.3, SEED)
-    gift_split = churn.holdout_split(feats.select("user_id", "last_amount", *churn.FEATURES), "user_id", None, 0.3, SEED)
+    # the fits make several passes over their input, so each split is written once
+    split = churn.holdout_split(feats, "user_id", "churn", 0.3, SEED, materialize=False).checkpoint(eager=True)
+    gift_split = churn.holdout_split(
+        feats.select("user_id", "last_amount", *churn.FEATURES), "user_id", None, 0.3, SEED, materialize=False
+    ).checkpoint(eager=True)
     with ThreadPoolExecutor(max_workers=2) as pool:
         churn_fit = pool.submit(churn.fit_churn_forest, split.where(~F.col("is_test")), num_trees=num_trees, seed=SEED)
         gift_fit = pool.submit(churn.fit_gift_forest, gift_split.where(~F.col("is_test")), num_trees=num_trees, seed=SEED)
