@@ -94,9 +94,6 @@ def exact_quantiles(vals: DataFrame, keys: list[str], probs: list[float]) -> Dat
     of every needed rank are found, and only those few rows (two per quantile
     and group) are fetched back with a broadcast lookup. Rows with a null key
     or value are ignored. Columns: keys..., n, q0, q1, ... in ``probs`` order.
-
-    ``vals`` is read more than once, so it should be deterministic (for
-    example a checkpoint, as ``box_stats`` uses).
     """
     spark = vals.sparkSession
     checkpoint_root(spark)
@@ -106,12 +103,15 @@ def exact_quantiles(vals: DataFrame, keys: list[str], probs: list[float]) -> Dat
         clean = clean.where(F.col(k).isNotNull())
     # A per-row tiebreak lets the range partitioner split a value shared by
     # very many rows; equal values are interchangeable, so ranks are unaffected.
+    # Range boundaries come from sampling, so the placed rows are written once:
+    # the positions found below and the lookup must see the same layout.
     placed = (
         clean.withColumn("_tb", F.monotonically_increasing_id())
         .repartitionByRange(parts, *keys, "v", "_tb")
         .sortWithinPartitions(*keys, "v", "_tb")
         .withColumn("_task", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
     per_task = placed.groupBy("_task", *keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     before = Window.partitionBy(*keys).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
