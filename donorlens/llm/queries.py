@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from donorlens.llm import id_files, sequence_packing
+from donorlens.llm import id_files, jaccard_join, sequence_packing
 from donorlens.llm.piece_encoder import tokenizer_definition
 from donorlens.session import scratch_path
 from donorlens.sources.tables import table_path
@@ -24,3 +24,8 @@ def compressed_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's place in training sequences of 2,048 tokens."""
     return sequence_packing.pack_documents(_table(spark, sf_dir, "documents"), tokenizer_definition("byte_bpe_50k.json"))
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share at least 90 % of their three-word runs."""
+    return jaccard_join.similar_groups(_table(spark, sf_dir, "documents"), size=3, percent=90)
