@@ -14,6 +14,10 @@ SLICE_BYTES = 8 << 20
 BLANKS = np.zeros(256, dtype=bool)
 BLANKS[[0x20, *range(0x09, 0x0E)]] = True
 
+# Letters and digits of ASCII, and every byte of other characters.
+WORD_BYTES = np.zeros(256, dtype=bool)
+WORD_BYTES[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
+
 # Odd multiplier of the rolling hash and its inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
@@ -44,9 +48,9 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BY
             start = stop
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every run of non-blank bytes, and how many words each text has."""
-    solid = ~BLANKS[data]
+def word_bounds(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray = ~BLANKS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every run of bytes that are ``inside`` words, and how many words each text has."""
+    solid = inside[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[offsets] = True
     starts = solid.copy()
