@@ -28,12 +28,17 @@ from donorlens.llm.text_bytes import slices, text_view
 from donorlens.session import scratch_path
 
 BLOCK = 256
-MAX_BITS = 20
 
 
-def code_lengths(counts: np.ndarray, max_bits: int = MAX_BITS) -> np.ndarray:
+def longest_code(symbols: int) -> int:
+    """Bits that a code may have: few enough for a small decoding table, at most 24."""
+    return max(16, symbols.bit_length() + 2)
+
+
+def code_lengths(counts: np.ndarray, max_bits: int | None = None) -> np.ndarray:
     """Code length of each symbol (0: unused) by package-merge: the shortest total within ``max_bits``."""
     used = np.flatnonzero(counts)
+    max_bits = max_bits or longest_code(len(used))
     lengths = np.zeros(len(counts), dtype=np.uint8)
     if len(used) < 2:
         lengths[used] = 1
@@ -63,22 +68,26 @@ class Code:
 
     lengths: np.ndarray
 
+    @property
+    def bits(self) -> int:
+        return longest_code(int(np.count_nonzero(self.lengths)))
+
     def codes(self) -> np.ndarray:
         order = np.lexsort((np.arange(len(self.lengths)), self.lengths))
         order = order[self.lengths[order] > 0]
-        size = np.int64(1) << (MAX_BITS - self.lengths[order].astype(np.int64))
+        size = np.int64(1) << (self.bits - self.lengths[order].astype(np.int64))
         out = np.zeros(len(self.lengths), dtype=np.uint64)
-        out[order] = (np.cumsum(size) - size) >> (MAX_BITS - self.lengths[order].astype(np.int64))
+        out[order] = (np.cumsum(size) - size) >> (self.bits - self.lengths[order].astype(np.int64))
         return out
 
     def table(self) -> tuple[np.ndarray, np.ndarray]:
-        """Symbol and code length for every value of the next ``MAX_BITS`` bits."""
+        """Symbol and code length for every value of the next ``bits`` bits."""
         order = np.lexsort((np.arange(len(self.lengths)), self.lengths))
         order = order[self.lengths[order] > 0]
-        size = np.int64(1) << (MAX_BITS - self.lengths[order].astype(np.int64))
-        symbols = np.zeros(1 << MAX_BITS, dtype=np.uint32)
+        size = np.int64(1) << (self.bits - self.lengths[order].astype(np.int64))
+        symbols = np.zeros(1 << self.bits, dtype=np.uint32)
         symbols[: size.sum()] = np.repeat(order, size)
-        return symbols, self.lengths[symbols].astype(np.int64)
+        return symbols, self.lengths[symbols]
 
     def encode(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Bytes of all documents, each document's first byte, and each id's bit offset in its document."""
@@ -104,6 +113,7 @@ class Code:
 def decode(table: tuple[np.ndarray, np.ndarray], data: np.ndarray, at: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Ids of blocks that begin at bit offsets ``at``, all blocks in step."""
     symbols, lengths = table
+    unused = np.uint32(32 - (len(symbols) - 1).bit_length())
     padded = np.append(data, np.zeros(8, np.uint8)).astype(np.uint32)
     window = padded[:-3] << 24 | padded[1:-2] << 16 | padded[2:-1] << 8 | padded[3:]
     order = np.argsort(-counts, kind="stable")
@@ -112,7 +122,7 @@ def decode(table: tuple[np.ndarray, np.ndarray], data: np.ndarray, at: np.ndarra
     for k in range(int(left[0]) if len(left) else 0):
         live = np.searchsorted(-left, -k, side="left")  # blocks with more than k ids
         position = position[:live]
-        value = (window[position >> 3] << (position & 7).astype(np.uint32)) >> np.uint32(32 - MAX_BITS)
+        value = (window[position >> 3] << (position & 7).astype(np.uint32)) >> unused
         out[target[:live] + k] = symbols[value]
         position = position + lengths[value]
     return out
@@ -183,9 +193,7 @@ def write_id_files(docs: DataFrame, tokenizer: str, end_id: int, path: str) -> n
     edges = np.unique(np.array(cuts, dtype=np.int64))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in slices(batches, "ids", 4 << 20):
             values, offsets = _ids(batch, id_type(symbols))
             data, first, within = code.encode(values, offsets)
             n = np.diff(offsets)
