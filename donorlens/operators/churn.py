@@ -20,7 +20,6 @@ from pyspark.sql.window import Window
 
 from donorlens.functions.columns import in_day_range
 from donorlens.operators.donors import rank_top
-from donorlens.operators.sizing import broadcast_if_small
 from donorlens.operators.stats import box_stats
 from donorlens.session import checkpoint_root
 
@@ -61,14 +60,14 @@ def holdout_split(
         F.col("_s").alias("_cs"), F.col("_b").alias("_cut_b"), (target - (F.col("_cum") - F.col("_n"))).alias("_need")
     )
     in_cut = x.select("_s", "_b", "_h", F.col(key).alias("_k")).join(
-        broadcast_if_small(cut), (F.col("_s") == F.col("_cs")) & (F.col("_b") == F.col("_cut_b"))
+        cut, (F.col("_s") == F.col("_cs")) & (F.col("_b") == F.col("_cut_b"))
     )
     rn = F.row_number().over(Window.partitionBy("_cs").orderBy("_h", "_k"))
     last = in_cut.withColumn("_rn", rn).where(F.col("_rn") == F.col("_need")).select(
         F.col("_cs").alias("_ls"), F.struct(F.col("_h"), F.col("_k")).alias("_last")
     )
     bounds = cut.join(last, F.col("_cs") == F.col("_ls"), "left").drop("_ls")
-    marked = x.join(broadcast_if_small(bounds), F.col("_s") == F.col("_cs"), "left")
+    marked = x.join(bounds, F.col("_s") == F.col("_cs"), "left")
     is_test = F.coalesce(
         (F.col("_b") < F.col("_cut_b"))
         | ((F.col("_b") == F.col("_cut_b")) & (F.struct(F.col("_h"), F.col(key)) <= F.col("_last"))),

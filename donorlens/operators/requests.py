@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from donorlens.functions.columns import money_mean, money_sum
 from donorlens.functions.text import extract_product, matches_topic
-from donorlens.operators.sizing import broadcast_if_small
 from donorlens.operators.stats import equal_width_histogram
 
 
@@ -18,7 +17,7 @@ def request_brigade_lookup(requests: DataFrame, personnel: DataFrame, brigades:
     the person's name), null when no brigade matches.
     """
     people = personnel.select(F.col("id").alias("_pid"), F.col("brigade_id").alias("_person_brigade"))
-    names = broadcast_if_small(brigades.select(F.col("id").alias("_bid"), F.col("name").alias("brigade_name")))
+    names = brigades.select(F.col("id").alias("_bid"), F.col("name").alias("brigade_name"))
     with_person = requests.join(people, requests["military_personnel_id"] == people["_pid"], "left")
     resolved = with_person.withColumn("_brigade", F.coalesce(F.col("brigade_id"), F.col("_person_brigade")))
     out = resolved.join(names, resolved["_brigade"] == names["_bid"], "left")

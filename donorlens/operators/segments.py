@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 
 from donorlens.session import checkpoint_root
 
-MAX_REFINE_STEPS = 100
-
 
 def _nearest(features: list[str], centers: list[list[float]]) -> F.Column:
     """Index of the nearest center (first one on exact ties)."""
@@ -82,7 +80,7 @@ def kmeans_segments(
     vec = VectorAssembler(inputCols=features, outputCol="_features").transform(points)
     model = KMeans(k=k_eff, seed=seed, featuresCol="_features", maxIter=50, tol=0.0).fit(vec)
     centers = [[float(x) for x in c] for c in model.clusterCenters()]
-    for _ in range(MAX_REFINE_STEPS):
+    while True:  # every step lowers the squared distances, so the means settle
         stats = _means(points, features, centers)
         empty = [i for i in range(len(centers)) if i not in stats]
         if empty:

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from donorlens.functions.text import lexicon_tokens
-from donorlens.operators.sizing import broadcast_if_small
 
 # Words that strengthen the next word's valence.
 BOOSTERS = ("very", "really", "extremely", "absolutely", "so", "дуже")
@@ -53,7 +52,7 @@ def _adjusted_valence() -> F.Column:
 
 
 def _lexicon(lexicon: DataFrame) -> DataFrame:
-    return broadcast_if_small(lexicon.select("word", F.col("valence").cast("double").alias("v")))
+    return lexicon.select("word", F.col("valence").cast("double").alias("v"))
 
 
 def scored_words(feedback: DataFrame, lexicon: DataFrame, key: str = "id") -> DataFrame:

@@ -13,11 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from donorlens.functions.columns import col
-from donorlens.operators.sizing import broadcast_if_small
 from donorlens.session import checkpoint_root
 
-# Per-group lookup tables (quantile positions, fences) are broadcast up to this size.
-LOOKUP_MAX_ROWS = 1_000_000
 
 
 def pearson(x: str | Column, y: str | Column) -> Column:
@@ -122,15 +119,15 @@ def exact_quantiles(vals: DataFrame, keys: list[str], probs: list[float]) -> Dat
         pos = F.lit(float(p)) * (F.col("n") - 1).cast("double")
         ranks += [F.floor(pos), F.least(F.floor(pos) + 1, F.col("n") - 1)]
     wanted = sizes.select(*keys, "n", F.explode(F.array_distinct(F.array(*ranks))).alias("_rank"))
-    # a few rows per group, written once so the size check and the lookup both read them
+    # a few rows per group, written once
     located = (
         wanted.join(offsets, keys)
         .where((F.col("_rank") >= F.col("_before")) & (F.col("_rank") < F.col("_before") + F.col("_n")))
         .select("_task", (F.col("_first") + F.col("_rank") - F.col("_before")).alias("_pos"), "_rank", "n")
         .checkpoint(eager=True)
     )
-    # ``located`` holds at most 2 * len(probs) rows per group; broadcast after a size check
-    fetched = placed.join(broadcast_if_small(located, LOOKUP_MAX_ROWS), ["_task", "_pos"]).select(
+    # ``located`` holds at most 2 * len(probs) rows per group
+    fetched = placed.join(located, ["_task", "_pos"]).select(
         *keys, "n", "_rank", "v"
     )
     outs = []
@@ -172,7 +169,7 @@ def box_stats(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     fences = qs.select(*keys, (F.col("q1") - F.lit(1.5) * iqr).alias("_lo"), (F.col("q3") + F.lit(1.5) * iqr).alias("_hi"))
     inside = (F.col("v") >= F.col("_lo")) & (F.col("v") <= F.col("_hi"))
     spread = (
-        vals.join(broadcast_if_small(fences, LOOKUP_MAX_ROWS), keys)
+        vals.join(fences, keys)
         .groupBy(*keys)
         .agg(
             F.min(F.when(inside, F.col("v"))).alias("lower_whisker"),

@@ -25,12 +25,11 @@ SEED = 42
 
 @dataclass
 class ChurnModels:
-    """Donor features with their hold-out flag and the two fitted forests."""
+    """Donor features with their hold-out flag and the fitted forests."""
 
     features: DataFrame  # donor_features plus is_test (stratified by churn)
     churn_model: object
     gift_model: object
-    gift_split: DataFrame  # user_id, is_test for the plain split of the gift model
 
 
 def donor_features(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
@@ -48,24 +47,27 @@ def stratified_holdout_split(spark: SparkSession, data_dir: str, as_of: AsOf = D
     return churn.stratified_holdout_split(donor_features(spark, data_dir, as_of), SEED)
 
 
-def train_models(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF, num_trees: int = 100) -> ChurnModels:
-    """Build features, split 70/30 and fit both 100-tree forests.
+def train_models(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF, num_trees: int = 100, churn_forest: bool = True, gift_forest: bool = True) -> ChurnModels:
+    """Build features, split 70/30 and fit the wanted forests of 100 trees.
 
     The two forests are independent, so they are fitted from two driver
-    threads at once and their jobs share the executors.
+    threads at once and their jobs share the executors. One that is not wanted
+    is None.
     """
     checkpoint_root(spark)
     feats = donor_features(spark, data_dir, as_of).checkpoint(eager=True)
     # the fits make several passes over their input, so each split is written once
     split = churn.holdout_split(feats, "user_id", "churn", 0.3, SEED, materialize=False).checkpoint(eager=True)
-    gift_split = churn.holdout_split(
-        feats.select("user_id", "last_amount", *churn.FEATURES), "user_id", None, 0.3, SEED, materialize=False
-    ).checkpoint(eager=True)
+    gift_input = feats.select("user_id", "last_amount", *churn.FEATURES)
+
+    def fit(operator, rows: DataFrame):
+        return operator(rows.where(~F.col("is_test")), num_trees=num_trees, seed=SEED)
+
     with ThreadPoolExecutor(max_workers=2) as pool:
-        churn_fit = pool.submit(churn.fit_churn_forest, split.where(~F.col("is_test")), num_trees=num_trees, seed=SEED)
-        gift_fit = pool.submit(churn.fit_gift_forest, gift_split.where(~F.col("is_test")), num_trees=num_trees, seed=SEED)
-        churn_model, gift_model = churn_fit.result(), gift_fit.result()
-    return ChurnModels(split, churn_model, gift_model, gift_split.select("user_id", "is_test"))
+        churn_fit = pool.submit(fit, churn.fit_churn_forest, split) if churn_forest else None
+        gift_split = churn.holdout_split(gift_input, "user_id", None, 0.3, SEED, materialize=False).checkpoint(eager=True) if gift_forest else None
+        gift_fit = pool.submit(fit, churn.fit_gift_forest, gift_split) if gift_forest else None
+        return ChurnModels(split, churn_fit and churn_fit.result(), gift_fit and gift_fit.result())
 
 
 def scored_donors(models: ChurnModels) -> DataFrame:
@@ -75,13 +77,13 @@ def scored_donors(models: ChurnModels) -> DataFrame:
 
 def churn_model_scores(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Churn probability and predicted class for every modelled donor."""
-    m = train_models(spark, data_dir, as_of)
+    m = train_models(spark, data_dir, as_of, gift_forest=False)
     return churn.score_churn(m.features, m.churn_model).select("user_id", "churn_proba", "churn_pred")
 
 
 def next_gift_predictions(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Predicted next gift amount for every modelled donor."""
-    m = train_models(spark, data_dir, as_of)
+    m = train_models(spark, data_dir, as_of, churn_forest=False)
     return churn.score_gift(m.features, m.gift_model).select("user_id", "next_best_amount")
 
 
@@ -91,17 +93,17 @@ def _test_scores(m: ChurnModels) -> DataFrame:
 
 def churn_roc_curve(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """ROC points of the churn model on the hold-out donors."""
-    return churn.roc_curve(_test_scores(train_models(spark, data_dir, as_of)))
+    return churn.roc_curve(_test_scores(train_models(spark, data_dir, as_of, gift_forest=False)))
 
 
 def churn_auc(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Positives, negatives and area under the ROC curve on the hold-out donors."""
-    return churn.roc_auc(_test_scores(train_models(spark, data_dir, as_of)))
+    return churn.roc_auc(_test_scores(train_models(spark, data_dir, as_of, gift_forest=False)))
 
 
 def churn_feature_importance(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Impurity-based importance of each churn feature."""
-    return churn.feature_importance(spark, train_models(spark, data_dir, as_of).churn_model)
+    return churn.feature_importance(spark, train_models(spark, data_dir, as_of, gift_forest=False).churn_model)
 
 
 def churn_summary(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
@@ -126,13 +128,13 @@ def at_risk_donors(
 
 def predicted_gift_histogram(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF, bins: int = 20) -> DataFrame:
     """Distribution of every donor's predicted next gift in equal-width bins."""
-    m = train_models(spark, data_dir, as_of)
+    m = train_models(spark, data_dir, as_of, churn_forest=False)
     return stats.equal_width_histogram(churn.score_gift(m.features, m.gift_model), "next_best_amount", bins)
 
 
 def top_predicted_gifts(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF, k: int = 10) -> DataFrame:
     """The ``k`` donors with the largest predicted next gift."""
-    m = train_models(spark, data_dir, as_of)
+    m = train_models(spark, data_dir, as_of, churn_forest=False)
     return churn.top_predicted_gifts(churn.score_gift(m.features, m.gift_model), k)
 
 

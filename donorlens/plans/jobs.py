@@ -5,7 +5,8 @@ folder under the session's checkpoint root, which on a cluster is shared
 storage). Intermediate tables reused by several outputs are written once and
 read back, which also cuts their lineage: a lost executor recomputes from the
 written table, not from the raw exports. Running a job again into the same
-folder reuses every output it had already committed.
+folder reuses outputs only if parameters and input files are the same, and
+resumes after the last one that was finished (see ``runs.py``).
 """
 
 from __future__ import annotations
@@ -33,36 +34,13 @@ from donorlens.operators import (
 from donorlens.operators import requests as req
 from donorlens.operators.sentiment import scored_feedback
 from donorlens.plans.churn_reports import scored_donors, train_models
-from donorlens.session import path_exists, scratch_path
-from donorlens.sources.csv import read_csv_with_schema, write_csv
+from donorlens.plans.runs import JobRun
+from donorlens.sources.csv import read_csv_with_schema
 from donorlens.sources.tables import read_table
 
 AsOf = str | dt.datetime
 
 
-def _out(spark: SparkSession, out_dir: str | None, label: str) -> str:
-    return (out_dir or scratch_path(spark, label)).rstrip("/")
-
-
-def _save(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet and return the written table.
-
-    An output that an earlier run of the job already committed (it has
-    Spark's ``_SUCCESS`` marker) is read back instead of recomputed, so a job
-    restarted into the same folder resumes after its last finished output.
-    """
-    spark = df.sparkSession
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
-def _save_csv(df: DataFrame, path: str, columns: list[str] | None = None) -> None:
-    """Write ``df`` as headered CSV unless an earlier run already committed it."""
-    if not path_exists(df.sparkSession, f"{path}/_SUCCESS"):
-        write_csv(df, path, columns)
-
-
 def bi_dashboard_refresh(
     spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF, out_dir: str | None = None, horizon: int = 90
 ) -> DataFrame:
@@ -73,49 +51,45 @@ def bi_dashboard_refresh(
     requests_by_product, donor_segments, daily_donation_totals and
     donation_forecast; returns the KPI scorecard.
     """
-    out = _out(spark, out_dir, "dashboard")
+    run = JobRun(spark, data_dir, out_dir, "dashboard", as_of=as_of, horizon=horizon)
     payments, users = read_table(spark, data_dir, "payments"), read_table(spark, data_dir, "users")
-    stats = _save(donors.donor_stats(payments, users, as_of), f"{out}/donor_stats")
-    summary = _save(kpi.kpi_summary(stats, users), f"{out}/kpi_summary")
-    monthly = _save(trends.monthly_summary(payments), f"{out}/monthly_summary")
-    _save(trends.month_over_month(monthly), f"{out}/month_over_month")
-    _save(explore.role_tenure_pivot(stats), f"{out}/role_tenure_pivot")
+    stats = run.save("donor_stats", donors.donor_stats(payments, users, as_of))
+    summary = run.save("kpi_summary", kpi.kpi_summary(stats, users))
+    monthly = run.save("monthly_summary", trends.monthly_summary(payments))
+    run.save("month_over_month", trends.month_over_month(monthly))
+    run.save("role_tenure_pivot", explore.role_tenure_pivot(stats))
     tables = [read_table(spark, data_dir, t) for t in ("requests", "personnel", "brigades")]
-    _save(req.requests_by_brigade(*tables), f"{out}/requests_by_brigade")
-    _save(req.requests_by_product(tables[0]), f"{out}/requests_by_product")
-    _save(segments.donor_segments(stats), f"{out}/donor_segments")
-    daily = _save(trends.daily_donation_totals(payments), f"{out}/daily_donation_totals")
-    _save(forecasting.single_forecast(daily, horizon), f"{out}/donation_forecast")
-    return _save(kpi.kpi_scorecard(summary), f"{out}/kpi_scorecard")
+    run.save("requests_by_brigade", req.requests_by_brigade(*tables))
+    run.save("requests_by_product", req.requests_by_product(tables[0]))
+    run.save("donor_segments", segments.donor_segments(stats))
+    daily = run.save("daily_donation_totals", trends.daily_donation_totals(payments))
+    run.save("donation_forecast", forecasting.single_forecast(daily, horizon))
+    return run.save("kpi_scorecard", kpi.kpi_scorecard(summary))
 
 
 def campaign_analysis_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, horizon: int = 30) -> DataFrame:
     """Campaign table (Parquet and headered CSV), daily series, forecast and correlations."""
-    out = _out(spark, out_dir, "campaigns")
+    run = JobRun(spark, data_dir, out_dir, "campaigns", horizon=horizon)
     campaigns, requests, reports = (read_table(spark, data_dir, t) for t in ("campaigns", "requests", "reports"))
-    table = _save(camp.campaign_efficiency(campaigns, requests, reports), f"{out}/campaign_efficiency")
-    _save_csv(table, f"{out}/campaign_efficiency_csv")
-    daily = _save(camp.campaign_daily_accumulated(campaigns, requests), f"{out}/campaign_daily_accumulated")
-    _save(forecasting.single_forecast(daily, horizon), f"{out}/campaign_forecast")
-    _save(camp.campaign_correlation_matrix(table), f"{out}/campaign_correlation_matrix")
+    table = run.save("campaign_efficiency", camp.campaign_efficiency(campaigns, requests, reports))
+    run.save_csv("campaign_efficiency_csv", table)
+    daily = run.save("campaign_daily_accumulated", camp.campaign_daily_accumulated(campaigns, requests))
+    run.save("campaign_forecast", forecasting.single_forecast(daily, horizon))
+    run.save("campaign_correlation_matrix", camp.campaign_correlation_matrix(table))
     return table
 
 
 def volunteer_analysis_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 3) -> DataFrame:
     """Per-feedback sentiment, volunteer profiles with segments (also as CSV), top words."""
-    out = _out(spark, out_dir, "volunteers")
+    run = JobRun(spark, data_dir, out_dir, "volunteers", k=k)
     feedback, lexicon = read_table(spark, data_dir, "feedback"), read_table(spark, data_dir, "lexicon")
-    scored = _save(scored_feedback(feedback, lexicon), f"{out}/feedback_sentiment")
-    profile = _save(volunteers.profile_from_scores(scored), f"{out}/volunteer_profile")
+    scored = run.save("feedback_sentiment", scored_feedback(feedback, lexicon))
+    profile = run.save("volunteer_profile", volunteers.profile_from_scores(scored))
     seg = segments.volunteer_segments(profile, k)
-    table = _save(
-        profile.join(seg, "volunteer_id").select(
-            "volunteer_id", "avg_reputation", "feedback_count", "avg_sentiment", "cluster"
-        ),
-        f"{out}/volunteer_table",
-    )
-    _save_csv(table, f"{out}/volunteer_table_csv")
-    _save(words.top_words(feedback, 10), f"{out}/top_feedback_words")
+    columns = ["volunteer_id", "avg_reputation", "feedback_count", "avg_sentiment", "cluster"]
+    table = run.save("volunteer_table", profile.join(seg, "volunteer_id").select(*columns))
+    run.save_csv("volunteer_table_csv", table)
+    run.save("top_feedback_words", words.top_words(feedback, 10))
     return table
 
 
@@ -123,10 +97,10 @@ def retention_cohort_job(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, max_periods: int = 12, min_size: int = 5
 ) -> DataFrame:
     """Cohort sizes (at least ``min_size``) and the retention table, both written."""
-    out = _out(spark, out_dir, "retention")
+    run = JobRun(spark, data_dir, out_dir, "retention", max_periods=max_periods, min_size=min_size)
     payments = read_table(spark, data_dir, "payments")
-    _save(cohorts.cohort_sizes(payments, min_size), f"{out}/cohort_sizes")
-    return _save(cohorts.retention_matrix(payments, max_periods, min_size), f"{out}/retention")
+    run.save("cohort_sizes", cohorts.cohort_sizes(payments, min_size))
+    return run.save("retention", cohorts.retention_matrix(payments, max_periods, min_size))
 
 
 def churn_scoring_job(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
@@ -135,20 +109,19 @@ def churn_scoring_job(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_
     Writes donor_features (with is_test), scores, roc_curve, roc_auc,
     feature_importance and churn_summary; returns the scores.
     """
-    out = _out(spark, out_dir, "churn")
-    if path_exists(spark, f"{out}/scores/_SUCCESS"):
-        return spark.read.parquet(f"{out}/scores")
+    run = JobRun(spark, data_dir, out_dir, "churn", as_of=as_of)
+    if finished := run.finished("scores"):
+        return finished
     models = train_models(spark, data_dir, as_of)
-    _save(models.features, f"{out}/donor_features")
-    scored = _save(scored_donors(models), f"{out}/scores_full")
+    run.save("donor_features", models.features)
+    scored = run.save("scores_full", scored_donors(models))
     test = scored.where(F.col("is_test"))
-    _save(churn.roc_curve(test), f"{out}/roc_curve")
-    _save(churn.roc_auc(test), f"{out}/roc_auc")
-    _save(churn.feature_importance(spark, models.churn_model), f"{out}/feature_importance")
-    _save(churn.churn_summary(scored), f"{out}/churn_summary")
-    return _save(
-        scored.select("user_id", "last_date", "churn", "churn_proba", "churn_pred", "next_best_amount"), f"{out}/scores"
-    )
+    run.save("roc_curve", churn.roc_curve(test))
+    run.save("roc_auc", churn.roc_auc(test))
+    run.save("feature_importance", churn.feature_importance(spark, models.churn_model))
+    run.save("churn_summary", churn.churn_summary(scored))
+    columns = ["user_id", "last_date", "churn", "churn_proba", "churn_pred", "next_best_amount"]
+    return run.save("scores", scored.select(*columns))
 
 
 def at_risk_export(
@@ -163,21 +136,21 @@ def at_risk_export(
     pred: int | None = None,
 ) -> DataFrame:
     """Donors at risk in a last-gift date range, written as one headered CSV folder."""
-    out = _out(spark, out_dir, "at_risk")
-    scores = churn_scoring_job(spark, data_dir, as_of, f"{out}/churn")
+    run = JobRun(spark, data_dir, out_dir, "at_risk", as_of=as_of, start=start, end=end, min_proba=min_proba, min_amount=min_amount, pred=pred)
+    scores = churn_scoring_job(spark, data_dir, as_of, f"{run.out}/churn")
     chosen = churn.at_risk(scores, start, end, min_proba, min_amount, pred)
-    _save_csv(chosen, f"{out}/at_risk_csv", ["user_id", "last_date", "churn_proba", "churn_pred", "next_best_amount"])
+    run.save_csv("at_risk_csv", chosen, ["user_id", "last_date", "churn_proba", "churn_pred", "next_best_amount"])
     return chosen
 
 
 def result_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write requests_by_product as headered CSV and read it back with its schema."""
-    out = _out(spark, out_dir, "export")
+    run = JobRun(spark, data_dir, out_dir, "export")
     result = req.requests_by_product(read_table(spark, data_dir, "requests"))
     cols = ["product", "request_count", "total_amount", "avg_amount"]
-    _save_csv(result, f"{out}/requests_by_product", cols)
+    folder = run.save_csv("requests_by_product", result, cols)
     return read_csv_with_schema(
-        spark, f"{out}/requests_by_product", "product string, request_count bigint, total_amount double, avg_amount double"
+        spark, folder, "product string, request_count bigint, total_amount double, avg_amount double"
     )
 
 
@@ -187,7 +160,7 @@ def payment_quality_job(spark: SparkSession, data_dir: str, out_dir: str | None
     Writes the quarantine table (each failing row with its failed checks) and
     the report; returns the report.
     """
-    out = _out(spark, out_dir, "payment_quality")
+    run = JobRun(spark, data_dir, out_dir, "payment_quality")
     payments, users = read_table(spark, data_dir, "payments"), read_table(spark, data_dir, "users")
-    _save(quality.payment_quarantine(payments, users), f"{out}/quarantine")
-    return _save(quality.payment_quality_report(payments, users), f"{out}/report")
+    run.save("quarantine", quality.payment_quarantine(payments, users))
+    return run.save("report", quality.payment_quality_report(payments, users))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -27,12 +28,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names storage every executor can reach, so
-    lineage cuts, stream checkpoints and intermediate tables go there. Only
-    when the session has no such setting (a local test session) is a private
-    folder created and registered.
+    lineage cuts, stream checkpoints and intermediate tables go there. A
+    session with a local master may do without it and gets a private folder;
+    any other raises an error, as executors would not see one machine's disk.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[.*\])?", master):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that all executors of {master} share")
         root = tempfile.mkdtemp(prefix="donorlens-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -55,6 +59,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def file_stamps(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, length and modification time of a file, or of each entry of a folder."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [(s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in fs.listStatus(jpath)]
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker file atomically (write then rename) via Hadoop."""
     jvm = spark.sparkContext._jvm

@@ -4,9 +4,11 @@ Payments arrive out of time order (up to 20 days late) and some are delivered
 twice. Each job de-duplicates by payment id in the stream's state, aggregates
 in update mode, and hands every micro-batch's changed rows to an update log:
 the rows are written to a folder of their own, then the batch is committed
-with a marker file. A replayed batch (after a restart from the checkpoint)
-finds its marker and is skipped, so nothing is counted twice; readers take,
-for every key, the row from the newest committed batch.
+with a marker file. A replayed batch (after a restart from the checkpoint) is
+processed again, as Spark requires, and its new marker replaces the old one, so
+nothing is counted twice; readers take, for every key, the row from the newest
+committed batch. A log belongs to one checkpoint: batch numbers of another one
+would hide its rows, so a stream with another checkpoint is refused.
 
 Lateness is never used to drop a row: a payment may arrive any time after its
 event time and still counts, and a re-delivered copy is recognised however
@@ -26,19 +28,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from donorlens.functions.columns import cents, day_of, month_of
-from donorlens.session import path_exists, read_text, write_text
+from donorlens.session import file_stamps, path_exists, read_text, write_text
 
 PAYMENTS_DDL = "id bigint, user_id bigint, create_date timestamp_ntz, amount double"
 
 
-def payment_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Payments read as a stream of Parquet files, oldest file first."""
-    return (
-        spark.readStream.schema(PAYMENTS_DDL)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("recursiveFileLookup", "true")
-        .parquet(source_dir)
-    )
+def payment_stream(spark: SparkSession, source_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Payments read as a stream of Parquet files, oldest first; by default all new files at once."""
+    reader = spark.readStream.schema(PAYMENTS_DDL).option("recursiveFileLookup", "true")
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(source_dir)
 
 
 def _dated_unique(stream: DataFrame) -> DataFrame:
@@ -87,25 +87,39 @@ class UpdateLog:
         self.root = root.rstrip("/")
         self.keys = keys
 
-    def _marker(self, batch_id: int) -> str:
-        return f"{self.root}/_commits/{batch_id:012d}"
+    def _markers(self) -> list[str]:
+        """Names of all markers (batch, attempt), in order."""
+        folder = f"{self.root}/_commits"
+        if not path_exists(self.spark, folder):
+            return []
+        return sorted(name for name, _, _ in file_stamps(self.spark, folder) if name.replace("-", "").isdigit())
+
+    def _read(self, marker: str) -> dict:
+        return json.loads(read_text(self.spark, f"{self.root}/_commits/{marker}"))
+
+    def claim(self, checkpoint_dir: str) -> None:
+        """Check that the log is new or was written from ``checkpoint_dir``, whose stream id it keeps."""
+        self.checkpoint_dir = checkpoint_dir.rstrip("/")
+        markers = self._markers()
+        if markers and self._read(markers[-1])["stream"] != self._stream_id():
+            raise ValueError(f"{self.root} belongs to another checkpoint than {checkpoint_dir}; give the stream a new log")
+
+    def _stream_id(self) -> str | None:
+        text = read_text(self.spark, f"{self.checkpoint_dir}/metadata")
+        return json.loads(text)["id"] if text else None
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if path_exists(self.spark, self._marker(batch_id)):
-            return
+        """Write a batch's rows and commit them in place of any earlier attempt."""
         folder = f"{self.root}/updates/{batch_id:012d}-{uuid.uuid4().hex}"
         batch.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.parquet(folder)
-        write_text(self.spark, self._marker(batch_id), json.dumps({"batch": batch_id, "folder": folder}))
+        attempt = sum(m.startswith(f"{batch_id:012d}-") for m in self._markers())
+        marker = {"batch": batch_id, "folder": folder, "stream": self._stream_id()}
+        write_text(self.spark, f"{self.root}/_commits/{batch_id:012d}-{attempt:04d}", json.dumps(marker))
 
     def folders(self) -> list[str]:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_commits")
-        fs = path.getFileSystem(conf)
-        if not fs.exists(path):
-            return []
-        markers = sorted(s.getPath().toString() for s in fs.listStatus(path) if s.getPath().getName().isdigit())
-        return [json.loads(read_text(self.spark, m))["folder"] for m in markers]
+        """The folder of each batch's newest attempt."""
+        newest = {marker.split("-")[0]: marker for marker in self._markers()}
+        return [self._read(marker)["folder"] for marker in newest.values()]
 
     def current(self, ddl: str) -> DataFrame:
         """For each key, the row from the newest committed batch."""
@@ -134,6 +148,7 @@ def run_update_stream(
     partition setting applies.
     """
     spark = updates.sparkSession
+    log.claim(checkpoint_dir)
     writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 
 from donorlens.plans import ingest, merge
 from donorlens.sources.csv import read_csv_table, read_csv_with_schema, write_csv
@@ -136,3 +138,50 @@ def test_donor_and_monthly_streams_restart_without_double_counting(spark, tmp_pa
     monthly = {str(r.month): (r.total_amount, r.donors, r.avg_payment)
                for r in streams.monthly_summary_from_cells(run(streams.month_donor_updates, ["month", "user_id"], "monthly")).collect()}
     assert monthly == {"2024-01-01": (10.5, 2, 3.5), "2024-02-01": (3.0, 2, 3.0)}
+
+
+def test_jobs_refresh_when_parameters_or_input_change(spark, tmp_path):
+    from donorlens.plans import jobs
+
+    def payments(path, ids):
+        batch(spark, [(i, i % 7, dt.datetime(2024, 1, 5, 10), 5.0) for i in ids]).write.parquet(path)
+
+    data, out = tmp_path / "data", str(tmp_path / "out")
+    payments(str(data / "payments.parquet"), range(20))
+    sizes = [jobs.retention_cohort_job(spark, str(data), out, min_size=n).count() for n in (1, 500, 1)]
+    assert sizes[0] == sizes[2] > 0 and sizes[1] == 0
+    before = jobs.retention_cohort_job(spark, str(data), out, min_size=1).first().asDict()
+    payments(str(data / "payments.parquet" / "more"), range(20, 27))
+    for part in (data / "payments.parquet" / "more").glob("part-*"):
+        part.rename(data / "payments.parquet" / f"more-{part.name}")
+    after = jobs.retention_cohort_job(spark, str(data), out, min_size=1).first().asDict()
+    assert before == after  # the new payments are of the same donors and month
+    assert len(list((tmp_path / "out" / "_runs" / "retention").glob("[0-9]*"))) == 4
+
+
+def test_job_resumes_after_a_stop_in_the_middle_of_a_write(spark, tmp_path):
+    from donorlens.plans.runs import JobRun, current_output
+
+    out = str(tmp_path / "out")
+    half = tmp_path / "out" / "table" / "half-written"
+    half.mkdir(parents=True)
+    (half / "part-0.parquet").write_text("cut off")  # made up: what a stopped writer may leave
+    run = JobRun(spark, str(tmp_path), out, "job")
+    assert run.save("table", spark.range(3)).count() == 3
+    assert JobRun(spark, str(tmp_path), out, "job").finished("table").count() == 3
+    assert JobRun(spark, str(tmp_path), out, "job", other=1).finished("table") is None
+    assert current_output(spark, out, "table").startswith(f"{out}/table/")
+
+
+def test_stream_replays_a_batch_that_was_written_but_not_committed(spark, tmp_path):
+    src, ckpt = str(tmp_path / "src"), tmp_path / "ckpt"
+    log = streams.UpdateLog(spark, str(tmp_path / "result"), ["day"])
+    batch(spark, [(1, 10, dt.datetime(2024, 1, 1), 5.0)]).write.parquet(f"{src}/a")
+    streams.run_update_stream(streams.daily_totals_updates(streams.payment_stream(spark, src)), log, str(ckpt))
+    for name in ("0", ".0.crc"):
+        (ckpt / "commits" / name).unlink()  # as if the stream had stopped before its own commit
+    batch(spark, [(2, 10, dt.datetime(2024, 1, 1), 7.0)]).write.parquet(f"{src}/b")
+    streams.run_update_stream(streams.daily_totals_updates(streams.payment_stream(spark, src)), log, str(ckpt))
+    assert [(r.total_amount, r.payment_count) for r in streams.daily_totals_result(log).collect()] == [(12.0, 2)]
+    with pytest.raises(ValueError, match="another checkpoint"):
+        streams.run_update_stream(streams.daily_totals_updates(streams.payment_stream(spark, src)), log, str(tmp_path / "new"))
