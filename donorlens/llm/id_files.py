@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from donorlens.llm.piece_encoder import piece_encoder, with_end
+from donorlens.llm.piece_encoder import TOKENIZED_BYTES, piece_encoder, with_end
 from donorlens.llm.text_bytes import slices, text_view
 from donorlens.session import scratch_path
 
@@ -138,7 +138,7 @@ def token_ids(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(tokenizer)
         kind = id_type(encoder.tokenizer.get_vocab_size())
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", TOKENIZED_BYTES):
             ids, offsets = with_end(*encoder.encode(batch.column("text")), end_id)
             raw = _binary(ids.astype(kind).view(np.uint8), offsets * np.dtype(kind).itemsize)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), raw], names=["doc_id", "ids"])

@@ -6,6 +6,11 @@ are equal in at least one part. So each set is dealt out by a hash of each of
 its parts, and sets that share a hash form a cell, named by the smallest set
 in it. Every linked pair is in some cell; within cells, signature trees find
 the links. Copies of a text have one set and are handled as one.
+
+Parts that got no token say nothing, yet many sets have some of them. A few
+spare parts make up for them: if either of two linked sets has no more empty
+parts than there are spare ones, they are also equal in a part with tokens. So
+only sets with more empty parts are dealt out by these as well.
 """
 
 from __future__ import annotations
@@ -24,9 +29,9 @@ from donorlens.session import scratch_path
 
 TOKEN_BITS = 50  # of a token's hash; the rest of 64 bits number the texts of a slice
 CELL_ROWS = 256  # sets that one task compares at a time
-CLASS_GROWTH = 1.5
+CLASS_GROWTH = 1.25
 
-SHINGLED = "doc_id long, text_key long, n_shingles long, set_id long, parts array<long>"
+SHINGLED = "doc_id long, text_key long, n_shingles long, set_id long, parts array<long>, bits binary"
 
 
 def token_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -71,17 +76,23 @@ def part_hashes(tokens: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[n
     # sets of at most ``top`` tokens that are linked differ in at most this many tokens
     top = firsts[np.minimum(kinds + 1, len(firsts) - 1)] - 1
     parts = 2 * top * (100 - percent) // (100 + percent) + 1
+    spare = 2 + parts // 16
+    parts = parts + spare
     count = sizes[which]
     at = np.repeat(bounds[which] - (np.cumsum(count) - count), count) + np.arange(count.sum())
     token = tokens[at]
     first = np.cumsum(parts) - parts
     part = ((token >> np.uint64(TOKEN_BITS - 32)) * np.repeat(parts, count).astype(np.uint64) >> np.uint64(32)).astype(np.int64) + np.repeat(first, count)
     sums = np.append(np.zeros(1, np.uint64), np.cumsum(mix(token)))
-    ends = np.cumsum(np.bincount(part, minlength=int(parts.sum())))
+    filled = np.bincount(part, minlength=int(parts.sum()))
+    ends = np.cumsum(filled)
     content = sums[ends] - sums[np.append(0, ends[:-1])]
     label = np.repeat(kinds, parts) << 40 | np.arange(parts.sum()) - np.repeat(first, parts)
     hashes = mix(content + mix(label.astype(np.uint64)))
-    return hashes, np.bincount(which, weights=parts, minlength=len(sizes)).astype(np.int64)
+    owner = np.repeat(np.arange(len(which)), parts)
+    sparse = np.bincount(owner[filled == 0], minlength=len(which)) > spare
+    used = (filled > 0) | sparse[owner]
+    return hashes[used], np.bincount(which[owner[used]], minlength=len(sizes))
 
 
 def _set_ids(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -104,7 +115,9 @@ def _shingled(docs: DataFrame, size: int, percent: int) -> DataFrame:
             hashes, counts = part_hashes(tokens, bounds, percent)
             kept = np.where(new, counts, 0)
             parts = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(kept)), pa.int32()), pa.array(hashes[np.repeat(new, counts)].view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), pa.array(np.diff(bounds)), pa.array(ids), parts], names=["doc_id", "text_key", "n_shingles", "set_id", "parts"])
+            bits = [signature_tree.bitmap(tokens[a:b]).tobytes() if keep else None for a, b, keep in zip(bounds[:-1], bounds[1:], kept)]
+            columns = [batch.column("doc_id"), batch.column("text_key"), pa.array(np.diff(bounds)), pa.array(ids), parts, pa.array(bits, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_key", "n_shingles", "set_id", "parts", "bits"])
 
     return _keyed(docs).mapInArrow(run, SHINGLED)
 
@@ -120,6 +133,45 @@ def _cells(sets: DataFrame) -> DataFrame:
     return shared.select(first.alias("cell"), "member").where("cell < member").distinct()
 
 
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.Table]]:
+    """The rows of each (cell, block) of a sorted partition."""
+    held, key = [], None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        cell, block = (batch.column(c).to_numpy() for c in ("cell", "block"))
+        starts = np.flatnonzero(np.append(True, (cell[1:] != cell[:-1]) | (block[1:] != block[:-1])))
+        for a, b in zip(starts, np.append(starts[1:], len(cell))):
+            now = (int(cell[a]), int(block[a]))
+            if held and now != key:
+                yield *key, pa.Table.from_batches(held)
+                held = []
+            key = now
+            held.append(batch.slice(a, b - a))
+    if held:
+        yield *key, pa.Table.from_batches(held)
+
+
+def _possible(rows: DataFrame, percent: int) -> DataFrame:
+    """The rows (cell, block, anchor, member, n_shingles, bits) whose bitmap leaves a link within the cell possible.
+
+    The anchor stays wherever another row does.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, table in _groups(batches):
+            sizes = table.column("n_shingles").to_pylist()
+            bits = [np.frombuffer(b, np.uint64) for b in table.column("bits").to_pylist()]
+            found = signature_tree.with_possible_partner([signature_tree.leaf(b, n, k) for k, (b, n) in enumerate(zip(bits, sizes))], percent)
+            if found:
+                anchor = np.flatnonzero(table.column("anchor").to_numpy())
+                kept = table.take(pa.array(sorted(found.union(anchor.tolist()))))
+                yield from kept.select(["cell", "block", "anchor", "member"]).to_batches()
+
+    grouped = rows.select("cell", "block", "anchor", "member", "n_shingles", "bits").repartition("cell", "block").sortWithinPartitions("cell", "block")
+    return grouped.mapInArrow(run, "cell long, block int, anchor boolean, member long")
+
+
 def _compare(rows: DataFrame, size: int, percent: int) -> DataFrame:
     """Links within each (cell, block) of ``rows`` (cell, block, anchor, member, text).
 
@@ -146,25 +198,8 @@ def _compare(rows: DataFrame, size: int, percent: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("cell", pa.int64()), ("a", pa.int64()), ("b", pa.int64())])
-        held, key = [], None
-
-        def flush() -> pa.RecordBatch:
-            return pa.RecordBatch.from_pylist([dict(zip(schema.names, x)) for x in links(*key, pa.Table.from_batches(held))], schema)
-
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            cell, block = (batch.column(c).to_numpy() for c in ("cell", "block"))
-            starts = np.flatnonzero(np.append(True, (cell[1:] != cell[:-1]) | (block[1:] != block[:-1])))
-            for a, b in zip(starts, np.append(starts[1:], len(cell))):
-                now = (int(cell[a]), int(block[a]))
-                if held and now != key:
-                    yield flush()
-                    held.clear()
-                key = now
-                held.append(batch.slice(a, b - a))
-        if held:
-            yield flush()
+        for cell, block, table in _groups(batches):
+            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, x)) for x in links(cell, block, table)], schema)
 
     grouped = rows.select("cell", "block", "anchor", "member", "text").repartition("cell", "block").sortWithinPartitions("cell", "block")
     return grouped.mapInArrow(run, "cell long, a long, b long")
@@ -194,7 +229,14 @@ def similar_groups(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFra
     blocks = cells.groupBy("cell").agg(F.ceil(F.count("*") / CELL_ROWS).cast("int").alias("blocks"))
     hubs = blocks.select("cell", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("anchor"), F.col("cell").alias("member"))
     others = cells.join(blocks, "cell").select("cell", F.pmod(F.hash("member"), "blocks").alias("block"), F.lit(False).alias("anchor"), "member")
-    rows = hubs.unionAll(others)
+    # within cells of one block, bitmaps already rule most rows out before texts are fetched
+    signed = shingled.where("bits is not null").select(F.col("set_id").alias("member"), "n_shingles", "bits").dropDuplicates(["member"])
+    small = blocks.where("blocks = 1").select("cell")
+    row_path = scratch_path(spark, "shingle-rows")
+    one_block = hubs.unionAll(others).join(small, "cell", "left_semi").join(signed, "member")
+    several = hubs.unionAll(others).join(small, "cell", "left_anti").select("cell", "block", "anchor", "member")
+    _possible(one_block, percent).unionAll(several).write.parquet(row_path)
+    rows = spark.read.schema("cell long, block int, anchor boolean, member long").parquet(row_path)
 
     # one document stands for each set that is in a cell
     needed = rows.select("member").distinct()
@@ -227,5 +269,5 @@ def similar_groups(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFra
     joined = members.select("set_id", F.min("least").over(Window.partitionBy("component")).alias("least"))
     alone = ids.join(groups, ids.set_id == groups.id, "left_anti")
     named = joined.unionAll(alone)
-    out = shingled.drop("parts", "text_key").join(named, "set_id", "left")
+    out = shingled.drop("parts", "text_key", "bits").join(named, "set_id", "left")
     return out.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"))

@@ -21,6 +21,7 @@ from donorlens.llm.text_bytes import text_view
 
 # Distinct pieces that a Python worker remembers, about 30 bytes each.
 REMEMBERED_PIECES = 1_500_000
+TOKENIZED_BYTES = 6 << 20  # of text at a time: more of it repeats its words more
 
 _SOLID = np.zeros(256, dtype=bool)  # cannot begin a white-space character
 _SOLID[33:127] = True

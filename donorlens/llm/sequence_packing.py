@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from donorlens.llm.piece_encoder import piece_encoder, with_end
+from donorlens.llm.piece_encoder import TOKENIZED_BYTES, piece_encoder, with_end
 from donorlens.llm.text_bytes import slices
 from donorlens.session import scratch_path
 
@@ -42,7 +42,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
         encoder = piece_encoder(tokenizer)
         task = TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, dtype=np.int64)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", TOKENIZED_BYTES):
             ids, offsets = with_end(*encoder.encode(batch.column("text")), end_id)
             total = np.diff(offsets)
             pieces = -(-total // capacity)

@@ -39,19 +39,24 @@ def bitmap(tokens: np.ndarray) -> np.ndarray:
     return np.packbits(flags).view(np.uint64)
 
 
-def build(sets: list[np.ndarray], items: list[int]) -> Node | None:
-    """A tree over the chosen sets; neighbours in it have like sizes and least tokens."""
-    nodes = []
-    for k in sorted(items, key=lambda k: (len(sets[k]), int(sets[k][0]))):
-        bits = bitmap(sets[k])
-        size = len(sets[k])
-        nodes.append(Node(bits, size, size, size - int(np.bitwise_count(bits).sum()), [], k))
+def leaf(bits: np.ndarray, size: int, item: int) -> Node:
+    return Node(bits, size, size, size - int(np.bitwise_count(bits).sum()), [], item)
+
+
+def tree(nodes: list[Node]) -> Node | None:
+    """A tree over the leaves, neighbours under one parent."""
     while len(nodes) > 1:
         groups = [nodes[k : k + FANOUT] for k in range(0, len(nodes), FANOUT)]
-        nodes = [Node(np.bitwise_or.reduce([n.bits for n in g]), g[0].smallest, max(n.largest for n in g), max(n.excess for n in g), g) for g in groups]
+        nodes = [Node(np.bitwise_or.reduce([n.bits for n in g]), min(n.smallest for n in g), max(n.largest for n in g), max(n.excess for n in g), g) for g in groups]
     return nodes[0] if nodes else None
 
 
+def build(sets: list[np.ndarray], items: list[int]) -> Node | None:
+    """A tree over the chosen sets; neighbours in it have like sizes and least tokens."""
+    order = sorted(items, key=lambda k: (len(sets[k]), int(sets[k][0])))
+    return tree([leaf(bitmap(sets[k]), len(sets[k]), k) for k in order])
+
+
 def may_link(a: Node, b: Node, percent: int) -> bool:
     """False only if no set under ``a`` can reach the similarity with one under ``b``.
 
@@ -64,6 +69,23 @@ def may_link(a: Node, b: Node, percent: int) -> bool:
     return (100 + percent) * most >= percent * (a.smallest + b.smallest)
 
 
+def with_possible_partner(leaves: list[Node], percent: int) -> set[int]:
+    """Items that some other item may be linked with, as far as bitmaps and sizes tell."""
+    root, found = tree(sorted(leaves, key=lambda n: n.smallest)), set()
+    stack = [(root, root)] if root else []
+    while stack:
+        a, b = stack.pop()
+        if not a.children and not b.children and (a.item == b.item or a.item in found and b.item in found) or not may_link(a, b, percent):
+            continue
+        if a.children and len(a.children) >= len(b.children):
+            stack.extend((x, b) for x in a.children)
+        elif b.children:
+            stack.extend((a, x) for x in b.children)
+        else:
+            found |= {a.item, b.item}
+    return found
+
+
 class Links:
     """Groups of linked sets; ``found`` has the links that joined two groups."""
 

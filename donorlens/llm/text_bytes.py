@@ -9,7 +9,7 @@ import pyarrow as pa
 
 # NumPy work on a batch needs several arrays as long as its text, so batches
 # are taken in slices of about this many bytes. A longer text is one slice.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 BLANKS = np.zeros(256, dtype=bool)
 BLANKS[[0x20, *range(0x09, 0x0E)]] = True
