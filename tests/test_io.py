@@ -4,7 +4,6 @@ import datetime as dt
 
 import pytest
 
-
 from donorlens.plans import ingest, merge
 from donorlens.sources.csv import read_csv_table, read_csv_with_schema, write_csv
 from donorlens.streaming import payments as streams
