@@ -30,8 +30,9 @@ from donorlens.session import scratch_path
 TOKEN_BITS = 50  # of a token's hash; the rest of 64 bits number the texts of a slice
 CELL_ROWS = 256  # sets that one task compares at a time
 CLASS_GROWTH = 1.25
+SHINGLED_BYTES = 1 << 20  # of text at a time: its part hashes need many times as much memory
 
-SHINGLED = "doc_id long, text_key long, n_shingles long, set_id long, parts array<long>, bits binary"
+SHINGLED = "doc_id long, text_key long, n_shingles long, set_id long, bits binary"
 
 
 def token_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -100,37 +101,55 @@ def _set_ids(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix(sums[bounds[1:]] - sums[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
-def _shingled(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The documents' ``SHINGLED`` columns; set_id is equal for equal sets, and a task gives a set's parts once."""
+def _new_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Slices of a task's rows with their tokens, offsets, set ids and which sets the task had not seen before."""
+    seen = np.zeros(0, dtype=np.int64)
+    for batch in slices(batches, "text", SHINGLED_BYTES):
+        tokens, bounds = token_sets(batch.column("text"), size)
+        ids = _set_ids(tokens, bounds)
+        new = np.zeros(len(ids), dtype=bool)
+        new[np.unique(ids, return_index=True)[1]] = True
+        new &= ~np.isin(ids, seen) & (np.diff(bounds) > 0)
+        seen = np.append(seen, ids[new])
+        yield batch, tokens, bounds, ids, new
+
+
+def _shingled(docs: DataFrame, size: int) -> DataFrame:
+    """The documents' ``SHINGLED`` columns; set_id is equal for equal sets, and a task gives a set's bitmap once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(0, dtype=np.int64)
-        for batch in slices(batches, "text"):
-            tokens, bounds = token_sets(batch.column("text"), size)
-            ids = _set_ids(tokens, bounds)
-            new = np.zeros(len(ids), dtype=bool)
-            new[np.unique(ids, return_index=True)[1]] = True
-            new &= ~np.isin(ids, seen)
-            seen = np.append(seen, ids[new])
-            hashes, counts = part_hashes(tokens, bounds, percent)
-            kept = np.where(new, counts, 0)
-            parts = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(kept)), pa.int32()), pa.array(hashes[np.repeat(new, counts)].view(np.int64)))
-            bits = [signature_tree.bitmap(tokens[a:b]).tobytes() if keep else None for a, b, keep in zip(bounds[:-1], bounds[1:], kept)]
-            columns = [batch.column("doc_id"), batch.column("text_key"), pa.array(np.diff(bounds)), pa.array(ids), parts, pa.array(bits, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_key", "n_shingles", "set_id", "parts", "bits"])
+        for batch, tokens, bounds, ids, new in _new_sets(batches, size):
+            bits = [signature_tree.bitmap(tokens[a:b]).tobytes() if keep else None for a, b, keep in zip(bounds[:-1], bounds[1:], new)]
+            columns = [batch.column("doc_id"), batch.column("text_key"), pa.array(np.diff(bounds)), pa.array(ids), pa.array(bits, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_key", "n_shingles", "set_id", "bits"])
 
     return _keyed(docs).mapInArrow(run, SHINGLED)
 
 
+def _parts(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """part, member: the part hashes of every set.
+
+    They take more room than the texts, so they go straight into a shuffle
+    and are never written as a table.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, tokens, bounds, ids, new in _new_sets(batches, size):
+            tokens = tokens[np.repeat(new, np.diff(bounds))]
+            hashes, counts = part_hashes(tokens, np.append(0, np.cumsum(np.diff(bounds)[new])), percent)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(np.repeat(ids[new], counts))], names=["part", "member"])
+
+    return docs.select("text").mapInArrow(run, "part long, member long")
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
 
 
-def _cells(sets: DataFrame) -> DataFrame:
+def _cells(parts: DataFrame) -> DataFrame:
     """cell, member: sets that share a part, under the smallest of them."""
-    shared = sets.select(F.explode("parts").alias("part"), "member")
     first = F.first("member").over(Window.partitionBy("part").orderBy("member"))
-    return shared.select(first.alias("cell"), "member").where("cell < member").distinct()
+    return parts.select(first.alias("cell"), "member").where("cell < member").distinct()
 
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.Table]]:
@@ -217,12 +236,12 @@ def similar_groups(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFra
     doc_id, n_shingles, and component_id, the smallest doc_id that links reach.
     """
     spark = docs.sparkSession
-    path = scratch_path(spark, "shingle-parts")
-    _shingled(docs, size, percent).write.parquet(path)
+    path = scratch_path(spark, "shingle-sets")
+    _shingled(docs, size).write.parquet(path)
     shingled = spark.read.schema(SHINGLED).parquet(path)
 
     cell_path = scratch_path(spark, "shingle-cells")
-    _cells(shingled.select(F.col("set_id").alias("member"), "parts")).write.parquet(cell_path)
+    _cells(_parts(docs, size, percent)).write.parquet(cell_path)
     cells = spark.read.schema("cell long, member long").parquet(cell_path)
 
     # blocks of about CELL_ROWS sets; the cell's first set goes to each of them
@@ -269,5 +288,5 @@ def similar_groups(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFra
     joined = members.select("set_id", F.min("least").over(Window.partitionBy("component")).alias("least"))
     alone = ids.join(groups, ids.set_id == groups.id, "left_anti")
     named = joined.unionAll(alone)
-    out = shingled.drop("parts", "text_key", "bits").join(named, "set_id", "left")
+    out = shingled.drop("text_key", "bits").join(named, "set_id", "left")
     return out.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"))
