@@ -2,6 +2,7 @@
 
     python -m donorlens job dashboard /data/exports --out /data/results/dashboard
     python -m donorlens job churn /data/exports --as-of "2027-01-01 00:00:00"
+    python -m donorlens job at-risk /data/exports --start 2026-07-01 --min-proba 0.7 --pred 1
     python -m donorlens ingest /data/csv-exports /data/tables
     python -m donorlens report monthly_summary /data/exports
 """
@@ -33,6 +34,7 @@ JOBS = {
     "retention": jobs.retention_cohort_job,
     "quality": jobs.payment_quality_job,
     "at-risk": jobs.at_risk_export,
+    "churn-page": jobs.churn_page_job,
     "csv-export": jobs.result_csv_export,
 }
 REPORT_MODULES = [
@@ -48,9 +50,11 @@ def _report(name: str):
     raise SystemExit(f"unknown report {name!r}")
 
 
-def _call(fn, spark, data_dir: str, as_of: str | None, out: str | None):
+def _call(fn, spark, data_dir: str, as_of: str | None, out: str | None, **filters):
     params = inspect.signature(fn).parameters
-    kwargs = {}
+    kwargs = {name: value for name, value in filters.items() if value is not None}
+    if unknown := kwargs.keys() - params.keys():
+        raise SystemExit(f"{fn.__name__} has no filter {sorted(unknown)}")
     if as_of and "as_of" in params:
         kwargs["as_of"] = as_of
     if out and "out_dir" in params:
@@ -67,6 +71,11 @@ def main(argv: list[str] | None = None) -> None:
     job.add_argument("data_dir")
     job.add_argument("--out")
     job.add_argument("--as-of", default=DEFAULT_AS_OF)
+    job.add_argument("--start", help="first day of the last gift (at-risk, churn-page)")
+    job.add_argument("--end", help="last day of the last gift")
+    job.add_argument("--min-proba", type=float, help="smallest churn probability")
+    job.add_argument("--min-amount", type=float, help="smallest predicted next gift")
+    job.add_argument("--pred", type=int, choices=(0, 1), help="predicted churn class")
     rep = sub.add_parser("report", help="print a report")
     rep.add_argument("name")
     rep.add_argument("data_dir")
@@ -79,7 +88,7 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = _active() or local_session()
     if args.command == "job":
-        result = _call(JOBS[args.name], spark, args.data_dir, args.as_of, args.out)
+        result = _call(JOBS[args.name], spark, args.data_dir, args.as_of, args.out, start=args.start, end=args.end, min_proba=args.min_proba, min_amount=args.min_amount, pred=args.pred)
         result.show(20, truncate=False)
     elif args.command == "report":
         _call(_report(args.name), spark, args.data_dir, args.as_of, None).show(args.rows, truncate=False)

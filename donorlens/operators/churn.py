@@ -14,13 +14,13 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from donorlens.functions.columns import in_day_range
+from donorlens.functions.columns import DEFAULT_AS_OF, elapsed_days, in_day_range
 from donorlens.operators.donors import rank_top
-from donorlens.operators.stats import box_stats
+from donorlens.operators.stats import box_stats, equal_width_histogram
 from donorlens.session import checkpoint_root
 
 FEATURES = ["avg_amount", "recency", "frequency"]
@@ -224,7 +224,7 @@ def churn_summary(scored: DataFrame) -> DataFrame:
     )
 
 
-def at_risk(
+def chosen_donors(
     scored: DataFrame,
     start: str | dt.date | None = None,
     end: str | dt.date | None = None,
@@ -249,7 +249,43 @@ def at_risk(
         )
     if pred is not None:
         cond = cond & (F.col("churn_pred") == F.lit(int(pred)))
-    return scored.where(cond).select("user_id", "last_date", "churn_proba", "churn_pred", "next_best_amount")
+    return scored.where(cond)
+
+
+def at_risk(scored: DataFrame, *filters, **named_filters) -> DataFrame:
+    """The donors that ``chosen_donors`` keeps, with the columns of the at-risk list."""
+    kept = chosen_donors(scored, *filters, **named_filters)
+    return kept.select("user_id", "last_date", "churn_proba", "churn_pred", "next_best_amount")
+
+
+def page_charts(scored: DataFrame, as_of: str | dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The points of every churn chart for the given scored donors: chart, item, user_id, x, y.
+
+    roc has fpr and tpr by falling threshold; gift_histogram and
+    recency_histogram the lower edge and count of 20 bins; gift_box_0 and
+    gift_box_1 the lower whisker, quartiles and upper whisker by predicted
+    class; top_gifts the ten largest predicted gifts. No donors give no rows.
+    """
+    no_user, no_x = F.lit(None).cast("bigint").alias("user_id"), F.lit(None).cast("double").alias("x")
+
+    def histogram(name: str, value: str | Column) -> DataFrame:
+        bins = equal_width_histogram(scored, value, 20)
+        return bins.select(F.lit(name).alias("chart"), F.col("bin").alias("item"), no_user, F.col("lo").alias("x"), F.col("count").cast("double").alias("y"))
+
+    falling = F.row_number().over(Window.orderBy(F.desc_nulls_first("threshold")))
+    roc = roc_curve(scored).select(F.lit("roc").alias("chart"), falling.alias("item"), no_user, F.col("fpr").alias("x"), F.col("tpr").alias("y"))
+    marks = F.posexplode(F.array("lower_whisker", "q1", "median", "q3", "upper_whisker")).alias("place", "y")
+    boxes = predicted_gift_box_stats(scored).select(F.concat(F.lit("gift_box_"), "churn_pred").alias("chart"), marks)
+    top = top_predicted_gifts(scored, 10)
+    parts = [
+        histogram("gift_histogram", "next_best_amount"),
+        histogram("recency_histogram", elapsed_days("last_date", as_of)),
+        boxes.select("chart", (F.col("place") + 1).alias("item"), no_user, no_x, "y"),
+        top.select(F.lit("top_gifts").alias("chart"), F.col("gift_rank").alias("item"), "user_id", no_x, F.col("next_best_amount").alias("y")),
+    ]
+    for part in parts:
+        roc = roc.unionByName(part)
+    return roc
 
 
 def top_predicted_gifts(scored: DataFrame, k: int = 10) -> DataFrame:

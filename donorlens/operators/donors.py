@@ -21,6 +21,7 @@ from donorlens.functions.columns import (
     DEFAULT_AS_OF,
     cents,
     elapsed_days,
+    month_of,
     month_offset,
     ratio,
 )
@@ -181,3 +182,52 @@ def explore_donors(donor_stats_df: DataFrame, roles: list[str], tenure_range: tu
         return donor_stats_df.where(F.lit(False))
     lo, hi = tenure_range
     return donor_stats_df.where(F.col("user_role").isin(list(roles)) & F.col("tenure_days").between(lo, hi))
+
+
+def giving_spells(payments: DataFrame, lapse_days: int = 90) -> DataFrame:
+    """Donors' dated payments grouped into spells; a gap of more than ``lapse_days`` whole days starts a new one.
+
+    Payments are first summed per donor and day-long stretch of time, so a very
+    busy donor is at most one row a day in the window. Gaps are measured
+    between the exact times, which lie at the ends of these stretches.
+    Columns: user_id, spell (from 1), first_date, last_date, payments,
+    total_amount, lapse_days (whole days since the spell before, null for the first).
+    """
+    dated = distinct_payments(payments.where(F.col("user_id").isNotNull() & F.col("create_date").isNotNull()))
+    days = dated.groupBy("user_id", F.to_date("create_date").alias("day")).agg(
+        F.min("create_date").alias("first"), F.max("create_date").alias("last"), F.count(F.lit(1)).alias("n"), F.sum(cents("amount")).alias("c")
+    )
+    in_time = Window.partitionBy("user_id").orderBy("day")
+    gap = F.timestamp_diff("DAY", F.lag("last").over(in_time), F.col("first"))
+    lapses = days.withColumn("gap", gap).withColumn("lapse", F.when(F.col("gap") > lapse_days, F.col("gap")))
+    spells = lapses.withColumn("spell", (F.count("lapse").over(in_time) + 1).cast("int"))
+    return spells.groupBy("user_id", "spell").agg(
+        F.min("first").alias("first_date"),
+        F.max("last").alias("last_date"),
+        F.sum("n").alias("payments"),
+        (F.coalesce(F.sum("c"), F.lit(0)).cast("double") / 100.0).alias("total_amount"),
+        F.max("lapse").cast("int").alias("lapse_days"),
+    )
+
+
+def donation_cube(payments: DataFrame, users: DataFrame) -> DataFrame:
+    """Payments, money and distinct donors for every subset of payer role, registration year and payment month.
+
+    ``grouped_by`` names the subset, so a subtotal differs from a missing
+    value. Payments are summed per payer and month before they meet the users
+    and before the cube multiplies rows.
+    """
+    monthly = distinct_payments(payments).groupBy("user_id", month_of("create_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(cents("amount")).alias("c")
+    )
+    payers = users.dropDuplicates(["id"]).select(
+        F.col("id").alias("user_id"), "user_role", F.year("create_date").alias("registration_year")
+    )
+    names = ["user_role", "registration_year", "month"]
+    outside = [F.when(F.grouping(c) == 0, F.lit(c)) for c in names]
+    return monthly.join(payers, "user_id", "left").cube(*names).agg(
+        F.concat_ws(",", *outside).alias("grouped_by"),
+        F.sum("n").alias("payments"),
+        (F.coalesce(F.sum("c"), F.lit(0)).cast("double") / 100.0).alias("total_amount"),
+        F.count_distinct("user_id").alias("donors"),
+    ).select("grouped_by", *names, "payments", "total_amount", "donors")

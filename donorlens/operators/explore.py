@@ -12,9 +12,20 @@ from donorlens.operators.stats import equal_width_histogram
 from donorlens.operators.trends import daily_donation_totals
 
 
-def tenure_histogram(users: DataFrame, bins: int = 50, as_of: str | dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Histogram of all dated users' floored days on the platform."""
-    return equal_width_histogram(users.select(elapsed_days("create_date", as_of).alias("x")), "x", bins)
+def tenure_histogram(
+    users: DataFrame,
+    bins: int = 50,
+    as_of: str | dt.datetime = DEFAULT_AS_OF,
+    min_days: int | None = None,
+    max_days: int | None = None,
+) -> DataFrame:
+    """Histogram of dated users' floored days on the platform, within the given days (both included)."""
+    tenure = users.select(elapsed_days("create_date", as_of).alias("x"))
+    if min_days is not None:
+        tenure = tenure.where(F.col("x") >= min_days)
+    if max_days is not None:
+        tenure = tenure.where(F.col("x") <= max_days)
+    return equal_width_histogram(tenure, "x", bins)
 
 
 def column_domains(users: DataFrame, payments: DataFrame, as_of: str | dt.datetime = DEFAULT_AS_OF) -> DataFrame:

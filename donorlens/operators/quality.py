@@ -51,19 +51,23 @@ def payment_quality_report(
         F.first("create_date").alias("create_date"),
     )
     flags = _row_flags(span_start, span_end)
-    per_payer = per_id.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("_ids"))
-    unknown = per_payer.join(users.select(F.col("id").alias("user_id")), "user_id", "left_anti")
-    unknown_count = unknown.select(F.coalesce(F.sum("_ids"), F.lit(0))).scalar()
-    totals = per_id.agg(
-        F.coalesce(F.sum("_copies"), F.lit(0)).alias("total_rows"),
+    # counts per payer meet the users, so the payments are read once and a heavy payer is one row in the join
+    per_payer = per_id.groupBy("user_id").agg(
+        F.sum("_copies").alias("total_rows"),
         F.count(F.lit(1)).alias("distinct_ids"),
         *[F.count_if(c).alias(name) for name, c in flags.items()],
     )
+    known = users.select(F.col("id").alias("user_id"), F.lit(True).alias("_known")).distinct()
+    unknown = F.col("user_id").isNotNull() & F.col("_known").isNull()
+    totals = per_payer.join(known, "user_id", "left").agg(
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("total_rows", "distinct_ids", *flags)],
+        F.coalesce(F.sum(F.when(unknown, F.col("distinct_ids"))), F.lit(0)).alias("unknown_user"),
+    )
     values = {
         "total_rows": F.col("total_rows"),
         "repeated_rows": F.col("total_rows") - F.col("distinct_ids"),
         "distinct_ids": F.col("distinct_ids"),
-        "unknown_user": unknown_count,
+        "unknown_user": F.col("unknown_user"),
         **{name: F.col(name) for name in flags},
     }
     cells = [F.struct(F.lit(name).alias("check_name"), values[name].cast("bigint").alias("rows")) for name in PAYMENT_CHECKS]
@@ -81,7 +85,7 @@ def payment_quarantine(
     A re-delivered copy (every row of an id after its first) is flagged as
     ``repeated``; the first copy carries only its own failures.
     """
-    known = users.select(F.col("id").alias("user_id"), F.lit(True).alias("_known"))
+    known = users.select(F.col("id").alias("user_id"), F.lit(True).alias("_known")).distinct()
     flags = _row_flags(span_start, span_end)
     # payer status is decided once per payer, then joined back without a hot task
     payers = (

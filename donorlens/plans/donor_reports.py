@@ -130,6 +130,23 @@ def tenure_histogram(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_A
     return explore.tenure_histogram(read_table(spark, data_dir, "users"), bins, as_of)
 
 
+def tenure_histogram_for_range(
+    spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF, min_days: int = 0, max_days: int = 730, bins: int = 50
+) -> DataFrame:
+    """Days on the platform of the users within a tenure range; the bins span the users found."""
+    return explore.tenure_histogram(read_table(spark, data_dir, "users"), bins, as_of, min_days, max_days)
+
+
+def donation_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments, money and donors by role, registration year and month, with every subtotal."""
+    return donors.donation_cube(read_table(spark, data_dir, "payments"), read_table(spark, data_dir, "users"))
+
+
+def donor_giving_spells(spark: SparkSession, data_dir: str, lapse_days: int = 90) -> DataFrame:
+    """Each donor's spells of giving, parted by gaps of more than ``lapse_days`` days."""
+    return donors.giving_spells(read_table(spark, data_dir, "payments"), lapse_days)
+
+
 def donor_total_box_stats(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Box-plot statistics of donor totals per stored role."""
     return stats.box_stats(_stats(spark, data_dir, as_of), ["user_role"], "total_donations")

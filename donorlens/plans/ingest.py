@@ -18,8 +18,14 @@ from donorlens.sources.tables import TABLES, typed_columns
 PLATFORM_TABLES = ["users", "payments", "personnel", "brigades", "requests", "campaigns", "reports", "feedback"]
 
 
-def ingest_table(spark: SparkSession, csv_path: str, table: str, out_dir: str, multi_line: bool = True) -> dict:
-    """Ingest one export; returns its row counts (read, written, quarantined)."""
+def ingest_table(spark: SparkSession, csv_path: str, table: str, out_dir: str, multi_line: bool | None = None) -> dict:
+    """Ingest one export; returns its row counts (read, written, quarantined).
+
+    Unless ``multi_line`` says otherwise, only tables with text columns may hold
+    line breaks in quoted fields; the files of all others are split over tasks.
+    """
+    if multi_line is None:
+        multi_line = any(kind == "string" for _, kind in TABLES[table])
     raw = read_csv_raw(spark, csv_path, multi_line)
     typed = raw.select(*typed_columns(table, raw.columns))
     key = TABLES[table][0][0]
@@ -39,7 +45,7 @@ def ingest_table(spark: SparkSession, csv_path: str, table: str, out_dir: str, m
 
 
 def ingest_exports(
-    spark: SparkSession, csv_dir: str, out_dir: str, tables: list[str] | None = None, multi_line: bool = True
+    spark: SparkSession, csv_dir: str, out_dir: str, tables: list[str] | None = None, multi_line: bool | None = None
 ) -> DataFrame:
     """Ingest every export; one row per table with rows read, written and quarantined."""
     rows = [

@@ -143,6 +143,25 @@ def at_risk_export(
     return chosen
 
 
+def churn_page_job(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: AsOf = DEFAULT_AS_OF,
+    out_dir: str | None = None,
+    start: str | None = "2026-07-01",
+    end: str | None = "2026-12-31",
+    min_proba: float = 0.0,
+    min_amount: float = 100.0,
+    pred: int | None = None,
+) -> DataFrame:
+    """Every chart of the churn page for the donors that pass its filters; those donors are also written as CSV."""
+    run = JobRun(spark, data_dir, out_dir, "churn_page", as_of=as_of, start=start, end=end, min_proba=min_proba, min_amount=min_amount, pred=pred)
+    scores = churn_scoring_job(spark, data_dir, as_of, f"{run.out}/churn")
+    kept = run.save("chosen_donors", churn.chosen_donors(scores, start, end, min_proba, min_amount, pred))
+    run.save_csv("chosen_donors_csv", kept, ["user_id", "last_date", "churn_proba", "churn_pred", "next_best_amount"])
+    return run.save("charts", churn.page_charts(kept, as_of))
+
+
 def result_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write requests_by_product as headered CSV and read it back with its schema."""
     run = JobRun(spark, data_dir, out_dir, "export")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from donorlens.functions.columns import percent_half_even_1dp, round_half_even
 from donorlens.functions.text import extract_product
-from donorlens.operators import campaigns, churn, cohorts, donors, kpi, requests, sentiment, stats, trends, volunteers, words
+from donorlens.operators import campaigns, churn, cohorts, donors, explore, kpi, requests, sentiment, stats, trends, volunteers, words
 from fixtures import AS_OF, frame
 
 
@@ -159,3 +159,31 @@ def test_payment_quality_and_quarantine(spark, t):
     }
     q = {(r.id, tuple(r.failed_checks)) for r in quality.payment_quarantine(dup, t["users"]).collect()}
     assert q == {(4, ("repeated",)), (8, ("null_amount",)), (9, ("unknown_user",)), (10, ("null_user",)), (11, ("null_date",))}
+
+
+def test_churn_page_charts_by_hand(spark):
+    # made-up scores of four donors
+    rows = [(1, "2026-12-30 00:00:00", 1, 0.9, 1, 10.0), (2, "2026-12-20 00:00:00", 0, 0.2, 0, 30.0),
+            (3, "2026-12-10 00:00:00", 1, 0.4, 0, 30.0), (4, "2026-06-01 00:00:00", 1, 0.8, 1, 500.0)]
+    scored = spark.createDataFrame(rows, "user_id bigint, d string, churn int, churn_proba double, churn_pred int, next_best_amount double")
+    scored = scored.withColumn("last_date", F.col("d").cast("timestamp_ntz"))
+    kept = churn.chosen_donors(scored, "2026-12-01", "2026-12-31", 0.0, 5.0)
+    assert {r.user_id for r in kept.collect()} == {1, 2, 3}
+    points = {}
+    for r in churn.page_charts(kept, "2027-01-01 00:00:00").orderBy("chart", "item").collect():
+        points.setdefault(r.chart, []).append((r.item, r.user_id, r.x, r.y))
+    assert points["roc"] == [(1, None, 0, 0), (2, None, 0, 0.5), (3, None, 0, 1), (4, None, 1, 1)]
+    assert points["top_gifts"] == [(1, 2, None, 30), (2, 3, None, 30), (3, 1, None, 10)]
+    assert [y for *_, y in points["gift_box_1"]] == [10] * 5 and [y for *_, y in points["gift_box_0"]] == [30] * 5
+    assert [y for *_, y in points["gift_histogram"]] == [1] + [0] * 18 + [2]
+    assert points["recency_histogram"][0] == (1, None, 2, 1) and sum(y for *_, y in points["recency_histogram"]) == 3
+    one_class = churn.page_charts(kept.where("churn = 1"))
+    assert one_class.where("chart = 'roc'").count() == 0 and one_class.where("chart = 'top_gifts'").count() == 2
+    assert churn.page_charts(kept.where("false")).count() == 0
+
+
+def test_tenure_range_spans_the_users_found(spark):
+    # made-up registrations 10, 20, 30 and 900 days before the moment
+    users = spark.sql("select id, timestamp_ntz '2027-01-01 00:00:00' - make_dt_interval(id) as create_date from values (10L), (20L), (30L), (900L) t(id)")
+    got = explore.tenure_histogram(users, 2, "2027-01-01 00:00:00", 10, 30).orderBy("bin").collect()
+    assert [tuple(r) for r in got] == [(1, 10, 20, 1), (2, 20, 30, 2)]
