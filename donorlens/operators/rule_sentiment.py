@@ -1,31 +1,31 @@
-"""Rule-based sentiment with the full rule set of VADER (Hutto and Gilbert, 2014).
+"""Rule-based sentiment by the rules of NLTK's VADER scorer (Hutto and Gilbert, 2014).
 
-Text is split on white space, surrounding punctuation is stripped from words
-longer than two characters (so emoticons survive), and every word is scored
-against the lexicon with these rules:
+Text is split on white space, words of one character are dropped, and a run of
+sentence marks is stripped from one end of a word. Every word is scored against
+the lexicon with these rules:
 
 - a word in capitals while other words are not gains emphasis (C_INCR);
 - boosters and dampeners among the three preceding words add or remove
   B_INCR, less with distance (x0.95 two words back, x0.9 three back), more
   when written in capitals;
 - a negation (a listed word, or any word containing "n't") among the three
-  preceding words multiplies by N_SCALAR; "never so/this" amplifies instead,
-  "without doubt" leaves the value;
-- "no" before a lexicon word negates it, "least" negates unless after "at"
-  or "very", "kind of" and booster words score nothing themselves;
-- listed idioms replace the value; booster phrases nearby adjust it;
+  preceding words multiplies by N_SCALAR; "never so" and "never this" amplify;
+- "least" negates unless after "at" or "very"; "kind of" and booster words
+  score nothing themselves;
+- listed idioms replace the value; booster phrases nearby lower it;
 - words before the first "but" count half, words after it one and a half;
 - "!" (up to four) and repeated "?" add emphasis in the direction of the sum.
 
 The compound score is s / sqrt(s^2 + 15), rounded to four decimals.
 
-Everything is evaluated per row with array expressions: the size-checked
-lexicon enters the plan as one constant map, so there is no join and no
-shuffle.
+The words of each text meet the lexicon in a join, so the lexicon may have any
+size; the rules then run on the text's own few lexicon words.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +34,6 @@ B_DECR = -0.293
 C_INCR = 0.733
 N_SCALAR = -0.74
 ALPHA = 15.0
-LEXICON_MAX_ROWS = 100_000
 
 # Negation words of the scorer.
 NEGATE = (
@@ -50,41 +49,35 @@ NEGATE = (
 
 # Booster (increment) and dampener (decrement) words and phrases of the scorer.
 BOOSTER_INCR = (
-    "absolutely", "amazingly", "awfully", "completely", "considerable", "considerably",
-    "decidedly", "deeply", "effing", "enormous", "enormously", "entirely", "especially",
-    "exceptional", "exceptionally", "extreme", "extremely", "fabulously", "flipping",
-    "flippin", "frackin", "fracking", "fricking", "frickin", "frigging", "friggin",
-    "fully", "fuckin", "fucking", "fuggin", "fugging", "greatly", "hella", "highly",
-    "hugely", "incredible", "incredibly", "intensely", "major", "majorly", "more", "most",
+    "absolutely", "amazingly", "awfully", "completely", "considerably", "decidedly", "deeply",
+    "effing", "enormously", "entirely", "especially", "exceptionally", "extremely", "fabulously",
+    "flipping", "flippin", "fricking", "frickin", "frigging", "friggin", "fully", "fucking",
+    "greatly", "hella", "highly", "hugely", "incredibly", "intensely", "majorly", "more", "most",
     "particularly", "purely", "quite", "really", "remarkably", "so", "substantially",
-    "thoroughly", "total", "totally", "tremendous", "tremendously", "uber", "unbelievably",
-    "unusually", "utter", "utterly", "very",
+    "thoroughly", "totally", "tremendously", "uber", "unbelievably", "unusually", "utterly", "very",
 )
 BOOSTER_DECR = (
     "almost", "barely", "hardly", "just enough", "kind of", "kinda", "kindof", "kind-of",
-    "less", "little", "marginal", "marginally", "occasional", "occasionally", "partly",
-    "scarce", "scarcely", "slight", "slightly", "somewhat", "sort of", "sorta", "sortof",
-    "sort-of",
+    "less", "little", "marginally", "occasionally", "partly", "scarcely", "slightly",
+    "somewhat", "sort of", "sorta", "sortof", "sort-of",
 )
 
 # Idioms whose valence replaces the word's own.
 SPECIAL_CASES = {
-    "the shit": 3.0, "the bomb": 3.0, "bad ass": 1.5, "badass": 1.5, "bus stop": 0.0,
-    "yeah right": -2.0, "kiss of death": -1.5, "to die for": 3.0,
-    "beating heart": 3.1, "broken heart": -2.9,
+    "the shit": 3.0, "the bomb": 3.0, "bad ass": 1.5, "yeah right": -2.0,
+    "cut the mustard": 2.0, "kiss of death": -1.5, "hand to mouth": -2.0,
 }
 
+# Marks that are stripped from one end of a word.
+END_MARKS = (".", "!", "?", ",", ";", ":", "-", "'", '"', "!!", "!!!", "??", "???", "?!?", "!?!", "?!?!", "!?!?")
 PUNCTUATION = r"""!"#$%&'()*+,\-./:;<=>?@\[\\\]^_`{|}~"""
 
 
 def _words(text: Column) -> Column:
-    """White-space split; punctuation stripped from words longer than two characters."""
-    raw = F.filter(F.split(F.trim(F.regexp_replace(text, r"(?U)\s+", " ")), " "), lambda w: w != F.lit(""))
-    strip = f"^[{PUNCTUATION}]+|[{PUNCTUATION}]+$"
-    return F.transform(
-        raw,
-        lambda w: F.when(F.length(F.regexp_replace(w, strip, "")) <= 2, w).otherwise(F.regexp_replace(w, strip, "")),
-    )
+    """White-space split without words of one character; END_MARKS stripped from one end of plain words."""
+    raw = F.filter(F.split(F.regexp_replace(text, r"(?U)\s+", " "), " "), lambda w: F.length(w) > 1)
+    marks, plain = "|".join(re.escape(m) for m in END_MARKS), f"([^{PUNCTUATION}]{{2,}})"
+    return F.transform(raw, lambda w: F.regexp_replace(w, f"^(?:{marks}){plain}$|^{plain}(?:{marks})$", "$1$2"))
 
 
 def _is_upper(w: Column) -> Column:
@@ -105,19 +98,15 @@ def _negated(w: Column) -> Column:
     return F.coalesce(w.isin(list(NEGATE)) | w.contains("n't"), F.lit(False))
 
 
-def lexicon_map(lexicon: DataFrame) -> Column:
-    """The lexicon as one literal map (word -> valence), after a size check.
-
-    Higher-order functions cannot call subqueries, so the fixed-size reference
-    table is read once (at most ``LEXICON_MAX_ROWS`` rows, checked) and folded
-    into a constant that ships with the plan, like a broadcast.
-    """
-    rows = lexicon.where(F.col("word").isNotNull()).select(
-        F.lower("word").alias("k"), F.col("valence").cast("double").alias("v")
-    ).limit(LEXICON_MAX_ROWS + 1).collect()
-    if len(rows) > LEXICON_MAX_ROWS:
-        raise ValueError(f"lexicon larger than {LEXICON_MAX_ROWS} words")
-    return _lit_map({r.k: r.v for r in rows if r.v is not None})
+def _with_valences(words: DataFrame, lexicon: DataFrame, key: str) -> DataFrame:
+    """Add ``lex``, a map of the lexicon words in each text to their valences (null without any)."""
+    valences = lexicon.where("word is not null and valence is not null").groupBy(F.lower("word").alias("word")).agg(
+        F.max(F.col("valence").cast("double")).alias("valence")
+    )
+    used = words.select(F.col(key).alias("_key"), F.explode(F.array_distinct("lw")).alias("word"))
+    pairs = F.collect_set(F.struct("word", "valence"))
+    found = used.join(valences, "word").groupBy("_key").agg(F.map_from_entries(pairs).alias("lex"))
+    return words.join(found, words[key].eqNullSafe(found["_key"]), "left").drop("_key")
 
 
 def _shift(arr: str, by: int) -> Column:
@@ -137,27 +126,27 @@ def rule_sentiment(feedback: DataFrame, lexicon: DataFrame, key: str = "id", kee
     runs, so every rule is a function of one array element and its cost is
     linear in the number of words.
     """
-    lex = lexicon_map(lexicon)
+    lex = F.col("lex")
     boost = _booster_map()
     special = _lit_map(SPECIAL_CASES)
 
     words = feedback.select(key, *keep, "text", _words(F.col("text")).alias("w"))
-    words = words.withColumn("lw", F.transform("w", F.lower))
+    words = _with_valences(words.withColumn("lw", F.transform("w", F.lower)), lexicon, key)
     n_caps = F.size(F.filter("w", _is_upper))
     n = F.size("w")
     ctx = words.select(
-        key, *keep, "text", "w", "lw",
+        key, *keep, "text", "lex", "w", "lw",
         n.alias("n"),
         _shift("lw", 1).alias("l1"), _shift("lw", 2).alias("l2"), _shift("lw", 3).alias("l3"),
         _shift("w", 1).alias("w1"), _shift("w", 2).alias("w2"), _shift("w", 3).alias("w3"),
-        _shift("lw", -1).alias("n1"), _shift("lw", -2).alias("n2"),
+        _shift("w", -1).alias("n1"), _shift("w", -2).alias("n2"),
         F.array_repeat((n_caps > 0) & (n_caps < n), n).alias("cap"),
         F.array_repeat(F.array_position("lw", "but") - 1, n).alias("but"),
         F.array_repeat(n, n).alias("len"),
         F.transform("w", lambda x, i: i).alias("i"),
     )
     zipped = ctx.select(
-        key, *keep, "text", "n",
+        key, *keep, "text", "lex", "n",
         F.arrays_zip("i", "w", "lw", "l1", "l2", "l3", "w1", "w2", "w3", "n1", "n2", "cap", "but", "len").alias("e"),
     )
 
@@ -165,14 +154,10 @@ def rule_sentiment(feedback: DataFrame, lexicon: DataFrame, key: str = "id", kee
         return F.coalesce(lex[word].isNotNull(), F.lit(False))
 
     def first(e: Column) -> Column:
-        """The word's own valence with the "no" and capitals rules (null: not scored)."""
-        low, i = e["lw"], e["i"]
-        lexv = lex[low]
-        kind_of = F.coalesce((low == "kind") & (e["n1"] == "of"), F.lit(False))
-        skip = boost[low].isNotNull() | kind_of | lexv.isNull()
-        v = F.when((low == "no") & (i != e["len"] - 1) & in_lex(e["n1"]), F.lit(0.0)).otherwise(lexv)
-        after_no = (e["l1"] == "no") | (e["l2"] == "no") | ((e["l3"] == "no") & e["l1"].isin("or", "nor"))
-        v = F.when(F.coalesce(after_no, F.lit(False)), lexv * N_SCALAR).otherwise(v)
+        """The word's own valence with the capitals rule (null: not scored)."""
+        low, v = e["lw"], lex[e["lw"]]
+        kind_of = F.coalesce((low == "kind") & (F.lower(e["n1"]) == "of"), F.lit(False))
+        skip = boost[low].isNotNull() | kind_of
         v = F.when(_is_upper(e["w"]) & e["cap"], F.when(v > 0, v + C_INCR).otherwise(v - C_INCR)).otherwise(v)
         return e.withField("v", F.when(~skip, v))
 
@@ -183,23 +168,17 @@ def rule_sentiment(feedback: DataFrame, lexicon: DataFrame, key: str = "id", kee
         return F.when(caps, F.when(v > 0, s + C_INCR).otherwise(s - C_INCR)).otherwise(s)
 
     def negation(v: Column, e: Column, start: int) -> Column:
-        l1, l2, l3 = e["l1"], e["l2"], e["l3"]
+        w1, w2, w3 = e["w1"], e["w2"], e["w3"]
         if start == 0:
-            return F.when(_negated(l1), v * N_SCALAR).otherwise(v)
+            return F.when(_negated(e["l1"]), v * N_SCALAR).otherwise(v)
         if start == 1:
-            never = (l2 == "never") & l1.isin("so", "this")
-            doubt = (l2 == "without") & (l1 == "doubt")
-            return F.when(F.coalesce(never, F.lit(False)), v * 1.25).when(
-                F.coalesce(doubt, F.lit(False)), v
-            ).when(_negated(l2), v * N_SCALAR).otherwise(v)
-        never = ((l3 == "never") & l2.isin("so", "this")) | l1.isin("so", "this")
-        doubt = (l3 == "without") & ((l2 == "doubt") | (l1 == "doubt"))
-        return F.when(F.coalesce(never, F.lit(False)), v * 1.25).when(
-            F.coalesce(doubt, F.lit(False)), v
-        ).when(_negated(l3), v * N_SCALAR).otherwise(v)
+            never, factor, negated = (w2 == "never") & w1.isin("so", "this"), 1.5, _negated(e["l2"])
+        else:
+            never, factor, negated = ((w3 == "never") & w2.isin("so", "this")) | w1.isin("so", "this"), 1.25, _negated(e["l3"])
+        return F.when(F.coalesce(never, F.lit(False)), v * factor).when(negated, v * N_SCALAR).otherwise(v)
 
     def idioms(v: Column, e: Column) -> Column:
-        near = {-3: e["l3"], -2: e["l2"], -1: e["l1"], 0: e["lw"], 1: e["n1"], 2: e["n2"]}
+        near = {-3: e["w3"], -2: e["w2"], -1: e["w1"], 0: e["w"], 1: e["n1"], 2: e["n2"]}
 
         def seq(*idx: int) -> Column:
             return F.concat_ws(" ", *[near[d] for d in idx])
@@ -210,8 +189,8 @@ def rule_sentiment(feedback: DataFrame, lexicon: DataFrame, key: str = "id", kee
             out = F.coalesce(special[seq(*parts)], out)
         out = F.coalesce(F.when(e["len"] - 1 > e["i"], special[seq(0, 1)]), out)
         out = F.coalesce(F.when(e["len"] - 1 > e["i"] + 1, special[seq(0, 1, 2)]), out)
-        for parts in [(-3, -2, -1), (-3, -2), (-2, -1)]:
-            out = out + F.coalesce(boost[seq(*parts)], F.lit(0.0))
+        phrase = boost[seq(-3, -2)].isNotNull() | boost[seq(-2, -1)].isNotNull()
+        out = F.when(phrase, out + B_DECR).otherwise(out)
         return out
 
     def window_step(start: int):

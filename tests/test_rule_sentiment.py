@@ -1,132 +1,55 @@
-"""The full-rule sentiment scorer against a plain-Python scorer of the same rules."""
+"""Hand-worked scores of the full-rule sentiment scorer, one rule each."""
 
 import math
-import string
 
 import pytest
 
-from donorlens.operators.rule_sentiment import (
-    ALPHA, B_DECR, B_INCR, BOOSTER_DECR, BOOSTER_INCR, C_INCR, N_SCALAR, NEGATE, SPECIAL_CASES, rule_sentiment,
-)
-from donorlens.sources.tables import read_table
-
-BOOST = {**{w: B_INCR for w in BOOSTER_INCR}, **{w: B_DECR for w in BOOSTER_DECR}}
-
-
-def is_upper(w):
-    return w.isupper()
-
-
-def negated(word):
-    return word in NEGATE or "n't" in word
-
-
-def brute_force(text, lexicon):
-    """Row-at-a-time scorer written directly from the rule list."""
-    if text is None:
-        return None
-    words = []
-    for tok in text.split():
-        stripped = tok.strip(string.punctuation)
-        words.append(tok if len(stripped) <= 2 else stripped)
-    if not words:
-        return 0.0
-    low = [w.lower() for w in words]
-    caps = sum(1 for w in words if is_upper(w))
-    cap_diff = 0 < caps < len(words)
-    scores = []
-    for i, w in enumerate(words):
-        if low[i] in BOOST or (i < len(words) - 1 and low[i] == "kind" and low[i + 1] == "of") or low[i] not in lexicon:
-            scores.append(0.0)
-            continue
-        v = lexicon[low[i]]
-        if low[i] == "no" and i != len(words) - 1 and low[i + 1] in lexicon:
-            v = 0.0
-        if (i > 0 and low[i - 1] == "no") or (i > 1 and low[i - 2] == "no") or (i > 2 and low[i - 3] == "no" and low[i - 1] in ("or", "nor")):
-            v = lexicon[low[i]] * N_SCALAR
-        if is_upper(w) and cap_diff:
-            v = v + C_INCR if v > 0 else v - C_INCR
-        for start in range(3):
-            j = i - (start + 1)
-            if i > start and low[j] not in lexicon:
-                s = BOOST.get(low[j], 0.0)
-                if v < 0:
-                    s = -s
-                if s != 0 and is_upper(words[j]) and cap_diff:
-                    s = s + C_INCR if v > 0 else s - C_INCR
-                v = v + s * (1.0, 0.95, 0.9)[start]
-                if start == 0 and negated(low[i - 1]):
-                    v *= N_SCALAR
-                elif start == 1:
-                    if low[i - 2] == "never" and low[i - 1] in ("so", "this"):
-                        v *= 1.25
-                    elif low[i - 2] == "without" and low[i - 1] == "doubt":
-                        pass
-                    elif negated(low[i - 2]):
-                        v *= N_SCALAR
-                elif start == 2:
-                    if (low[i - 3] == "never" and low[i - 2] in ("so", "this")) or low[i - 1] in ("so", "this"):
-                        v *= 1.25
-                    elif low[i - 3] == "without" and (low[i - 2] == "doubt" or low[i - 1] == "doubt"):
-                        pass
-                    elif negated(low[i - 3]):
-                        v *= N_SCALAR
-                    for seq in (low[i - 1:i + 1], low[i - 2:i + 1], low[i - 2:i], low[i - 3:i], low[i - 3:i - 1]):
-                        if " ".join(seq) in SPECIAL_CASES:
-                            v = SPECIAL_CASES[" ".join(seq)]
-                            break
-                    if len(words) - 1 > i and " ".join(low[i:i + 2]) in SPECIAL_CASES:
-                        v = SPECIAL_CASES[" ".join(low[i:i + 2])]
-                    if len(words) - 1 > i + 1 and " ".join(low[i:i + 3]) in SPECIAL_CASES:
-                        v = SPECIAL_CASES[" ".join(low[i:i + 3])]
-                    for seq in (low[i - 3:i], low[i - 3:i - 1], low[i - 2:i]):
-                        v += BOOST.get(" ".join(seq), 0.0)
-        if i > 1 and low[i - 1] not in lexicon and low[i - 1] == "least":
-            if low[i - 2] not in ("at", "very"):
-                v *= N_SCALAR
-        elif i > 0 and low[i - 1] not in lexicon and low[i - 1] == "least":
-            v *= N_SCALAR
-        scores.append(v)
-    if "but" in low:
-        b = low.index("but")
-        scores = [x * 0.5 if k < b else x * 1.5 if k > b else x for k, x in enumerate(scores)]
-    total = sum(scores)
-    amp = min(text.count("!"), 4) * 0.292
-    q = text.count("?")
-    amp += 0.96 if q > 3 else q * 0.18 if q > 1 else 0.0
-    if total > 0:
-        total += amp
-    elif total < 0:
-        total -= amp
-    return round(max(-1.0, min(1.0, total / math.sqrt(total * total + ALPHA))), 4)
-
-
-def test_rules_on_made_up_sentences(spark):
-    # invented sentences, one rule each
-    lexicon = {"good": 1.9, "bad": -2.5, "broken": -1.6}
-    texts = [
-        "good", "very good", "not good", "The food is GOOD", "good but bad", "not very good", "never so good",
-        "good!!!", "good??", "no good", "least good", "at least good", "kind of good", "a broken heart",
-        "without doubt good", "isn't good", "", "   ", None, "EXTREMELY good food here",
-    ]
-    fb = spark.createDataFrame([(i, 1, t) for i, t in enumerate(texts)], "id bigint, volunteer_id bigint, text string")
-    lex = spark.createDataFrame(list(lexicon.items()), "word string, valence double")
-    got = {r.id: r.score for r in rule_sentiment(fb, lex).collect()}
-    for i, t in enumerate(texts):
-        want = brute_force(t, lexicon)
-        assert (got[i] is None and want is None) or got[i] == pytest.approx(want, abs=1.01e-4), (t, got[i], want)
-    assert got[0] == pytest.approx(round(1.9 / math.sqrt(1.9 ** 2 + 15), 4))
-    assert got[1] > got[0] > 0 > got[2] and got[3] > got[0] and got[13] < 0
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_brute_force_on_feedback(spark, data_root, folder):
-    d = str(data_root / folder)
-    fb, lex = read_table(spark, d, "feedback"), read_table(spark, d, "lexicon")
-    lexicon = {r.word.lower(): r.valence for r in lex.collect()}
-    texts = {r.id: r.text for r in fb.collect()}
-    got = {r.id: r.score for r in rule_sentiment(fb, lex).collect()}
-    assert set(got) == set(texts)
-    bad = [(i, got[i], brute_force(t, lexicon)) for i, t in texts.items()
-           if not ((got[i] is None and t is None) or got[i] == pytest.approx(brute_force(t, lexicon), abs=1.01e-4))]
-    assert not bad, bad[:5]
+from donorlens.operators.rule_sentiment import rule_sentiment
+
+# invented sentences with the sum that the rules give before it is normalised
+GOOD, BAD, NO = 1.9, -2.5, -1.2
+CASES = [
+    ("good", GOOD),
+    ("very good", GOOD + 0.293),
+    ("very bad", BAD - 0.293),
+    ("VERY good", GOOD + 0.293 + 0.733),
+    ("barely good", GOOD - 0.293),
+    ("really the good", GOOD + 0.293 * 0.95),
+    ("really in the good", GOOD + 0.293 * 0.9),
+    ("The food is GOOD", GOOD + 0.733),
+    ("GOOD", GOOD),
+    ("not good", GOOD * -0.74),
+    ("isn't good", GOOD * -0.74),
+    ("not very good", (GOOD + 0.293) * -0.74),
+    ("without doubt good", GOOD * -0.74),
+    ("it was never so good", (GOOD + 0.293) * 1.5 * 1.25),
+    ("no good", NO + GOOD),
+    ("least good", GOOD * -0.74),
+    ("at least good", GOOD),
+    ("he said yeah right good", -2.0),
+    ("that is sort of good", GOOD - 0.293),
+    ("good but bad", GOOD * 0.5 + BAD * 1.5),
+    ("good!!!", GOOD + 3 * 0.292),
+    ("good !!!!!!", GOOD + 4 * 0.292),
+    ("bad??", BAD - 2 * 0.18),
+    ("bad ????", BAD - 0.96),
+    ("(good)", 0.0),
+    ("a \n good", GOOD),
+    ("nothing here", 0.0),
+    ("", 0.0),
+    ("  ", 0.0),
+]
+
+
+def test_each_rule_by_hand(spark):
+    rows = [(k, 1, text) for k, (text, _) in enumerate(CASES)]
+    feedback = spark.createDataFrame([*rows, rows[0], (-1, 1, None), (None, 1, "good")], "id bigint, volunteer_id bigint, text string")
+    known = spark.createDataFrame([("good", GOOD), ("Bad", BAD), ("no", NO), (None, 1.0), ("here", None)], "word string, valence double")
+    # far more words than the texts have
+    lexicon = known.unionAll(spark.range(200_000).selectExpr("concat('filler', id)", "1.0D"))
+    scored = rule_sentiment(feedback, lexicon).collect()
+    assert len(scored) == len(CASES) + 3
+    got = {r.id: r.score for r in scored}
+    assert got.pop(-1) is None and got.pop(None) == got[0]
+    for k, (text, total) in enumerate(CASES):
+        assert got[k] == pytest.approx(total / math.sqrt(total * total + 15), abs=1e-4), text
