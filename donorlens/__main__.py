@@ -35,6 +35,7 @@ JOBS = {
     "quality": jobs.payment_quality_job,
     "at-risk": jobs.at_risk_export,
     "churn-page": jobs.churn_page_job,
+    "fulfilment": jobs.request_fulfilment_job,
     "csv-export": jobs.result_csv_export,
 }
 REPORT_MODULES = [

@@ -162,6 +162,15 @@ def churn_page_job(
     return run.save("charts", churn.page_charts(kept, as_of))
 
 
+def request_fulfilment_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every request with the money raised for it; those still short of money are also written as CSV."""
+    run = JobRun(spark, data_dir, out_dir, "fulfilment")
+    tables = [read_table(spark, data_dir, t) for t in ("requests", "personnel", "brigades", "campaigns", "reports")]
+    result = run.save("request_fulfilment", req.request_fulfilment(*tables))
+    run.save_csv("short_of_money_csv", result.where("shortfall > 0"))
+    return result
+
+
 def result_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write requests_by_product as headered CSV and read it back with its schema."""
     run = JobRun(spark, data_dir, out_dir, "export")
