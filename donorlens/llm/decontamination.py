@@ -1,11 +1,12 @@
 """Finds benchmark items that documents quote, also when edited or paraphrased.
 
-1. Runs of four words of every item are its seeds. A bitmap of fixed size
+1. Runs of three words of every item are its seeds. A bitmap of fixed size
    tells, while a document is read, which of its runs may be seeds.
 2. Around such runs a passage is cut out, long enough for the longest item.
-3. Seeds that few documents have are rare. Passages meet the items with which
-   they share a rare seed.
-4. Smith-Waterman alignment of the words scores each passage against the item.
+3. Passages meet every item with which they share a seed, however common it is:
+   an edited copy may have kept only seeds that many documents have.
+4. Smith-Waterman alignment of the words scores each passage against the item,
+   unless they have too few words in common for the score that is asked for.
 """
 
 from __future__ import annotations
@@ -14,13 +15,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from donorlens.llm.text_bytes import WORD_BYTES, gram_hashes, lower_ascii, mix, slices, span_hashes, text_view, word_bounds
 from donorlens.session import scratch_path
 
-SEED_WORDS = 4
+SEED_WORDS = 3
 BITMAP_BITS = 24  # the bitmap has 2 ** 24 bits, 2 MB
 MATCH, MISMATCH, GAP = 2.0, -1.0, -1.0
 LEAK_SCORE = 0.5
@@ -114,11 +115,10 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, least: float = LEAK_SCORE
     """doc_id, item_id and score (``least`` to 1) of every item found in a document.
 
     Words are runs of letters and digits, A-Z in lower case. Items of fewer
-    than four words are found only where they are a whole text. A seed is rare
-    for an item unless more documents have it than have the item's median
-    seed, so every item keeps at least half of its seeds. Null and empty texts
-    and items match nothing; repeated rows give one result. Columns other than
-    doc_id or item_id and text are ignored.
+    than three words are found only where they are a whole text; of longer ones,
+    three words in a row must be unchanged. Null and empty texts and items match
+    nothing; repeated rows give one result. Columns other than doc_id or item_id
+    and text are ignored.
     """
     spark = docs.sparkSession
     seed_path, path = scratch_path(spark, "item-seeds"), scratch_path(spark, "seed-passages")
@@ -128,11 +128,7 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, least: float = LEAK_SCORE
     passages(docs, seed_bitmap(seeds), longest).write.parquet(path)
     found = spark.read.schema("doc_id long, first_word long, text string, seeds array<long>").parquet(path)
     hits = found.select("doc_id", "first_word", F.explode(F.array_distinct("seeds")).alias("seed"))
-    spread = hits.groupBy("seed").agg(F.count("*").alias("places"))
-    known = seeds.join(spread, "seed")
-    typical = F.percentile("places", F.lit(0.5)).over(Window.partitionBy("item_id"))
-    rare = known.withColumn("typical", typical).where("places <= typical").select("seed", "item_id")
-    pairs = hits.join(rare, "seed").select("doc_id", "first_word", "item_id").distinct()
+    pairs = hits.join(seeds.select("seed", "item_id"), "seed").select("doc_id", "first_word", "item_id").distinct()
     texts = items.select(F.col("item_id").cast("long"), F.col("text").alias("item")).distinct()
     both = pairs.join(found.select("doc_id", "first_word", "text").dropDuplicates(["doc_id", "first_word", "text"]), ["doc_id", "first_word"]).join(texts, "item_id")
 
@@ -142,7 +138,8 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, least: float = LEAK_SCORE
             for column in ("item", "text"):
                 words, _, _, counts = _words(batch.column(column))
                 sides.append(np.split(words, np.cumsum(counts)[:-1]))
-            score = [alignment_score(a, b) for a, b in zip(*sides)]
+            # no alignment matches more of an item's words than the passage has
+            score = [alignment_score(a, b) if np.isin(a, b).sum() >= least * len(a) else 0.0 for a, b in zip(*sides)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("item_id"), pa.array(score, pa.float64())], names=["doc_id", "item_id", "score"])
 
     scored = both.select("doc_id", "item_id", "text", "item").mapInArrow(align, "doc_id long, item_id long, score double")
