@@ -1,7 +1,8 @@
 """Finds benchmark items that documents quote, also when edited or paraphrased.
 
-1. Runs of three words of every item are its seeds. A bitmap of fixed size
-   tells, while a document is read, which of its runs may be seeds.
+1. Runs of three words of every item are its seeds; a shorter item is one seed.
+   A bitmap of fixed size tells, while a document is read, which of its runs may
+   be seeds.
 2. Around such runs a passage is cut out, long enough for the longest item.
 3. Passages meet every item with which they share a seed, however common it is:
    an edited copy may have kept only seeds that many documents have.
@@ -78,8 +79,8 @@ def seed_bitmap(seeds: DataFrame) -> np.ndarray:
     return np.unpackbits(out.view(np.uint8), bitorder="little")
 
 
-def passages(docs: DataFrame, bitmap: np.ndarray, longest: int) -> DataFrame:
-    """doc_id, first_word, text and seeds of the places where a text may have seeds.
+def passages(docs: DataFrame, bitmap: np.ndarray, longest: int, sizes: list[int]) -> DataFrame:
+    """doc_id, first_word, text and seeds of the places where a text may have seeds of ``sizes`` words.
 
     A passage reaches ``longest`` words to either side of its seeds; places
     closer than that are one passage.
@@ -91,20 +92,26 @@ def passages(docs: DataFrame, bitmap: np.ndarray, longest: int) -> DataFrame:
         for batch in slices(batches, "text"):
             data, _ = text_view(batch.column("text"))
             words, starts, ends, counts = _words(batch.column("text"))
-            seeds, at, runs = gram_hashes(words, counts, SEED_WORDS)
-            one, two = _probes(seeds)
-            hits = np.flatnonzero(bits[one] & bits[two])
-            if not len(hits):
+            parts = []
+            for size in sizes:
+                seeds, at, runs = gram_hashes(words, counts, size)
+                one, two = _probes(seeds)
+                doc = np.repeat(np.arange(len(counts)), runs)
+                hits = np.flatnonzero(bits[one] & bits[two] & (counts[doc] >= size))
+                parts.append((seeds[hits], at[hits], doc[hits]))
+            seeds, word, doc = map(np.concatenate, zip(*parts))
+            if not len(seeds):
                 continue
-            doc = np.repeat(np.arange(len(counts)), runs)[hits]
-            word, last = at[hits], np.cumsum(counts)
+            order = np.argsort(word, kind="stable")
+            seeds, word, doc = seeds[order], word[order], doc[order]
+            last = np.cumsum(counts)
             new = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (word[1:] - word[:-1] > longest)))
-            stop = np.append(new[1:], len(hits)) - 1
+            stop = np.append(new[1:], len(seeds)) - 1
             owner = doc[new]
             first = np.maximum(word[new] - longest, last[owner] - counts[owner])
             final = np.minimum(word[stop] + longest + SEED_WORDS, last[owner]) - 1
             texts = [data[a:b].tobytes().decode() for a, b in zip(starts[first], ends[final])]
-            lists = pa.ListArray.from_arrays(pa.array(np.append(new, len(hits)), pa.int32()), pa.array(seeds[hits].view(np.int64)))
+            lists = pa.ListArray.from_arrays(pa.array(np.append(new, len(seeds)), pa.int32()), pa.array(seeds.view(np.int64)))
             columns = [batch.column("doc_id").take(pa.array(owner)), pa.array(first - (last - counts)[owner]), pa.array(texts, pa.string()), lists]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "first_word", "text", "seeds"])
 
@@ -114,18 +121,17 @@ def passages(docs: DataFrame, bitmap: np.ndarray, longest: int) -> DataFrame:
 def benchmark_leaks(docs: DataFrame, items: DataFrame, least: float = LEAK_SCORE) -> DataFrame:
     """doc_id, item_id and score (``least`` to 1) of every item found in a document.
 
-    Words are runs of letters and digits, A-Z in lower case. Items of fewer
-    than three words are found only where they are a whole text; of longer ones,
-    three words in a row must be unchanged. Null and empty texts and items match
-    nothing; repeated rows give one result. Columns other than doc_id or item_id
-    and text are ignored.
+    Words are runs of letters and digits, A-Z in lower case. Three words in a
+    row must be unchanged, or all words of a shorter item. Null and empty texts
+    and items match nothing; repeated rows give one result. Columns other than
+    doc_id or item_id and text are ignored.
     """
     spark = docs.sparkSession
     seed_path, path = scratch_path(spark, "item-seeds"), scratch_path(spark, "seed-passages")
     item_seeds(items).write.parquet(seed_path)
     seeds = spark.read.schema("item_id long, seed long, n_words long").parquet(seed_path)
-    longest = seeds.agg(F.max("n_words")).first()[0] or 0
-    passages(docs, seed_bitmap(seeds), longest).write.parquet(path)
+    longest, sizes = seeds.agg(F.max("n_words"), F.collect_set(F.least("n_words", F.lit(SEED_WORDS)))).first()
+    passages(docs, seed_bitmap(seeds), longest or 0, sizes or [SEED_WORDS]).write.parquet(path)
     found = spark.read.schema("doc_id long, first_word long, text string, seeds array<long>").parquet(path)
     hits = found.select("doc_id", "first_word", F.explode(F.array_distinct("seeds")).alias("seed"))
     pairs = hits.join(seeds.select("seed", "item_id"), "seed").select("doc_id", "first_word", "item_id").distinct()
