@@ -1,8 +1,10 @@
 """Toxic passages: word runs that score higher than chance allows.
 
-1. Each word gets its log-odds of being in toxic rather than other documents,
-   with a Dirichlet prior from all training words, so that rare words stay
-   near zero. Words without a significant difference cost a little.
+1. Each word and each word beginning gets its log-odds of being in toxic rather
+   than other documents, with a Dirichlet prior from all training words. They
+   shrink towards zero by their own uncertainty, so that rare words stay there.
+   Beginnings gather what is known of words with many endings. A word counts by
+   the stronger of the two; words without a score cost a little.
 2. In each text, a linear scan finds every maximal-scoring segment (Ruzzo and
    Tompa): runs of words whose score no extension or cut can raise.
 3. Segment scores follow an extreme-value law in clean text. Its parameters
@@ -26,14 +28,15 @@ from donorlens.session import scratch_path
 
 SAMPLE_ROWS = 20_000
 PRIOR_SHARE = 0.1  # weight of the prior: this share of all training words
-SIGNIFICANT = 4.0  # standard deviations
+BEGINNING = 5  # characters
+DOUBT = 3.0  # standard deviations by which log-odds shrink
 NEUTRAL_COST = 0.25
 TOXIC_SCORE = 0.7
 
 
 @dataclass
 class Model:
-    """Sorted word hashes with their scores, the extreme-value parameters, and the calibration."""
+    """Sorted hashes of words and beginnings with their scores, the extreme-value parameters, and the calibration."""
 
     words: np.ndarray
     scores: np.ndarray
@@ -73,19 +76,23 @@ def segments(positions: list[int], scores: list[float]) -> list[tuple[int, int,
 
 
 def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words (first row) and of their beginnings (second row), and how many words each text has."""
     data, offsets = text_view(column)
     data = lower_ascii(data)
     starts, ends, counts = word_bounds(data, offsets, WORD_BYTES)
-    return span_hashes(data, starts, ends), counts
+    characters = np.flatnonzero((data & 0xC0) != 0x80)  # their first bytes
+    after = np.searchsorted(characters, starts) + BEGINNING
+    cut = np.minimum(ends, np.append(characters, len(data))[np.minimum(after, len(characters))])
+    return span_hashes(data, np.append(starts, starts), np.append(ends, cut)).reshape(2, -1), counts
 
 
 def _word_counts(sample: DataFrame) -> DataFrame:
-    """word, and in how many clean and toxic sample documents it stands."""
+    """word (or beginning), and in how many clean and toxic sample documents it stands."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words, counts = _words(batch.column("text"))
-            text = np.repeat(np.arange(len(counts)), counts)
+            words, text = words.ravel(), np.tile(np.repeat(np.arange(len(counts)), counts), 2)
             order = np.lexsort((text, words))
             words, text = words[order], text[order]
             first = np.append(True, (words[1:] != words[:-1]) | (text[1:] != text[:-1]))[: len(words)]
@@ -102,13 +109,14 @@ def _features(batch: pa.RecordBatch, model: Model) -> list[tuple[int, int, int,
     """By text: words, segments, the best segment's first word, and its, the best and the total surprise."""
     words, counts = _words(batch.column("text"))
     ends = np.cumsum(counts)
+    known = np.zeros(words.shape)
     if len(model.words):
         place = np.minimum(np.searchsorted(model.words, words), len(model.words) - 1)
-        hits = np.flatnonzero(model.words[place] == words)
-    else:
-        place = hits = np.zeros(0, np.int64)
+        known = np.where(model.words[place] == words, model.scores[place], 0.0)
+    known = np.where(np.abs(known[0]) >= np.abs(known[1]), known[0], known[1])
+    hits = np.flatnonzero(known)
     bounds = np.searchsorted(hits, np.append(0, ends))
-    scores = model.scores[place[hits]]
+    scores = known[hits]
     out = []
     for k, n in enumerate(counts.tolist()):
         a, b = bounds[k], bounds[k + 1]
@@ -146,7 +154,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> M
 
     odds = log_odds("toxic", toxic) - log_odds("clean", clean)
     spread = F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior))
-    strong = _word_counts(sample).select("word", odds.alias("odds"), (odds / spread).alias("z")).where(F.abs("z") >= SIGNIFICANT)
+    certain = F.signum(odds) * F.greatest(F.abs(odds) - DOUBT * spread, F.lit(0.0))
+    strong = _word_counts(sample).select("word", certain.alias("odds")).where("odds != 0")
     rows = strong.collect() if clean and toxic else []  # words of a bounded sample
     words = np.array([r.word for r in rows], dtype=np.int64).view(np.uint64)
     order = np.argsort(words)
