@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key is hot when it holds more than 1 / MAX_HOT_KEYS of all fact rows, so
@@ -29,3 +29,17 @@ def join_splitting_hot_keys(
     hot_part = facts.join(F.broadcast(hot), key)
     cold_facts = facts.join(F.broadcast(hot.select(key)), key, "left_anti")
     return hot_part.unionByName(cold_facts.join(cold, key))
+
+
+def salted_join(facts: DataFrame, few: DataFrame, keys: list[str], spread: str | Column, how: str = "inner") -> DataFrame:
+    """Join ``facts`` to a table with ``few`` distinct keys without giving a key's facts to one task.
+
+    Every row of ``few`` is copied once per shuffle partition, and each fact
+    meets one of the copies, chosen by a hash of ``spread``. That must differ
+    between the facts of a key and stay the same when a task runs again, as an
+    id or a column of a written table does. ``how`` may be inner or left.
+    """
+    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(salts)).cast("int"))
+    copies = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
