@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from donorlens.llm import byte_network, decontamination, id_files, jaccard_join, license_scan, secret_scan, sequence_packing, toxicity, vector_search
+from donorlens.llm import byte_network, decontamination, id_files, jaccard_join, license_scan, secret_scan, sequence_packing, simhash_groups, term_pipeline, toxicity, vector_search, whitening
 from donorlens.llm.piece_encoder import tokenizer_definition
 from donorlens.session import scratch_path
 from donorlens.sources.tables import table_path
@@ -69,3 +69,24 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth vector."""
     vectors = _table(spark, sf_dir, "embeddings")
     return vector_search.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0), 20)
+
+
+def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding's place on the four main components, scaled to unit variance."""
+    grid = whitening.grid_vectors(_table(spark, sf_dir, "embeddings"))
+    model = whitening.fit_whitening(grid, 4)
+    shares = [float(v / model.total_variance) for v in model.variances] if model else []
+    explained = F.element_at(F.array(*map(F.lit, shares)).cast("array<double>"), F.col("component"))
+    n, error = (F.lit(model.rows).cast("long"), F.lit(model.identity_error)) if model else (F.lit(0).cast("long"), F.lit(0.0))
+    return whitening.whiten(grid, model).select("vec_id", "component", n.alias("n"), "deviation", "whitened", explained.alias("explained"), error.alias("identity_error"))
+
+
+def documents_for_benchmark_items(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item's words."""
+    return term_pipeline.rank_documents(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"), 50)
+
+
+def fingerprint_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents whose fingerprints differ in at most two bits."""
+    groups = simhash_groups.fingerprint_groups(_table(spark, sf_dir, "documents"), 2)
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
