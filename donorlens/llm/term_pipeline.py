@@ -131,11 +131,12 @@ def _visit(owner: int, last: int, k: int, documents: int, terms: int):
             return gains[term]
 
         all_places, all_scores = [], []
-        for item in bundle.select(["terms", "weights", "owners", "places", "scores"]).to_pylist():
+        plans = bundle.select(["terms", "weights", "owners"]).to_pylist()
+        for plan, places, scores in zip(plans, bundle.column("places"), bundle.column("scores")):
             total = np.zeros(len(lengths), dtype=np.int64)
-            total[np.array(item["places"], np.int64)] = item["scores"]
+            total[places.values.to_numpy()] = scores.values.to_numpy()
             to_come = 0
-            for term, weight, at in zip(item["terms"], item["weights"], item["owners"]):
+            for term, weight, at in zip(plan["terms"], plan["weights"], plan["owners"]):
                 if at == owner and term in rows:
                     places, gained = gain(term)
                     total[places] += weight * gained
@@ -145,14 +146,16 @@ def _visit(owner: int, last: int, k: int, documents: int, terms: int):
                 found = found[total[found] + to_come >= np.partition(total[found], -k)[-k]]
             all_places.append(found.astype(np.int32))
             all_scores.append(total[found])
+        sizes = [len(p) for p in all_places]
+        places = np.concatenate([np.zeros(0, np.int32), *all_places])
+        scores = np.concatenate([np.zeros(0, np.int64), *all_scores])
         if owner < last:
+            ends = pa.array(np.cumsum([0, *sizes]), pa.int32())
             out = bundle.drop_columns(["places", "scores"])
-            return out.append_column("places", pa.array(all_places, pa.list_(pa.int32()))).append_column("scores", pa.array(all_scores, pa.list_(pa.int64())))
-        each = np.repeat(np.arange(len(all_places)), [len(p) for p in all_places])
+            return out.append_column("places", pa.ListArray.from_arrays(ends, places)).append_column("scores", pa.ListArray.from_arrays(ends, scores))
+        item_ids = bundle.column("item_id").take(pa.array(np.repeat(np.arange(len(sizes)), sizes)))
         doc_ids = head.column("doc_ids").combine_chunks().flatten()
-        empty = [np.zeros(0, np.int64)]
-        found = pa.array(np.concatenate(empty + all_places).astype(np.int64))
-        return pa.table({"item_id": bundle.column("item_id").take(pa.array(each)), "doc_id": doc_ids.take(found), "score": np.concatenate(empty + all_scores)})
+        return pa.table({"item_id": item_ids, "doc_id": doc_ids.take(pa.array(places)), "score": scores})
 
     return run
 
