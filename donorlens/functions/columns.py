@@ -21,8 +21,10 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def timestamp_literal(value: str | dt.datetime) -> Column:
-    """A zone-less timestamp literal."""
+def timestamp_literal(value: str | dt.datetime | Column) -> Column:
+    """A zone-less timestamp from a literal value or a column."""
+    if isinstance(value, Column):
+        return value.cast("timestamp_ntz")
     if isinstance(value, dt.datetime):
         value = value.strftime("%Y-%m-%d %H:%M:%S.%f")
     return F.lit(value).cast("timestamp_ntz")
@@ -33,7 +35,7 @@ def date_literal(value: str | dt.date) -> Column:
     return F.lit(str(value)).cast("date")
 
 
-def elapsed_days(start: str | Column, as_of: str | dt.datetime = DEFAULT_AS_OF) -> Column:
+def elapsed_days(start: str | Column, as_of: str | dt.datetime | Column = DEFAULT_AS_OF) -> Column:
     """Whole 24-hour periods from ``start`` to ``as_of``, floored (negative if later).
 
     Counts elapsed time, not midnights: 23:59 before ``as_of`` is 0 days.

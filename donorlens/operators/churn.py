@@ -149,11 +149,11 @@ def score_gift(features_df: DataFrame, gift_model, features: list[str] = FEATURE
     )
 
 
-def _threshold_counts(scored: DataFrame, label: str, score: str) -> DataFrame:
-    """Positives and negatives per score rounded to 6 decimals (at most 10^6 + 1 rows)."""
+def _threshold_counts(scored: DataFrame, label: str, score: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """Positives and negatives per score rounded to 6 decimals (at most 10^6 + 1 rows for each value of ``by``)."""
     return (
         scored.where(F.col(score).isNotNull() & F.col(label).isNotNull())
-        .groupBy(F.round(F.col(score), 6).alias("threshold"))
+        .groupBy(*by, F.round(F.col(score), 6).alias("threshold"))
         .agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
     )
 
@@ -186,16 +186,17 @@ def roc_curve(scored: DataFrame, label: str = "churn", score: str = "churn_proba
     return origin.unionByName(points)
 
 
-def roc_auc(scored: DataFrame, label: str = "churn", score: str = "churn_proba") -> DataFrame:
+def roc_auc(scored: DataFrame, label: str = "churn", score: str = "churn_proba", by: tuple[str, ...] = ()) -> DataFrame:
     """Area under the ROC curve: P(random positive outscores random negative), ties 1/2.
 
-    One row (n_pos, n_neg, auc); auc is null when a class is absent.
+    One row (n_pos, n_neg, auc), or one for each value of the columns ``by``;
+    auc is null when a class is absent.
     """
-    g = _threshold_counts(scored, label, score)
-    above = Window.orderBy(F.desc("threshold")).rowsBetween(Window.unboundedPreceding, -1)
+    g = _threshold_counts(scored, label, score, by)
+    above = Window.partitionBy(*by).orderBy(F.desc("threshold")).rowsBetween(Window.unboundedPreceding, -1)
     pairs = g.withColumn("_pos_above", F.coalesce(F.sum("pos").over(above), F.lit(0)))
     wins = F.sum(F.col("neg").cast("double") * (F.col("_pos_above").cast("double") + F.col("pos").cast("double") / 2.0))
-    agg = pairs.agg(
+    agg = pairs.groupBy(*by).agg(
         F.coalesce(F.sum("pos"), F.lit(0)).cast("bigint").alias("n_pos"),
         F.coalesce(F.sum("neg"), F.lit(0)).cast("bigint").alias("n_neg"),
         wins.alias("_wins"),
@@ -204,7 +205,7 @@ def roc_auc(scored: DataFrame, label: str = "churn", score: str = "churn_proba")
         (F.col("n_pos") > 0) & (F.col("n_neg") > 0),
         F.col("_wins") / (F.col("n_pos").cast("double") * F.col("n_neg").cast("double")),
     )
-    return agg.select("n_pos", "n_neg", auc.alias("auc"))
+    return agg.select(*by, "n_pos", "n_neg", auc.alias("auc"))
 
 
 def feature_importance(spark, churn_model, features: list[str] = FEATURES) -> DataFrame:

@@ -114,9 +114,15 @@ def donor_features(
             _latest_dated("amount").alias("last_amount"),
         )
     )
+    return _with_features(rolled, as_of, churn_days)
+
+
+def _with_features(rolled: DataFrame, as_of: str | dt.datetime | F.Column, churn_days: int, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Features of donors with total_cents, tx_count, first_date, last_date and last_amount; ``keep`` names further columns."""
     total = F.col("total_cents").cast("double") / F.lit(100.0)
     months = F.greatest(F.lit(1), month_offset("first_date", "last_date") + F.lit(1)).cast("int")
     out = rolled.select(
+        *keep,
         "user_id",
         total.alias("total_amount"),
         F.col("tx_count").cast("bigint").alias("tx_count"),
@@ -133,6 +139,49 @@ def donor_features(
     return out.dropna(subset=["avg_amount", "recency", "frequency", "last_amount"])
 
 
+def donor_features_at(payments: DataFrame, dates: list[dt.date], active_days: int = 90) -> DataFrame:
+    """``donor_features`` as they stood at 00:00 on each of ``dates``, with what happened next.
+
+    Only payments dated before a date count for it, and only donors whose last
+    gift is at most ``active_days`` whole days old. Adds ``cutoff`` (the date)
+    and ``churned``: 1 if the donor has no payment from then until before
+    ``active_days`` days later. Columns churn and recency are as of the cutoff.
+
+    All dates share one pass: payments are summed per donor and stretch of time
+    between two dates, and running totals over these few rows give every date's state.
+    """
+    days = F.array(*[F.lit(d) for d in sorted(set(dates))])
+    moments = F.transform(days, lambda d: d.cast("timestamp_ntz"))
+    # the number of dates up to the payment, which is the place of the first date after it
+    stretch = F.size(F.filter(moments, lambda m: m <= F.col("create_date"))).alias("stretch")
+    dated = payments.where(F.col("user_id").isNotNull() & F.col("create_date").isNotNull())
+    sums = distinct_payments(dated).groupBy("user_id", stretch).agg(
+        F.sum(cents("amount")).alias("c"),
+        F.count("amount").alias("n"),
+        F.min("create_date").alias("first"),
+        F.max("create_date").alias("last_date"),
+        _latest_dated("amount").alias("last_amount"),
+    )
+    in_time = Window.partitionBy("user_id").orderBy("stretch")
+    states = sums.select(
+        "user_id",
+        "stretch",
+        F.sum("c").over(in_time).alias("total_cents"),
+        F.sum("n").over(in_time).alias("tx_count"),
+        F.min("first").over(in_time).alias("first_date"),
+        "last_date",
+        "last_amount",
+        F.lead("stretch").over(in_time).alias("until"),
+        F.lead("first").over(in_time).alias("next_gift"),
+    )
+    # a state holds at all dates up to the donor's next gift
+    held = F.slice(days, F.col("stretch") + 1, F.coalesce("until", F.lit(len(set(dates)))) - F.col("stretch"))
+    at_dates = states.withColumn("cutoff", F.explode(held))
+    gone = F.col("next_gift").isNull() | (F.col("next_gift") >= F.date_add("cutoff", active_days).cast("timestamp_ntz"))
+    features = _with_features(at_dates.withColumn("churned", gone.cast("int")), F.col("cutoff"), active_days, ("cutoff", "churned"))
+    return features.where(F.col("recency") <= active_days)
+
+
 def rank_top(df: DataFrame, order: list, k: int, rank_name: str) -> DataFrame:
     """The first ``k`` rows in ``order`` with a 1-based rank column.
 

@@ -20,6 +20,7 @@ from donorlens.functions.columns import DEFAULT_AS_OF
 from donorlens.operators import campaigns as camp
 from donorlens.operators import (
     churn,
+    churn_backtest,
     cohorts,
     donors,
     explore,
@@ -124,6 +125,27 @@ def churn_scoring_job(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_
     return run.save("scores", scored.select(*columns))
 
 
+def churn_backtest_job(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cutoffs: tuple[str, ...] = ("2026-01-01", "2026-04-01", "2026-07-01", "2026-10-01"),
+) -> DataFrame:
+    """How well churn could be predicted at past dates: scores from earlier payments beside what donors then did.
+
+    Writes the features, the scores and the area under the ROC curve per
+    cutoff; returns the scores of all donors who gave in the 90 days before each cutoff.
+    """
+    run = JobRun(spark, data_dir, out_dir, "churn_backtest", cutoffs=cutoffs)
+    payments = read_table(spark, data_dir, "payments")
+    days = [dt.date.fromisoformat(c) for c in cutoffs]
+    first = payments.agg(F.to_date(F.min("create_date"))).first()[0]
+    features = run.save("features", donors.donor_features_at(payments, churn_backtest.training_dates(days, first)))
+    scores = run.finished("scores") or run.save("scores", churn_backtest.backtest_scores(features, days))
+    run.save("roc_auc", churn.roc_auc(scores, "churned", by=("cutoff",)))
+    return scores
+
+
 def at_risk_export(
     spark: SparkSession,
     data_dir: str,
