@@ -16,6 +16,7 @@ of in-sample residuals and widens with the distance past the last day.
 
 from __future__ import annotations
 
+import datetime as dt
 import sys
 
 import numpy as np
@@ -132,3 +133,70 @@ def single_forecast(series: DataFrame, horizon: int) -> DataFrame:
     if series.limit(2).count() < 2:
         raise ValueError("a forecast needs at least two days of history")
     return forecast(series, horizon)
+
+
+def forecasts_from(series: DataFrame, cutoffs: list[dt.date], horizon: int) -> DataFrame:
+    """Forecasts of the ``horizon`` days after each cutoff from the days of ``series`` (ds, y) up to it.
+
+    Columns: cutoff, ds, y (what came about, null if ``series`` has no such
+    day), yhat, yhat_lower, yhat_upper. A cutoff with fewer than two days of
+    history gives no rows. The series is reduced to one row per day, so each
+    cutoff is one small fit, and all run in parallel.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    days = F.array(*[F.lit(c) for c in sorted(set(cutoffs))])
+    known = series.select(F.explode(F.filter(days, lambda c: c >= F.col("ds"))).alias("cutoff"), "ds", F.col("y").cast("double").alias("y"))
+
+    def fit(key: tuple, history: pd.DataFrame) -> pd.DataFrame:
+        cutoff = key[0]
+        if len(history) < 2:
+            return pd.DataFrame(columns=["cutoff", "ds", "yhat", "yhat_lower", "yhat_upper"])
+        quiet_days = (cutoff - history["ds"].max()).days
+        ahead = fit_forecast(history[["ds", "y"]], quiet_days + horizon).tail(horizon)
+        return ahead.assign(cutoff=cutoff)[["cutoff", "ds", "yhat", "yhat_lower", "yhat_upper"]]
+
+    ahead = known.groupBy("cutoff").applyInPandas(fit, "cutoff date, ds date, yhat double, yhat_lower double, yhat_upper double")
+    return ahead.join(series.select("ds", "y"), "ds", "left").select("cutoff", "ds", "y", "yhat", "yhat_lower", "yhat_upper")
+
+
+def practice_days(cutoffs: list[dt.date], memory_days: int = 365, every: int = 15) -> list[dt.date]:
+    """Days before the cutoffs, ``every`` so many, from which forecasts are made to learn their errors."""
+    return sorted({c - dt.timedelta(days=back) for c in cutoffs for back in range(every, memory_days + 1, every)})
+
+
+def with_learned_intervals(
+    ahead: DataFrame, practice: DataFrame, share: float = 0.8, memory_days: int = 365, near: int = 15
+) -> DataFrame:
+    """``ahead`` with intervals as wide as earlier forecasts were wrong at a similar distance.
+
+    Both tables come from ``forecasts_from``. An error of ``practice`` counts
+    for a cutoff if its day had passed by then and its forecast was made in the
+    ``memory_days`` before. Errors are taken relative to the mean forecast made
+    the same day, as they grow with the donations. The interval holds ``share``
+    of the errors at distances up to ``near`` days apart. Where there are none, it stays as it was.
+    """
+    def level(df: DataFrame) -> DataFrame:
+        return df.groupBy("cutoff").agg(F.greatest(F.abs(F.avg("yhat")), F.lit(0.01)).alias("level"))
+
+    made = practice.where(F.col("y").isNotNull()).join(level(practice), "cutoff").select(
+        F.col("cutoff").alias("made_on"), "ds", F.datediff("ds", "cutoff").alias("distance"), (F.abs(F.col("y") - F.col("yhat")) / F.col("level")).alias("error")
+    )
+    scales = level(ahead)
+    usable = (F.col("ds") <= F.col("cutoff")) & (F.col("made_on") >= F.date_sub("cutoff", memory_days))
+    # both sides have a row per day at most, whatever the number of payments
+    seen = made.join(F.broadcast(scales), usable).withColumn("days", F.explode(F.sequence(F.col("distance") - near, F.col("distance") + near)))
+    widths = seen.groupBy("cutoff", "days").agg((F.percentile("error", F.lit(share)) * F.first("level")).alias("width"))
+    return ahead.withColumn("days", F.datediff("ds", "cutoff")).join(widths, ["cutoff", "days"], "left").select(
+        "cutoff",
+        "ds",
+        "y",
+        "yhat",
+        F.coalesce(F.col("yhat") - F.col("width"), "yhat_lower").alias("yhat_lower"),
+        F.coalesce(F.col("yhat") + F.col("width"), "yhat_upper").alias("yhat_upper"),
+    )
+
+
+def interval_coverage(ahead: DataFrame) -> DataFrame:
+    """Per cutoff: days that came about and the share of them inside the interval."""
+    inside = F.col("y").between(F.col("yhat_lower"), F.col("yhat_upper"))
+    return ahead.where(F.col("y").isNotNull()).groupBy("cutoff").agg(F.count(F.lit(1)).alias("days"), F.avg(inside.cast("double")).alias("inside_share"))

@@ -68,6 +68,29 @@ def bi_dashboard_refresh(
     return run.save("kpi_scorecard", kpi.kpi_scorecard(summary))
 
 
+def donation_outlook_job(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cutoffs: tuple[str, ...] = ("2025-12-31", "2026-03-31", "2026-06-30", "2026-09-30"),
+    horizon: int = 90,
+) -> DataFrame:
+    """Donation forecasts from past days and from the last one, with intervals learned from earlier forecasts' errors.
+
+    Writes the daily totals, the forecasts made for practice, the outlook and
+    the share of days inside its intervals; returns the outlook.
+    """
+    run = JobRun(spark, data_dir, out_dir, "outlook", cutoffs=cutoffs, horizon=horizon)
+    daily = run.save("daily_donation_totals", trends.daily_donation_totals(read_table(spark, data_dir, "payments")))
+    last = daily.agg(F.max("ds")).first()[0]
+    days = [dt.date.fromisoformat(c) for c in cutoffs] + ([last] if last else [])
+    practice = run.save("practice_forecasts", forecasting.forecasts_from(daily, forecasting.practice_days(days), horizon))
+    ahead = forecasting.forecasts_from(daily, days, horizon)
+    outlook = run.save("outlook", forecasting.with_learned_intervals(ahead, practice))
+    run.save("interval_coverage", forecasting.interval_coverage(outlook))
+    return outlook
+
+
 def campaign_analysis_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, horizon: int = 30) -> DataFrame:
     """Campaign table (Parquet and headered CSV), daily series, forecast and correlations."""
     run = JobRun(spark, data_dir, out_dir, "campaigns", horizon=horizon)

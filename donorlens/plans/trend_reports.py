@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from donorlens.functions.columns import cents, day_of
 from donorlens.operators import cohorts, forecasting, trends
 from donorlens.operators.donors import distinct_payments
+from donorlens.session import checkpoint_root
 from donorlens.sources.tables import read_table
 
 
@@ -83,3 +86,16 @@ def donation_forecast_by_role(spark: SparkSession, data_dir: str, horizon: int =
         (F.coalesce(F.sum("c"), F.lit(0)).cast("double") / F.lit(100.0)).alias("y")
     )
     return forecasting.forecast(series, horizon, by=["user_role"])
+
+
+def donation_forecast_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    cutoffs: tuple[str, ...] = ("2025-12-31", "2026-03-31", "2026-06-30", "2026-09-30"),
+    horizon: int = 90,
+) -> DataFrame:
+    """Forecasts made from past days beside the totals that came about."""
+    checkpoint_root(spark)
+    daily = trends.daily_donation_totals(_payments(spark, data_dir)).checkpoint()
+    ahead = forecasting.forecasts_from(daily, [dt.date.fromisoformat(c) for c in cutoffs], horizon)
+    return ahead.where(F.col("y").isNotNull())
