@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -25,6 +25,7 @@ from donorlens.functions.columns import (
     month_offset,
     ratio,
 )
+from donorlens.session import checkpoint_root
 
 
 def distinct_payments(payments: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def distinct_payments(payments: DataFrame) -> DataFrame:
     return payments.dropDuplicates(["id"])
 
 
-def _latest_dated(value: str) -> F.Column:
+def _latest_dated(value: str) -> Column:
     """Value on the latest dated row; timestamp ties go to the highest id."""
     order = F.when(F.col("create_date").isNotNull(), F.struct("create_date", "id"))
     return F.max_by(value, order)
@@ -60,7 +61,11 @@ def donor_stats(payments: DataFrame, users: DataFrame, as_of: str | dt.datetime
 
     Unknown payer ids stay, with a null role and tenure.
     """
-    totals = donor_totals(payments)
+    return stats_of_totals(donor_totals(payments), users, as_of)
+
+
+def stats_of_totals(totals: DataFrame, users: DataFrame, as_of: str | dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """``donor_stats`` from rows like those of ``donor_totals``."""
     people = users.select(
         F.col("id").alias("user_id"),
         "user_role",
@@ -117,7 +122,7 @@ def donor_features(
     return _with_features(rolled, as_of, churn_days)
 
 
-def _with_features(rolled: DataFrame, as_of: str | dt.datetime | F.Column, churn_days: int, keep: tuple[str, ...] = ()) -> DataFrame:
+def _with_features(rolled: DataFrame, as_of: str | dt.datetime | Column, churn_days: int, keep: tuple[str, ...] = ()) -> DataFrame:
     """Features of donors with total_cents, tx_count, first_date, last_date and last_amount; ``keep`` names further columns."""
     total = F.col("total_cents").cast("double") / F.lit(100.0)
     months = F.greatest(F.lit(1), month_offset("first_date", "last_date") + F.lit(1)).cast("int")
@@ -202,6 +207,32 @@ def page(df: DataFrame, order: list, size: int, number: int, rank_name: str = "r
     return ranked.where(F.col(rank_name) > number * size)
 
 
+def ranked_table(df: DataFrame, order: list[Column], size: int) -> DataFrame:
+    """All rows of ``df`` with row_rank (from 1) and page (from 0, ``size`` rows each), laid out in ``order``.
+
+    Every task holds a range of the order, and the counts of the tasks before it
+    (a row per task) give its first rank. Written as Parquet, a page lies in one
+    or two files, and a filter on page skips all others by their statistics.
+    ``order`` must leave no ties.
+    """
+    checkpoint_root(df.sparkSession)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    # the range limits come from a sample, so the rows are placed once for the counts and the ranks
+    placed = placed.withColumn("_task", F.spark_partition_id()).withColumn("_place", F.monotonically_increasing_id()).checkpoint()
+    tasks = placed.groupBy("_task").agg(F.count(F.lit(1)).alias("_rows"), F.min("_place").alias("_first"))
+    before = F.sum("_rows").over(Window.orderBy("_task")) - F.col("_rows")
+    starts = tasks.select("_task", (before - F.col("_first")).alias("_shift"))
+    rank = F.col("_place") + F.col("_shift") + 1
+    ranked = placed.join(F.broadcast(starts), "_task").withColumn("row_rank", rank)
+    return ranked.select("row_rank", F.floor((F.col("row_rank") - 1) / size).alias("page"), *df.columns)
+
+
+def ranked_donors(donor_stats_df: DataFrame, size: int = 15) -> DataFrame:
+    """The donor table by total (compared to the cent, descending) and user id, in pages of ``size`` rows."""
+    return ranked_table(donor_stats_df, [F.desc(cents("total_donations")), F.asc("user_id")], size)
+
+
 def top_donors_by_total(payments: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` donors with the largest totals; ties to the smaller user_id."""
     totals = donor_totals(payments).select(

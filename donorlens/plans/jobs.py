@@ -35,7 +35,7 @@ from donorlens.operators import (
 from donorlens.operators import requests as req
 from donorlens.operators.sentiment import scored_feedback
 from donorlens.plans.churn_reports import scored_donors, train_models
-from donorlens.plans.runs import JobRun
+from donorlens.plans.runs import JobRun, current_output
 from donorlens.sources.csv import read_csv_with_schema
 from donorlens.sources.tables import read_table
 
@@ -68,6 +68,20 @@ def bi_dashboard_refresh(
     return run.save("kpi_scorecard", kpi.kpi_scorecard(summary))
 
 
+def donor_table_job(
+    spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF, out_dir: str | None = None, size: int = 15
+) -> DataFrame:
+    """The whole donor table in rank order, written so that any page can be opened at once (see ``donor_table_at``)."""
+    run = JobRun(spark, data_dir, out_dir, "donor_table", as_of=as_of, size=size)
+    payments, users = read_table(spark, data_dir, "payments"), read_table(spark, data_dir, "users")
+    return run.finished("donor_table") or run.save("donor_table", donors.ranked_donors(donors.donor_stats(payments, users, as_of), size))
+
+
+def donor_table_at(spark: SparkSession, out_dir: str, page: int) -> DataFrame:
+    """One page of the newest donor table that ``donor_table_job`` wrote into ``out_dir``; only files that may hold it are read."""
+    return spark.read.parquet(current_output(spark, out_dir, "donor_table")).where(F.col("page") == page).orderBy("row_rank")
+
+
 def donation_outlook_job(
     spark: SparkSession,
     data_dir: str,

@@ -2,13 +2,12 @@
 
 Payments arrive out of time order (up to 20 days late) and some are delivered
 twice. Each job de-duplicates by payment id in the stream's state, aggregates
-in update mode, and hands every micro-batch's changed rows to an update log:
-the rows are written to a folder of their own, then the batch is committed
-with a marker file. A replayed batch (after a restart from the checkpoint) is
-processed again, as Spark requires, and its new marker replaces the old one, so
-nothing is counted twice; readers take, for every key, the row from the newest
-committed batch. A log belongs to one checkpoint: batch numbers of another one
-would hide its rows, so a stream with another checkpoint is refused.
+in update mode, and adds every micro-batch's changed rows to the result as a
+part of its own (see ``sources/parts.py``). These rows are totals, not
+differences. So a batch that is processed again after a restart adds the same
+totals again, and readers take, for every key, the row from the newest part. A
+result belongs to one checkpoint: totals of a stream that starts anew would hide
+the old ones, so a stream with another checkpoint is refused.
 
 Lateness is never used to drop a row: a payment may arrive any time after its
 event time and still counts, and a re-delivered copy is recognised however
@@ -22,13 +21,13 @@ donor, or per donor.
 from __future__ import annotations
 
 import json
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from donorlens.functions.columns import cents, day_of, month_of
-from donorlens.session import file_stamps, path_exists, read_text, write_text
+from donorlens.session import file_stamps, path_exists, read_text
+from donorlens.sources.parts import add_part, newest, next_part, read_parts
 
 PAYMENTS_DDL = "id bigint, user_id bigint, create_date timestamp_ntz, amount double"
 
@@ -80,28 +79,23 @@ def month_donor_updates(stream: DataFrame) -> DataFrame:
 
 
 class UpdateLog:
-    """Committed micro-batch outputs of an update-mode query, keyed by ``keys``."""
+    """Rows that an update-mode query has changed, one part for each micro-batch, keyed by ``keys``.
+
+    The parts lie in a folder named after the stream, whose id is in its checkpoint.
+    """
 
     def __init__(self, spark: SparkSession, root: str, keys: list[str]):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = keys
 
-    def _markers(self) -> list[str]:
-        """Names of all markers (batch, attempt), in order."""
-        folder = f"{self.root}/_commits"
-        if not path_exists(self.spark, folder):
-            return []
-        return sorted(name for name, _, _ in file_stamps(self.spark, folder) if name.replace("-", "").isdigit())
-
-    def _read(self, marker: str) -> dict:
-        return json.loads(read_text(self.spark, f"{self.root}/_commits/{marker}"))
+    def _streams(self) -> list[str]:
+        return [name for name, _, _ in file_stamps(self.spark, self.root)] if path_exists(self.spark, self.root) else []
 
     def claim(self, checkpoint_dir: str) -> None:
-        """Check that the log is new or was written from ``checkpoint_dir``, whose stream id it keeps."""
+        """Check that the log is new or was written from ``checkpoint_dir``."""
         self.checkpoint_dir = checkpoint_dir.rstrip("/")
-        markers = self._markers()
-        if markers and self._read(markers[-1])["stream"] != self._stream_id():
+        if self._streams() not in ([], [self._stream_id()]):
             raise ValueError(f"{self.root} belongs to another checkpoint than {checkpoint_dir}; give the stream a new log")
 
     def _stream_id(self) -> str | None:
@@ -109,27 +103,14 @@ class UpdateLog:
         return json.loads(text)["id"] if text else None
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Write a batch's rows and commit them in place of any earlier attempt."""
-        folder = f"{self.root}/updates/{batch_id:012d}-{uuid.uuid4().hex}"
-        batch.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.parquet(folder)
-        attempt = sum(m.startswith(f"{batch_id:012d}-") for m in self._markers())
-        marker = {"batch": batch_id, "folder": folder, "stream": self._stream_id()}
-        write_text(self.spark, f"{self.root}/_commits/{batch_id:012d}-{attempt:04d}", json.dumps(marker))
-
-    def folders(self) -> list[str]:
-        """The folder of each batch's newest attempt."""
-        newest = {marker.split("-")[0]: marker for marker in self._markers()}
-        return [self._read(marker)["folder"] for marker in newest.values()]
+        """Add a batch's rows. A repeated batch comes as a newer part with the same totals."""
+        folder = f"{self.root}/{self._stream_id()}"
+        add_part(batch, folder, next_part(self.spark, folder))
 
     def current(self, ddl: str) -> DataFrame:
-        """For each key, the row from the newest committed batch."""
-        folders = self.folders()
-        if not folders:
-            return self.spark.createDataFrame([], ddl)
-        rows = self.spark.read.parquet(*folders)
-        value_cols = [c for c in rows.columns if c not in self.keys and c != "_batch"]
-        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*value_cols), F.col("_batch")).alias("_v"))
-        return latest.select(*self.keys, "_v.*")
+        """For each key, the row from the newest batch."""
+        rows = [read_parts(self.spark, f"{self.root}/{s}", ddl) for s in self._streams()]
+        return newest(rows[0], self.keys).drop("part") if rows else self.spark.createDataFrame([], ddl)
 
 
 def run_update_stream(
