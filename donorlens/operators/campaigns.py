@@ -6,10 +6,13 @@ sees one row per campaign whatever the number of reports.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from donorlens.functions.columns import cents, month_of, percent
+from donorlens.functions.columns import DEFAULT_AS_OF, cents, elapsed_days, month_of, percent, timestamp_literal
 from donorlens.operators.requests import request_brigade_lookup
 from donorlens.operators.stats import correlation_matrix
 from donorlens.operators.trends import daily_totals
@@ -124,3 +127,31 @@ def report_coverage_monthly(campaigns: DataFrame, reports: DataFrame) -> DataFra
         F.coalesce(F.sum("report_count"), F.lit(0)).cast("bigint").alias("reports"),
     )
     return out.withColumn("coverage_pct", percent("reported_campaigns", "campaigns"))
+
+
+def report_waits(campaigns: DataFrame, reports: DataFrame, as_of: str | dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Whole days from each campaign's start to its first report, or to ``as_of`` while it has none.
+
+    Columns: campaign_id, create_date, days (at least 0), reported. Campaigns
+    without a date, started later, or with only undated reports are left out.
+    """
+    now = timestamp_literal(as_of)
+    first = reports.groupBy(F.col("levy_id").alias("campaign_id")).agg(F.min("report_date").alias("first_report"), F.lit(True).alias("has_report"))
+    started = campaigns.where(F.col("create_date") < now).select(F.col("id").alias("campaign_id"), "create_date")
+    known = started.join(first, "campaign_id", "left").where(F.col("first_report").isNotNull() | F.col("has_report").isNull())
+    reported = F.coalesce(F.col("first_report") < now, F.lit(False))
+    until = F.when(reported, F.col("first_report")).otherwise(now)
+    return known.select("campaign_id", "create_date", F.greatest(elapsed_days("create_date", until), F.lit(0)).alias("days"), reported.alias("reported"))
+
+
+def waiting_curve(waits: DataFrame) -> DataFrame:
+    """Share of campaigns still without a report after so many days, young campaigns allowed for.
+
+    The product-limit estimate of Kaplan and Meier (1958): a campaign counts as
+    at risk for as long as it has been watched. One row per number of days
+    at which some campaign was reported; the windows run over one row per day.
+    """
+    by_days = waits.groupBy("days").agg(F.count(F.lit(1)).alias("n"), F.count_if("reported").alias("reported"))
+    at_risk = by_days.withColumn("at_risk", F.sum("n").over(Window.orderBy(F.desc("days")))).where("reported > 0")
+    left = F.product(1 - F.col("reported") / F.col("at_risk")).over(Window.orderBy("days"))
+    return at_risk.select("days", "at_risk", "reported", (100 * left).alias("waiting_pct"))

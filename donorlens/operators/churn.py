@@ -20,6 +20,7 @@ from pyspark.sql.window import Window
 
 from donorlens.functions.columns import DEFAULT_AS_OF, elapsed_days, in_day_range
 from donorlens.operators.donors import rank_top
+from donorlens.operators.skew import salted_join
 from donorlens.operators.stats import box_stats, equal_width_histogram
 from donorlens.session import checkpoint_root
 
@@ -66,14 +67,14 @@ def holdout_split(
     last = in_cut.withColumn("_rn", rn).where(F.col("_rn") == F.col("_need")).select(
         F.col("_cs").alias("_ls"), F.struct(F.col("_h"), F.col("_k")).alias("_last")
     )
-    bounds = cut.join(last, F.col("_cs") == F.col("_ls"), "left").drop("_ls")
-    marked = x.join(bounds, F.col("_s") == F.col("_cs"), "left")
+    bounds = cut.join(last, F.col("_cs") == F.col("_ls"), "left").drop("_ls").withColumnRenamed("_cs", "_s")
+    marked = salted_join(x, bounds, ["_s"], "_h", "left")  # a stratum may hold half of all keys
     is_test = F.coalesce(
         (F.col("_b") < F.col("_cut_b"))
         | ((F.col("_b") == F.col("_cut_b")) & (F.struct(F.col("_h"), F.col(key)) <= F.col("_last"))),
         F.lit(False),
     )
-    return marked.withColumn("is_test", is_test).drop("_s", "_cs", "_h", "_b", "_cut_b", "_need", "_last")
+    return marked.withColumn("is_test", is_test).drop("_s", "_h", "_b", "_cut_b", "_need", "_last")
 
 
 def stratified_holdout_split(features: DataFrame, seed: int = 42) -> DataFrame:

@@ -105,3 +105,29 @@ def new_vs_returning_donors(payments: DataFrame) -> DataFrame:
         (F.coalesce(new_c, F.lit(0)).cast("double") / F.lit(100.0)).alias("new_amount"),
         (F.coalesce(ret_c, F.lit(0)).cast("double") / F.lit(100.0)).alias("returning_amount"),
     )
+
+
+def cohort_lifetime_value(payments: DataFrame) -> DataFrame:
+    """Money given so far per donor of each first-payment cohort, for every month up to the latest one with payments.
+
+    Columns: cohort, period_offset, cohort_size, amount (given in that month),
+    cumulative_amount and value_per_donor. Donors who stopped giving stay in the
+    divisor. After the sums by donor and month, all tables are as small as the calendar.
+    """
+    monthly = distinct_payments(_dated_donor_payments(payments)).groupBy("user_id", month_of("create_date").alias("month")).agg(F.sum(cents("amount")).alias("c"))
+    first = F.min("month").over(Window.partitionBy("user_id"))
+    cells = monthly.withColumn("cohort", first).groupBy("cohort", "month").agg(F.sum("c").alias("c"), F.count(F.lit(1)).alias("donors"))
+    latest = F.max("month").over(Window.partitionBy())
+    # in their first month, all donors of a cohort gave
+    cohorts = cells.withColumn("latest", latest).where("month = cohort").select("cohort", F.col("donors").alias("cohort_size"), "latest")
+    months = cohorts.withColumn("month", F.explode(F.expr("sequence(cohort, latest, interval 1 month)")))
+    filled = months.join(cells.select("cohort", "month", "c"), ["cohort", "month"], "left").withColumn("c", F.coalesce("c", F.lit(0)))
+    so_far = F.sum("c").over(Window.partitionBy("cohort").orderBy("month")).cast("double") / 100.0
+    return filled.select(
+        "cohort",
+        month_offset("cohort", "month").alias("period_offset"),
+        "cohort_size",
+        (F.col("c").cast("double") / 100.0).alias("amount"),
+        so_far.alias("cumulative_amount"),
+        (so_far / F.col("cohort_size")).alias("value_per_donor"),
+    )

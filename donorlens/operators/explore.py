@@ -6,8 +6,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from donorlens.functions.columns import DEFAULT_AS_OF, cents, elapsed_days
+from donorlens.operators.donors import donor_totals
 from donorlens.operators.stats import equal_width_histogram
 from donorlens.operators.trends import daily_donation_totals
 
@@ -100,3 +102,55 @@ def role_tenure_pivot(donor_stats_df: DataFrame, bins: int = 10) -> DataFrame:
         hi.alias("hi"),
         (F.coalesce(F.col("c"), F.lit(0)).cast("double") / F.lit(100.0)).alias("total_donations"),
     )
+
+
+RUNNING = ["users", "donors", "cents", "gifts"]
+
+
+def running_tenure_sums(payments: DataFrame, users: DataFrame, as_of: str | dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Per role and day of tenure: users, donors, cents and gifts of all users with at most that tenure.
+
+    Two rows of this table answer any range of days by subtraction (see
+    ``tenure_range_totals``). It has a row per role and day at most, whatever the number of payments.
+    """
+    tenure = users.where(F.col("create_date").isNotNull()).select(F.col("id").alias("user_id"), "user_role", elapsed_days("create_date", as_of).alias("day"))
+    by_day = tenure.join(donor_totals(payments), "user_id", "left").groupBy("user_role", "day").agg(
+        F.count(F.lit(1)).alias("users"),
+        F.count("transaction_count").alias("donors"),
+        F.coalesce(F.sum("total_cents"), F.lit(0)).alias("cents"),
+        F.coalesce(F.sum("transaction_count"), F.lit(0)).alias("gifts"),
+    )
+    so_far = Window.partitionBy("user_role").orderBy("day")
+    return by_day.select("user_role", "day", *[F.sum(c).over(so_far).alias(c) for c in RUNNING])
+
+
+def tenure_range_totals(running: DataFrame, ranges: dict[tuple, tuple[int, int]], names: list[str], roles: list[str] | None = None) -> DataFrame:
+    """Figures of each role within ranges of tenure days, from ``running_tenure_sums`` alone.
+
+    ``ranges`` maps the values of the columns ``names`` to a first and a last
+    day (both included). All non-null roles are returned unless ``roles`` names some.
+    """
+    asked = F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in zip(names, key)], F.lit(lo).alias("_lo"), F.lit(hi).alias("_hi")) for key, (lo, hi) in ranges.items()])
+    chosen = running.where(F.col("user_role").isNotNull() if roles is None else F.col("user_role").isin(roles))
+    sums = F.struct(*RUNNING)
+    ends = chosen.select("user_role", "day", sums.alias("s"), F.inline(asked)).groupBy("user_role", *names).agg(
+        F.max_by("s", F.when(F.col("day") <= F.greatest("_hi", F.col("_lo") - 1), F.col("day"))).alias("upto"),
+        F.max_by("s", F.when(F.col("day") < F.col("_lo"), F.col("day"))).alias("before"),
+    )
+    users, donors, cents_, gifts = (F.coalesce(F.col(f"upto.{c}"), F.lit(0)) - F.coalesce(F.col(f"before.{c}"), F.lit(0)) for c in RUNNING)
+    total = cents_.cast("double") / 100.0
+    return ends.select(
+        "user_role",
+        *names,
+        users.alias("users"),
+        donors.alias("donors"),
+        total.alias("total_donations"),
+        gifts.alias("transaction_count"),
+        F.try_divide(total, gifts.cast("double")).alias("avg_donation"),
+    )
+
+
+def slider_ranges(first_day: int, last_day: int, marks: int = 10) -> dict[tuple[int, int], tuple[int, int]]:
+    """First and last whole day between every two of ``marks`` marks spread evenly over the tenures."""
+    width, steps = last_day - first_day, marks - 1
+    return {(a, b): (first_day - (-a * width // steps), first_day + b * width // steps) for a in range(marks) for b in range(a + 1, marks)}

@@ -31,6 +31,8 @@ WEEKLY_ORDER = 3
 YEARLY_ORDER = 10
 CHANGEPOINT_PENALTY = 10.0
 SEASONAL_PENALTY = 0.01
+PRACTICE_STEP = 15
+MEMORY_DAYS = 365
 
 
 def _design(days: np.ndarray, t0: float, span: float, changepoints: np.ndarray, weekly: bool, yearly: bool):
@@ -159,22 +161,21 @@ def forecasts_from(series: DataFrame, cutoffs: list[dt.date], horizon: int) -> D
     return ahead.join(series.select("ds", "y"), "ds", "left").select("cutoff", "ds", "y", "yhat", "yhat_lower", "yhat_upper")
 
 
-def practice_days(cutoffs: list[dt.date], memory_days: int = 365, every: int = 15) -> list[dt.date]:
-    """Days before the cutoffs, ``every`` so many, from which forecasts are made to learn their errors."""
-    return sorted({c - dt.timedelta(days=back) for c in cutoffs for back in range(every, memory_days + 1, every)})
+def practice_days(cutoffs: list[dt.date]) -> list[dt.date]:
+    """Days in the year before each cutoff, at even steps back from it, from which forecasts are made to learn their errors."""
+    return sorted({c - dt.timedelta(days=back) for c in cutoffs for back in range(PRACTICE_STEP, MEMORY_DAYS + 1, PRACTICE_STEP)})
 
 
-def with_learned_intervals(
-    ahead: DataFrame, practice: DataFrame, share: float = 0.8, memory_days: int = 365, near: int = 15
-) -> DataFrame:
+def with_learned_intervals(ahead: DataFrame, practice: DataFrame, share: float = 0.8, near: int = 15) -> DataFrame:
     """``ahead`` with intervals as wide as earlier forecasts were wrong at a similar distance.
 
     Both tables come from ``forecasts_from``. An error of ``practice`` counts
-    for a cutoff if its day had passed by then and its forecast was made in the
-    ``memory_days`` before. Errors are taken relative to the mean forecast made
+    for a cutoff if its day had passed by then and its forecast was made on one
+    of the cutoff's own practice days, so other cutoffs don't matter. Errors are taken relative to the mean forecast made
     the same day, as they grow with the donations. The interval holds ``share``
     of the errors at distances up to ``near`` days apart. Where there are none, it stays as it was.
     """
+
     def level(df: DataFrame) -> DataFrame:
         return df.groupBy("cutoff").agg(F.greatest(F.abs(F.avg("yhat")), F.lit(0.01)).alias("level"))
 
@@ -182,7 +183,8 @@ def with_learned_intervals(
         F.col("cutoff").alias("made_on"), "ds", F.datediff("ds", "cutoff").alias("distance"), (F.abs(F.col("y") - F.col("yhat")) / F.col("level")).alias("error")
     )
     scales = level(ahead)
-    usable = (F.col("ds") <= F.col("cutoff")) & (F.col("made_on") >= F.date_sub("cutoff", memory_days))
+    back = F.datediff("cutoff", "made_on")
+    usable = (F.col("ds") <= F.col("cutoff")) & back.between(1, MEMORY_DAYS) & (back % PRACTICE_STEP == 0)
     # both sides have a row per day at most, whatever the number of payments
     seen = made.join(F.broadcast(scales), usable).withColumn("days", F.explode(F.sequence(F.col("distance") - near, F.col("distance") + near)))
     widths = seen.groupBy("cutoff", "days").agg((F.percentile("error", F.lit(share)) * F.first("level")).alias("width"))

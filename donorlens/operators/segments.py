@@ -1,65 +1,77 @@
 """K-means segmentation of donors and volunteers on unscaled features.
 
-MLlib's k-means (k-means|| seeding, fixed seed) runs distributed. Its result is
-then refined with Lloyd steps until the assignment is stable, so every point is
-no farther from its own cluster's mean than from any other cluster's mean.
-Each step is one distributed pass that returns only k mean points. Centers
-enter each pass as literals, so the lineage never grows with the iterations;
-the point set is persisted for the passes and recomputed from its source if
-an executor holding it is lost. The final assignment is checkpointed, after
-which the persisted points are released.
+Points are first placed in a grid whose lines follow the values' distribution,
+and every cell is summed up. A step of the method then needs the points of few
+cells only: a cell that lies wholly nearer to one center than to all others
+joins it with its sums, and only cells that a border between clusters crosses
+have their points read. The outcome is the same as with all points, but the
+number of passes over them doesn't grow with the number of steps.
+
+The first centers come from the cells' mean points alone.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark import StorageLevel
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from donorlens.session import checkpoint_root
+from donorlens.session import scratch_path
+
+GRID_CELLS = 1 << 12  # at most; their sums are held by the driver
+
+
+def _squared_distance(features: list[str], center: np.ndarray) -> Column:
+    return sum((F.col(f) - F.lit(float(v))) * (F.col(f) - F.lit(float(v))) for f, v in zip(features, center))
 
 
-def _nearest(features: list[str], centers: list[list[float]]) -> F.Column:
+def _nearest(features: list[str], centers: np.ndarray) -> Column:
     """Index of the nearest center (first one on exact ties)."""
-    best = None
-    best_d = None
-    for idx, c in enumerate(centers):
-        d = sum((F.col(f) - F.lit(float(v))) * (F.col(f) - F.lit(float(v))) for f, v in zip(features, c))
-        if best is None:
-            best, best_d = F.lit(idx), d
-        else:
-            closer = d < best_d
-            best = F.when(closer, F.lit(idx)).otherwise(best)
-            best_d = F.when(closer, d).otherwise(best_d)
+    best, best_d = F.lit(0), _squared_distance(features, centers[0])
+    for idx, c in enumerate(centers[1:], 1):
+        d = _squared_distance(features, c)
+        closer = d < best_d
+        best = F.when(closer, F.lit(idx)).otherwise(best)
+        best_d = F.when(closer, d).otherwise(best_d)
     return best
 
 
-def _means(points: DataFrame, features: list[str], centers: list[list[float]]):
-    assigned = points.select(*features, _nearest(features, centers).alias("_c"))
-    rows = assigned.groupBy("_c").agg(F.count(F.lit(1)).alias("_n"), *[F.avg(f).alias(f) for f in features]).collect()
-    return {r["_c"]: ([float(r[f]) for f in features], r["_n"]) for r in rows}
+def _interval(value: str, edges: list[float], first: int = 0) -> Column:
+    """Which interval between the sorted ``edges`` holds the value, by halving."""
+    if not edges:
+        return F.lit(first)
+    middle = len(edges) // 2
+    return F.when(F.col(value) <= edges[middle], _interval(value, edges[:middle], first)).otherwise(
+        _interval(value, edges[middle + 1 :], first + middle + 1)
+    )
+
 
+def _with_cell(points: DataFrame, features: list[str]) -> DataFrame:
+    """``points`` with the number of their grid cell; lines lie at quantiles of each feature."""
+    steps = int(GRID_CELLS ** (1 / len(features)))
+    shares = [k / steps for k in range(1, steps)]
+    lines = points.agg(*[F.percentile_approx(f, shares).alias(f) for f in features]).first()
+    cell = F.lit(0)
+    for f in features:
+        cell = cell * steps + _interval(f, sorted(set(lines[f] or [])))
+    return points.withColumn("_cell", cell)
 
-def _same(a: list[list[float]], b: list[list[float]]) -> bool:
-    for ca, cb in zip(a, b):
-        for x, y in zip(ca, cb):
-            if not math.isclose(x, y, rel_tol=1e-12, abs_tol=1e-12):
-                return False
-    return True
 
+def _whole_cells(low: np.ndarray, high: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For boxes from ``low`` to ``high``: their nearest center, and whether all their points share it.
 
-def _farthest_point(points: DataFrame, features: list[str], centers: list[list[float]]) -> list[float]:
-    """The point farthest from its nearest center, used to reseed an empty cluster."""
-    dist = None
-    for c in centers:
-        d = sum((F.col(f) - F.lit(float(v))) * (F.col(f) - F.lit(float(v))) for f, v in zip(features, c))
-        dist = d if dist is None else F.least(dist, d)
-    row = points.select(F.max_by(F.struct(*features), dist).alias("p")).first()
-    return [float(row["p"][f]) for f in features]
+    A box lies on one side of the border between two centers if its corner
+    farthest towards the other center does.
+    """
+    middle = (low + high) / 2
+    near = ((middle[:, None] - centers) ** 2).sum(axis=2).argmin(axis=1)
+    own = centers[near][:, None]
+    corner = np.where(centers > own, high[:, None], low[:, None])
+    apart = ((corner - centers) ** 2).sum(axis=2) > ((corner - own) ** 2).sum(axis=2)
+    apart[np.arange(len(near)), near] = True
+    return near, apart.all(axis=1) | (low == high).all(axis=1)
 
 
 def kmeans_segments(
@@ -69,37 +81,69 @@ def kmeans_segments(
 
     Returns ``key``, the ``keep`` columns as stored and ``cluster`` (INT),
     clusters numbered by ascending mean point compared feature by feature in
-    the order given.
+    the order given. No point is farther from its own cluster's mean than from another's.
     """
-    checkpoint_root(df.sparkSession)
+    spark = df.sparkSession
     kept = [F.col(c).alias(f"_keep_{c}") for c in keep]
-    points = df.select(key, *kept, *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in features])
-    points = points.persist(StorageLevel.MEMORY_AND_DISK)
-    distinct_points = points.select(*features).distinct().limit(k).count()
-    k_eff = max(1, min(k, distinct_points))
-    vec = VectorAssembler(inputCols=features, outputCol="_features").transform(points)
-    model = KMeans(k=k_eff, seed=seed, featuresCol="_features", maxIter=50, tol=0.0).fit(vec)
-    centers = [[float(x) for x in c] for c in model.clusterCenters()]
+    raw_path, path = scratch_path(spark, "points"), scratch_path(spark, "points-by-cell")
+    df.select(key, *kept, *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in features]).write.parquet(raw_path)
+    # in order of cells, so that a filter on them skips most of the files
+    _with_cell(spark.read.parquet(raw_path), features).repartitionByRange("_cell", key).sortWithinPartitions("_cell").write.parquet(path)
+    points = spark.read.parquet(path)
+
+    cells = points.groupBy("_cell").agg(
+        F.count(F.lit(1)).cast("double").alias("_n"), *[g(f).alias(f"{g.__name__}_{f}") for g in (F.sum, F.min, F.max) for f in features]
+    ).orderBy("_cell").toPandas()
+    if cells.empty:
+        return df.select(key, *keep, F.lit(0).alias("cluster"))
+    count, numbers = cells["_n"].to_numpy(), cells["_cell"].to_numpy()
+    sums, low, high = (cells[[f"{g}_{f}" for f in features]].to_numpy() for g in ("sum", "min", "max"))
+    k = min(k, points.select(*features).distinct().limit(k).count())
+    means = sums / count[:, None]
+    table = spark.createDataFrame([(n, *m) for n, m in zip(count.tolist(), means.tolist())], ["_n", *features])
+    centers = _first_centers(VectorAssembler(inputCols=features, outputCol="_features").transform(table), means, count, k, seed)
+
     while True:  # every step lowers the squared distances, so the means settle
-        stats = _means(points, features, centers)
-        empty = [i for i in range(len(centers)) if i not in stats]
-        if empty:
-            centers[empty[0]] = _farthest_point(points, features, centers)
+        near, whole = _whole_cells(low, high, centers)
+        total, size = np.zeros_like(centers), np.zeros(len(centers))
+        np.add.at(total, near[whole], sums[whole])
+        np.add.at(size, near[whole], count[whole])
+        if not whole.all():
+            crossed = points.where(F.col("_cell").isin(numbers[~whole].tolist()))
+            for r in crossed.groupBy(_nearest(features, centers).alias("c")).agg(F.count(F.lit(1)).alias("n"), *[F.sum(f).alias(f) for f in features]).collect():
+                total[r.c] += [r[f] for f in features]
+                size[r.c] += r.n
+        if not size.all():  # an empty cluster starts again at the point farthest from all centers
+            centers[size.argmin()] = _farthest_point(points, features, centers)
             continue
-        new_centers = [stats[i][0] for i in range(len(centers))]
-        if _same(new_centers, centers):
-            centers = new_centers
+        moved = total / size[:, None]
+        settled = np.allclose(moved, centers, rtol=1e-12, atol=1e-12)
+        centers = moved
+        if settled:
             break
-        centers = new_centers
-    order = sorted(range(len(centers)), key=lambda i: tuple(centers[i]))
-    renumber = {old: new for new, old in enumerate(order)}
-    nearest = _nearest(features, centers)
-    mapping = F.create_map(*[x for old, new in renumber.items() for x in (F.lit(old), F.lit(new))])
-    assigned = points.select(
-        key, *[F.col(f"_keep_{c}").alias(c) for c in keep], mapping[nearest].cast("int").alias("cluster")
-    ).checkpoint(eager=True)
-    points.unpersist()
-    return assigned
+    centers = centers[np.lexsort(centers.T[::-1])]
+    return points.select(key, *[F.col(f"_keep_{c}").alias(c) for c in keep], _nearest(features, centers).alias("cluster"))
+
+
+def _first_centers(cells: DataFrame, means: np.ndarray, count: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """Centers for cells taken as single points: MLlib's seeding, then steps until they settle."""
+    model = KMeans(k=k, seed=seed, featuresCol="_features", weightCol="_n", maxIter=1).fit(cells)
+    centers = np.array(model.clusterCenters())
+    while True:
+        near = ((means[:, None] - centers) ** 2).sum(axis=2).argmin(axis=1)
+        size = np.bincount(near, count, len(centers))
+        moved = np.column_stack([np.bincount(near, count * m, len(centers)) for m in means.T]) / np.maximum(size, 1)[:, None]
+        moved[size == 0] = centers[size == 0]
+        if np.allclose(moved, centers, rtol=1e-9, atol=1e-9):
+            # with fewer cells than clusters, the rest start at one place and are moved as empty ones
+            return np.vstack([centers, np.repeat(centers[:1], k - len(centers), axis=0)])
+        centers = moved
+
+
+def _farthest_point(points: DataFrame, features: list[str], centers: np.ndarray) -> list[float]:
+    nearest = F.least(*[_squared_distance(features, c) for c in centers]) if len(centers) > 1 else _squared_distance(features, centers[0])
+    row = points.select(F.max_by(F.struct(*features), nearest).alias("p")).first()
+    return [float(row.p[f]) for f in features]
 
 
 def donor_segments(donor_stats_df: DataFrame, k: int = 4, seed: int = 42) -> DataFrame:

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from donorlens.functions.columns import col
+from donorlens.operators.skew import salted_join
 from donorlens.session import checkpoint_root
 
 
-
 def pearson(x: str | Column, y: str | Column) -> Column:
     """Pearson correlation over rows where both are non-null.
 
@@ -89,7 +89,7 @@ def exact_quantiles(vals: DataFrame, keys: list[str], probs: list[float]) -> Dat
     one huge group spans many tasks. Per-task counts (at most tasks + groups
     rows) give each task's first rank; from them the task and in-task position
     of every needed rank are found, and only those few rows (two per quantile
-    and group) are fetched back with a broadcast lookup. Rows with a null key
+    and group) are fetched back by task and position. Rows with a null key
     or value are ignored. Columns: keys..., n, q0, q1, ... in ``probs`` order.
     """
     spark = vals.sparkSession
@@ -156,6 +156,8 @@ def box_stats(df: DataFrame, keys: list[str], value: str) -> DataFrame:
 
     The (group, value) input is read by several passes, so it is written once
     as a checkpoint (which also cuts its lineage) and every pass reads that.
+    There may be only two or three groups, so the values meet salted copies of
+    their group's limits.
     """
     checkpoint_root(df.sparkSession)
     vals = df.select(*keys, F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
@@ -169,7 +171,7 @@ def box_stats(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     fences = qs.select(*keys, (F.col("q1") - F.lit(1.5) * iqr).alias("_lo"), (F.col("q3") + F.lit(1.5) * iqr).alias("_hi"))
     inside = (F.col("v") >= F.col("_lo")) & (F.col("v") <= F.col("_hi"))
     spread = (
-        vals.join(fences, keys)
+        salted_join(vals, fences, keys, F.monotonically_increasing_id())
         .groupBy(*keys)
         .agg(
             F.min(F.when(inside, F.col("v"))).alias("lower_whisker"),

@@ -30,6 +30,7 @@ class ChurnModels:
     features: DataFrame  # donor_features plus is_test (stratified by churn)
     churn_model: object
     gift_model: object
+    gift_split: DataFrame | None  # user_id and is_test as used for the gift forest
 
 
 def donor_features(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
@@ -67,7 +68,8 @@ def train_models(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF
         churn_fit = pool.submit(fit, churn.fit_churn_forest, split) if churn_forest else None
         gift_split = churn.holdout_split(gift_input, "user_id", None, 0.3, SEED, materialize=False).checkpoint(eager=True) if gift_forest else None
         gift_fit = pool.submit(fit, churn.fit_gift_forest, gift_split) if gift_forest else None
-        return ChurnModels(split, churn_fit and churn_fit.result(), gift_fit and gift_fit.result())
+        gift_sides = gift_split.select("user_id", "is_test") if gift_forest else None
+        return ChurnModels(split, churn_fit and churn_fit.result(), gift_fit and gift_fit.result(), gift_sides)
 
 
 def scored_donors(models: ChurnModels) -> DataFrame:

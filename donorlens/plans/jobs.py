@@ -68,6 +68,28 @@ def bi_dashboard_refresh(
     return run.save("kpi_scorecard", kpi.kpi_scorecard(summary))
 
 
+def analytics_filter_job(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Donation figures per role for every range between two marks of the tenure slider.
+
+    Writes ``running_sums``, from which ``explore.tenure_range_totals`` answers
+    any other roles and days without reading the payments again.
+    """
+    run = JobRun(spark, data_dir, out_dir, "analytics_filter", as_of=as_of)
+    payments, users = read_table(spark, data_dir, "payments"), read_table(spark, data_dir, "users")
+    running = run.save("running_sums", explore.running_tenure_sums(payments, users, as_of))
+    days = running.agg(F.min("day").alias("first"), F.max("day").alias("last")).first()
+    ranges = explore.slider_ranges(days.first or 0, days.last or 0)
+    return run.save("slider_ranges", explore.tenure_range_totals(running, ranges, ["from_mark", "to_mark"]))
+
+
+def report_waiting_job(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """How long donors wait for a campaign's first report; campaigns still without one are written as CSV."""
+    run = JobRun(spark, data_dir, out_dir, "report_waiting", as_of=as_of)
+    waits = run.save("waits", camp.report_waits(read_table(spark, data_dir, "campaigns"), read_table(spark, data_dir, "reports"), as_of))
+    run.save_csv("waiting_campaigns_csv", waits.where("not reported").select("campaign_id", "create_date", "days"))
+    return run.save("waiting_curve", camp.waiting_curve(waits))
+
+
 def donor_table_job(
     spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF, out_dir: str | None = None, size: int = 15
 ) -> DataFrame:

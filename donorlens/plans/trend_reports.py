@@ -99,3 +99,8 @@ def donation_forecast_backtest(
     daily = trends.daily_donation_totals(_payments(spark, data_dir)).checkpoint()
     ahead = forecasting.forecasts_from(daily, [dt.date.fromisoformat(c) for c in cutoffs], horizon)
     return ahead.where(F.col("y").isNotNull())
+
+
+def cohort_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money given per donor of each first-payment cohort, month by month since joining."""
+    return cohorts.cohort_lifetime_value(_payments(spark, data_dir))

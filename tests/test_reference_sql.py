@@ -12,11 +12,12 @@ from donorlens.plans import (
     feedback_reports,
     jobs,
     quality_reports,
+    refresh,
     request_reports,
     trend_reports,
 )
 
-MODULES = [donor_reports, trend_reports, request_reports, campaign_reports, feedback_reports, churn_reports, quality_reports, jobs]
+MODULES = [donor_reports, trend_reports, request_reports, campaign_reports, feedback_reports, churn_reports, quality_reports, jobs, refresh]
 
 
 def plan_function(name):
