@@ -1,15 +1,14 @@
 """Token ids in compressed files: one canonical Huffman code for the whole corpus.
 
-Format: a folder ``bucket=N`` for each range of doc_id, in ascending order,
-holding Parquet rows in ascending doc_id order:
+Format: ``code`` has one Parquet row with the code's lengths, a byte for each
+id, from which the codes follow. ``ids`` has a folder ``bucket=N`` for each range
+of doc_id, in ascending order, with Parquet rows in ascending doc_id order:
 
 - ``doc_id``, ``n_tokens``;
 - ``bucket_start``: ids of the bucket's documents before this one;
 - ``bits``: the document's codes, first bit highest, padded to a whole byte;
 - ``checkpoints``: little-endian 32-bit bit offsets of every ``BLOCK``-th id,
   so that blocks can be decoded apart from one another.
-
-A reader needs the code's lengths (``code_lengths``), from which the codes follow.
 """
 
 from __future__ import annotations
@@ -172,8 +171,8 @@ def id_counts(ids: DataFrame, symbols: int) -> np.ndarray:
     return out
 
 
-def write_id_files(docs: DataFrame, tokenizer: str, end_id: int, path: str) -> np.ndarray:
-    """Tokenize ``docs`` (doc_id, text), write them to ``path`` in this format, return the code lengths.
+def write_id_files(docs: DataFrame, tokenizer: str, end_id: int, path: str) -> None:
+    """Tokenize ``docs`` (doc_id, text) and write them to ``path`` in this format.
 
     A null text is empty, so its only id is ``end_id``. Documents without a
     doc_id come first; repeated ids keep all their rows. Other columns are ignored.
@@ -208,16 +207,16 @@ def write_id_files(docs: DataFrame, tokenizer: str, end_id: int, path: str) -> n
     packed = ids.mapInArrow(run, "bucket int, doc_id long, n_tokens long, bits binary, checkpoints binary")
     before = Window.partitionBy("bucket").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, -1)
     files = packed.withColumn("bucket_start", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
-    files.write.option("compression", "none").partitionBy("bucket").parquet(path)
-    return lengths
+    files.write.option("compression", "none").partitionBy("bucket").parquet(f"{path}/ids")
+    spark.createDataFrame([(bytearray(lengths.tobytes()),)], "lengths binary").write.parquet(f"{path}/code")
 
 
-def read_id_files(spark: SparkSession, path: str, lengths: np.ndarray) -> DataFrame:
+def read_id_files(spark: SparkSession, path: str) -> DataFrame:
     """doc_id, start (ids of all documents before it), n_tokens and ids_crc32, decoded from the files.
 
     ``ids_crc32`` is the unsigned CRC-32 of the ids as little-endian 32-bit integers.
     """
-    code = Code(lengths)
+    code = Code(np.frombuffer(spark.read.parquet(f"{path}/code").first().lengths, np.uint8))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = code.table()
@@ -234,7 +233,7 @@ def read_id_files(spark: SparkSession, path: str, lengths: np.ndarray) -> DataFr
             crc = [zlib.crc32(raw[a:b]) for a, b in zip((stops - n * 4).tolist(), stops.tolist())]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("bucket", "doc_id", "bucket_start", "n_tokens")), pa.array(crc, pa.int64())], names=["bucket", "doc_id", "bucket_start", "n_tokens", "ids_crc32"])
 
-    stored = spark.read.schema("doc_id long, n_tokens long, bits binary, checkpoints binary, bucket_start long, bucket int").parquet(path)
+    stored = spark.read.schema("doc_id long, n_tokens long, bits binary, checkpoints binary, bucket_start long, bucket int").parquet(f"{path}/ids")
     decoded = stored.mapInArrow(run, "bucket int, doc_id long, bucket_start long, n_tokens long, ids_crc32 long")
     # one row per bucket, so one task can add them up
     totals = stored.groupBy("bucket").agg(F.sum("n_tokens").alias("total"))

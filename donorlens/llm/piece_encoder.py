@@ -79,7 +79,7 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their strings are ordinary text
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.word_ends = bool(self.tokenizer.model.end_of_word_suffix)
         self._forget()
 
@@ -115,7 +115,25 @@ class PieceEncoder:
         self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.uint32))
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of all texts in order, and the number of ids of each text."""
+        """All ids of all texts in order, and the number of ids of each text.
+
+        The library gives strings such as end marks an id of their own. The few
+        texts that hold one are encoded in full.
+        """
+        text = column.fill_null("")
+        marked = np.zeros(len(text), dtype=bool)
+        for mark in self.special:
+            marked |= pc.match_substring(text, mark).to_numpy(zero_copy_only=False)
+        if not marked.any():
+            return self._encode_pieces(text)
+        ids, lengths = self._encode_pieces(pc.if_else(pa.array(marked), "", text))
+        whole = [x.ids for x in self.tokenizer.encode_batch_fast(text.filter(pa.array(marked)).to_pylist(), add_special_tokens=False)]
+        sizes = np.fromiter(map(len, whole), np.int64, len(whole))
+        places = np.repeat((np.cumsum(lengths) - lengths)[marked], sizes)
+        lengths[marked] = sizes
+        return np.insert(ids, places, np.fromiter(chain.from_iterable(whole), np.uint32)), lengths
+
+    def _encode_pieces(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = text_view(column)
         starts = cut_places(data, offsets)
         if not len(starts):

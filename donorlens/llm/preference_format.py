@@ -47,7 +47,8 @@ def preference_examples(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
     """pair_id, shared_turns, prompt, chosen, rejected, chosen_spans and rejected_spans.
 
     Both tables have pair_id, turn, role and text; other columns are ignored.
-    Turns are equal if role and text are, nulls included. Rows without pair_id
+    Each side's turns are compared in order, whatever their numbers. Turns are
+    equal if role and text are, nulls included. Rows without pair_id
     or turn are left out. Where a turn is repeated, its first row by role and
     text counts. A side without turns, or equal to the prompt, has an empty
     completion. One pair's turns are gathered in one row, as its example is.
@@ -55,19 +56,14 @@ def preference_examples(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
     said = F.struct(F.col("role").cast("string").alias("role"), F.col("text").cast("string").alias("text"))
     sides = [df.select("pair_id", "turn", said.alias("said"), F.lit(side).alias("side")) for side, df in enumerate((chosen, rejected))]
     rows = sides[0].unionAll(sides[1]).where("pair_id is not null and turn is not null")
-    aligned = rows.groupBy("pair_id", "turn").agg(*[F.min(F.when(F.col("side") == side, F.col("said"))).alias(name) for side, name in enumerate(("c", "r"))])
-    pairs = aligned.groupBy("pair_id").agg(F.array_sort(F.collect_list(F.struct("turn", "c", "r"))).alias("turns"))
-    differs = F.transform("turns", lambda t: ~t["c"].eqNullSafe(t["r"]))
-    first = F.array_position(differs, True)
-    shared = F.when(first > 0, first - 1).otherwise(F.size("turns")).cast("int")
-
-    def rest(side: str) -> Column:
-        after = F.slice("turns", F.col("shared_turns") + 1, F.size("turns"))
-        return F.filter(F.transform(after, lambda t: t[side]), lambda t: t.isNotNull())
-
-    split = pairs.withColumn("shared_turns", shared).select(
-        "pair_id", "shared_turns", F.transform(F.slice("turns", 1, F.col("shared_turns")), lambda t: t["c"]).alias("prompt"), rest("c").alias("c"), rest("r").alias("r")
-    )
+    single = rows.groupBy("pair_id", "turn", "side").agg(F.min("said").alias("said"))
+    in_order = [F.array_sort(F.collect_list(F.when(F.col("side") == side, F.struct("turn", "said")))).alias(name) for side, name in enumerate("cr")]
+    pairs = single.groupBy("pair_id").agg(*in_order).select("pair_id", *[F.transform(name, lambda t: t["said"]).alias(name) for name in "cr"])
+    # the shorter side is filled up with nulls, which no turn equals
+    first = F.array_position(F.zip_with("c", "r", lambda c, r: ~c.eqNullSafe(r)), True)
+    shared = F.when(first > 0, first - 1).otherwise(F.size("c")).cast("int")
+    rest = [F.slice(side, F.col("shared_turns") + 1, F.size(side)).alias(side) for side in "cr"]
+    split = pairs.withColumn("shared_turns", shared).select("pair_id", "shared_turns", F.slice("c", 1, F.col("shared_turns")).alias("prompt"), *rest)
     return split.select(
         "pair_id",
         "shared_turns",

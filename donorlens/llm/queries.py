@@ -18,8 +18,8 @@ def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 def compressed_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token ids of all documents, written to compressed files and read back from them."""
     path = scratch_path(spark, "id-files")
-    lengths = id_files.write_id_files(_table(spark, sf_dir, "documents"), tokenizer_definition("word_bpe_49k.json"), 2, path)
-    return id_files.read_id_files(spark, path, lengths)
+    id_files.write_id_files(_table(spark, sf_dir, "documents"), tokenizer_definition("word_bpe_49k.json"), 2, path)
+    return id_files.read_id_files(spark, path)
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
