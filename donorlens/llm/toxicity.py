@@ -49,10 +49,11 @@ def segments(positions: list[int], scores: list[float]) -> list[tuple[int, int,
     """All maximal-scoring segments (first word, last word, score) of a text.
 
     Only scored words are listed; each word between them costs
-    ``NEUTRAL_COST``. Every item is pushed and merged at most once, so the
-    time is linear.
+    ``NEUTRAL_COST``. Every segment keeps a link to the nearest earlier one
+    that begins lower. So segments in between are not looked at again, and
+    the time is linear.
     """
-    found: list[tuple[int, int, float, float]] = []  # first, last, total before, total after
+    found: list[tuple[int, int, float, float, int]] = []  # first, last, total before, total after, link
     total, previous = 0.0, -1
     for at, score in zip(positions, scores):
         total -= NEUTRAL_COST * (at - previous - 1)
@@ -62,17 +63,17 @@ def segments(positions: list[int], scores: list[float]) -> list[tuple[int, int,
             continue
         first, before = at, total
         total += score
+        k = len(found) - 1
         while True:
-            # nearest earlier segment that begins lower than this one
-            k = len(found) - 1
             while k >= 0 and found[k][2] >= before:
-                k -= 1
+                k = found[k][4]
             if k < 0 or found[k][3] >= total:
                 break
-            first, before = found[k][0], found[k][2]
+            first, before, k_next = found[k][0], found[k][2], found[k][4]
             del found[k:]
-        found.append((first, at, before, total))
-    return [(a, b, after - before) for a, b, before, after in found]
+            k = k_next
+        found.append((first, at, before, total, k))
+    return [(a, b, after - before) for a, b, before, after, _ in found]
 
 
 def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
