@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from donorlens.session import scratch_path
 
 GRID_CELLS = 1 << 12  # at most; their sums are held by the driver
+HELD_POINTS = 200_000  # of crossed cells, that the driver may keep; more of them are read again in every step
 
 
 def _squared_distance(features: list[str], center: np.ndarray) -> Column:
@@ -103,12 +104,23 @@ def kmeans_segments(
     table = spark.createDataFrame([(n, *m) for n, m in zip(count.tolist(), means.tolist())], ["_n", *features])
     centers = _first_centers(VectorAssembler(inputCols=features, outputCol="_features").transform(table), means, count, k, seed)
 
+    fetched, held_cells, held = np.zeros(len(count), dtype=bool), np.zeros(0, np.int64), np.zeros((0, len(features)))
     while True:  # every step lowers the squared distances, so the means settle
         near, whole = _whole_cells(low, high, centers)
         total, size = np.zeros_like(centers), np.zeros(len(centers))
         np.add.at(total, near[whole], sums[whole])
         np.add.at(size, near[whole], count[whole])
-        if not whole.all():
+        missing = ~whole & ~fetched
+        if count[fetched | missing].sum() <= HELD_POINTS:
+            if missing.any():
+                rows = points.where(F.col("_cell").isin(numbers[missing].tolist())).select("_cell", *features).toPandas()
+                held_cells, held = np.append(held_cells, rows["_cell"]), np.vstack([held, rows[features].to_numpy()])
+                fetched |= missing
+            border = held[np.isin(held_cells, numbers[~whole])]
+            own = ((border[:, None] - centers) ** 2).sum(axis=2).argmin(axis=1)
+            np.add.at(total, own, border)
+            np.add.at(size, own, 1)
+        else:
             crossed = points.where(F.col("_cell").isin(numbers[~whole].tolist()))
             for r in crossed.groupBy(_nearest(features, centers).alias("c")).agg(F.count(F.lit(1)).alias("n"), *[F.sum(f).alias(f) for f in features]).collect():
                 total[r.c] += [r[f] for f in features]

@@ -171,7 +171,9 @@ def test_salted_join_spreads_two_groups_over_all_tasks(spark):
     assert box[0].n == 4000 and (box[1].lower_whisker, box[1].upper_whisker) == (1, 7999)
 
 
-def test_kmeans_reads_few_points_after_the_first_passes(spark, monkeypatch):
+@pytest.mark.parametrize("held_points", [200_000, 0])
+def test_kmeans_reads_few_points_after_the_first_passes(spark, monkeypatch, held_points):
+    monkeypatch.setattr(segments, "HELD_POINTS", held_points)
     rng = random.Random(4)
     points = spark.createDataFrame([(k, rng.gauss(0, 1), rng.gauss(0, 1) ** 3) for k in range(20_000)], "k bigint, a double, b double")
     whole = []
