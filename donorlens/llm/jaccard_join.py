@@ -7,6 +7,11 @@ its parts, and sets that share a hash form a cell, named by the smallest set
 in it. Every linked pair is in some cell; within cells, signature trees find
 the links. Copies of a text have one set and are handled as one.
 
+Links are sought in two rounds. The first compares every set with the first
+set of the cell that it shares most parts with, which already joins most groups.
+The second compares what is left: sets of a cell that are still in different
+groups. Both rounds rule pairs out by their bitmaps before any text is fetched.
+
 Parts that got no token say nothing, yet many sets have some of them. A few
 spare parts make up for them: if either of two linked sets has no more empty
 parts than there are spare ones, they are also equal in a part with tokens. So
@@ -25,6 +30,7 @@ from pyspark.sql import functions as F
 from donorlens.llm import signature_tree
 from donorlens.llm.components import connected_components
 from donorlens.llm.text_bytes import gram_hashes, lower_ascii, mix, slices, span_hashes, text_view, word_bounds
+from donorlens.operators.skew import join_splitting_hot_keys
 from donorlens.session import scratch_path
 
 TOKEN_BITS = 50  # of a token's hash; the rest of 64 bits number the texts of a slice
@@ -147,9 +153,27 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def _cells(parts: DataFrame) -> DataFrame:
-    """cell, member: sets that share a part, under the smallest of them."""
+    """cell, member, shared: sets that share parts, and how many, under the smallest of the sets with such a part."""
     first = F.first("member").over(Window.partitionBy("part").orderBy("member"))
-    return parts.select(first.alias("cell"), "member").where("cell < member").distinct()
+    return parts.select(first.alias("cell"), "member").where("cell < member").groupBy("cell", "member").agg(F.count("*").alias("shared"))
+
+
+def _blocked(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Every left row (cell, member, component) beside every right one of its cell, in blocks of bounded size.
+
+    Returns cell, block, is_left, member, component. A block holds about
+    ``CELL_ROWS`` rows of either side; cells without left rows have none.
+    """
+    share = F.ceil(F.count("*") / CELL_ROWS)
+    plan = left.groupBy("cell").agg(share.alias("lefts")).join(right.groupBy("cell").agg(share.alias("rights")), "cell")
+
+    def dealt(rows: DataFrame, is_left: bool) -> DataFrame:
+        own, other = ("lefts", "rights") if is_left else ("rights", "lefts")
+        placed = rows.join(plan, "cell").withColumn("own", F.pmod(F.xxhash64("member"), own)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)))
+        block = F.col("own") * F.col("rights") + F.col("other") if is_left else F.col("other") * F.col("rights") + F.col("own")
+        return placed.select("cell", block.alias("block"), F.lit(is_left).alias("is_left"), "member", "component")
+
+    return dealt(left, True).unionAll(dealt(right, False))
 
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.Table]]:
@@ -172,56 +196,62 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.Ta
 
 
 def _possible(rows: DataFrame, percent: int) -> DataFrame:
-    """The rows (cell, block, anchor, member, n_shingles, bits) whose bitmap leaves a link within the cell possible.
-
-    The anchor stays wherever another row does.
-    """
+    """The rows (cell, block, is_left, member, component, n_shingles, bits) that may link with another component's on the other side of their block."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, table in _groups(batches):
-            sizes = table.column("n_shingles").to_pylist()
-            bits = [np.frombuffer(b, np.uint64) for b in table.column("bits").to_pylist()]
-            found = signature_tree.with_possible_partner([signature_tree.leaf(b, n, k) for k, (b, n) in enumerate(zip(bits, sizes))], percent)
+            columns = [table.column(c).to_pylist() for c in ("is_left", "bits", "n_shingles", "component")]
+            sides: tuple[list, list] = ([], [])
+            for k, (is_left, bits, size, component) in enumerate(zip(*columns)):
+                sides[is_left].append(signature_tree.leaf(np.frombuffer(bits, np.uint64), size, k, component))
+            found = signature_tree.with_possible_partner(*sides, percent)
             if found:
-                anchor = np.flatnonzero(table.column("anchor").to_numpy())
-                kept = table.take(pa.array(sorted(found.union(anchor.tolist()))))
-                yield from kept.select(["cell", "block", "anchor", "member"]).to_batches()
+                yield from table.take(pa.array(sorted(found))).select(["cell", "block", "is_left", "member"]).to_batches()
 
-    grouped = rows.select("cell", "block", "anchor", "member", "n_shingles", "bits").repartition("cell", "block").sortWithinPartitions("cell", "block")
-    return grouped.mapInArrow(run, "cell long, block int, anchor boolean, member long")
+    grouped = rows.select("cell", "block", "is_left", "member", "component", "n_shingles", "bits").repartition("cell", "block").sortWithinPartitions("cell", "block")
+    return grouped.mapInArrow(run, "cell long, block long, is_left boolean, member long")
 
 
 def _compare(rows: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links within each (cell, block) of ``rows`` (cell, block, anchor, member, text).
+    """Links (a, b) between the two sides of each block of ``rows`` (cell, block, is_left, member, text).
 
-    Anchors are compared with all rows. In blocks of a cell's own members, the
-    rows that no anchor reaches are then compared with all rows, and those
-    still apart from the cell's first set are returned as links to null.
+    Pairs that a block's other links already join are left out.
     """
 
-    def links(cell: int, block: int, table: pa.Table) -> Iterator[tuple]:
-        members = table.column("member").to_pylist()
-        tokens, bounds = token_sets(table.column("text").combine_chunks(), size)
-        sets = [tokens[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
-        anchors = np.flatnonzero(table.column("anchor").to_numpy()).tolist()
-        everything = list(range(len(members)))
-        found = signature_tree.Links(len(members))
-        signature_tree.join(sets, anchors, everything, percent, found)
-        if block >= 0:
-            home = found.root(anchors[0])
-            apart = [k for k in everything if found.root(k) != home]
-            signature_tree.join(sets, apart, everything, percent, found)
-            home = found.root(anchors[0])
-            yield from ((cell, members[k], None) for k in apart if found.root(k) != home)
-        yield from ((cell, members[a], members[b]) for a, b in found.found)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("cell", pa.int64()), ("a", pa.int64()), ("b", pa.int64())])
-        for cell, block, table in _groups(batches):
-            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, x)) for x in links(cell, block, table)], schema)
+        for _, _, table in _groups(batches):
+            tokens, bounds = token_sets(table.column("text").combine_chunks(), size)
+            sets = [tokens[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+            is_left = table.column("is_left").to_numpy()
+            links = signature_tree.Links(len(sets))
+            signature_tree.join(sets, np.flatnonzero(is_left).tolist(), np.flatnonzero(~is_left).tolist(), percent, links)
+            ends = np.array(links.found, dtype=np.int64).reshape(-1, 2)
+            member = table.column("member").to_numpy()
+            yield pa.RecordBatch.from_arrays([pa.array(member[ends[:, 0]]), pa.array(member[ends[:, 1]])], names=["a", "b"])
 
-    grouped = rows.select("cell", "block", "anchor", "member", "text").repartition("cell", "block").sortWithinPartitions("cell", "block")
-    return grouped.mapInArrow(run, "cell long, a long, b long")
+    grouped = rows.select("cell", "block", "is_left", "member", "text").repartition("cell", "block").sortWithinPartitions("cell", "block")
+    return grouped.mapInArrow(run, "a long, b long")
+
+
+def _links(docs: DataFrame, shingled: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) within the blocks of ``rows``, as a written table."""
+    spark = docs.sparkSession
+    signed = shingled.where("bits is not null").select(F.col("set_id").alias("member"), "n_shingles", "bits").dropDuplicates(["member"])
+    row_path, key_path, link_path = (scratch_path(spark, f"shingle-{name}") for name in ("rows", "keys", "links"))
+    _possible(rows.join(signed, "member"), percent).write.parquet(row_path)
+    rows = spark.read.schema("cell long, block long, is_left boolean, member long").parquet(row_path)
+
+    # One document stands for each set. Their keys are written first: Spark then
+    # knows their size, and broadcasts them only while they are few.
+    needed = rows.select(F.col("member").alias("set_id")).distinct()
+    chosen = shingled.join(needed, "set_id", "left_semi").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_key")).alias("doc"))
+    chosen.select(F.col("set_id").alias("member"), "doc.*").write.parquet(key_path)
+    chosen = spark.read.schema("member long, doc_id long, text_key long").parquet(key_path)
+    keyed = _keyed(docs)
+    same = keyed.doc_id.eqNullSafe(chosen.doc_id) & (keyed.text_key == chosen.text_key)
+    texts = keyed.join(chosen, same).select("member", "text").dropDuplicates(["member"])
+    _compare(rows.join(texts, "member"), size, percent).write.parquet(link_path)
+    return spark.read.schema("a long, b long").parquet(link_path)
 
 
 def similar_groups(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
@@ -242,51 +272,25 @@ def similar_groups(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFra
 
     cell_path = scratch_path(spark, "shingle-cells")
     _cells(_parts(docs, size, percent)).write.parquet(cell_path)
-    cells = spark.read.schema("cell long, member long").parquet(cell_path)
-
-    # blocks of about CELL_ROWS sets; the cell's first set goes to each of them
-    blocks = cells.groupBy("cell").agg(F.ceil(F.count("*") / CELL_ROWS).cast("int").alias("blocks"))
-    hubs = blocks.select("cell", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("anchor"), F.col("cell").alias("member"))
-    others = cells.join(blocks, "cell").select("cell", F.pmod(F.hash("member"), "blocks").alias("block"), F.lit(False).alias("anchor"), "member")
-    # within cells of one block, bitmaps already rule most rows out before texts are fetched
-    signed = shingled.where("bits is not null").select(F.col("set_id").alias("member"), "n_shingles", "bits").dropDuplicates(["member"])
-    small = blocks.where("blocks = 1").select("cell")
-    row_path = scratch_path(spark, "shingle-rows")
-    one_block = hubs.unionAll(others).join(small, "cell", "left_semi").join(signed, "member")
-    several = hubs.unionAll(others).join(small, "cell", "left_anti").select("cell", "block", "anchor", "member")
-    _possible(one_block, percent).unionAll(several).write.parquet(row_path)
-    rows = spark.read.schema("cell long, block int, anchor boolean, member long").parquet(row_path)
-
-    # one document stands for each set that is in a cell
-    needed = rows.select("member").distinct()
-    chosen = shingled.join(needed, shingled.set_id == needed.member).groupBy("member").agg(F.min(F.struct("doc_id", "text_key")).alias("doc"))
-    keyed = _keyed(docs)
-    texts = keyed.join(chosen, keyed.doc_id.eqNullSafe(chosen.doc.doc_id) & (keyed.text_key == chosen.doc.text_key)).select("member", "text")
-    text_path = scratch_path(spark, "shingle-texts")
-    texts.write.option("compression", "zstd").parquet(text_path)
-    texts = spark.read.schema("member long, text string").parquet(text_path)
-    link_path = scratch_path(spark, "shingle-links")
-    _compare(rows.join(texts, "member"), size, percent).write.parquet(link_path)
-    found = spark.read.schema("cell long, a long, b long").parquet(link_path)
-    edges = found.where("b is not null")
-
-    # Sets apart from their cell's first set may still be linked with other blocks of a large cell.
-    large = blocks.where("blocks > 1")
-    apart = found.where("b is null").select("cell", F.col("a").alias("member")).distinct().join(large, "cell")
-    if not apart.isEmpty():
-        lone = apart.withColumn("group", F.pmod(F.hash("member"), F.ceil(F.count("*").over(Window.partitionBy("cell")) / CELL_ROWS)))
-        pairs = lone.select("cell", "group", F.col("blocks")).distinct().withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        number = (-1 - F.col("group") * F.col("blocks") - F.col("block")).cast("long").alias("block")
-        left = lone.join(pairs.drop("blocks"), ["cell", "group"]).select("cell", number, F.lit(True).alias("anchor"), "member")
-        right = others.drop("anchor").join(pairs, ["cell", "block"]).select("cell", number, F.lit(False).alias("anchor"), "member")
-        more = left.unionAll(right).join(texts, "member")
-        edges = edges.unionAll(_compare(more, size, percent))
-
-    groups = connected_components(edges.select("a", "b"))
-    ids = shingled.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("least"))
-    members = ids.join(groups, ids.set_id == groups.id)
-    joined = members.select("set_id", F.min("least").over(Window.partitionBy("component")).alias("least"))
-    alone = ids.join(groups, ids.set_id == groups.id, "left_anti")
-    named = joined.unionAll(alone)
-    out = shingled.drop("text_key", "bits").join(named, "set_id", "left")
-    return out.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"))
+    cells = spark.read.schema("cell long, member long, shared long").parquet(cell_path)
+
+    nearest = cells.groupBy("member").agg(F.max_by("cell", F.struct("shared", "cell")).alias("cell")).select("cell", "member", F.col("member").alias("component"))
+    firsts = nearest.select("cell", F.col("cell").alias("member"), F.col("cell").alias("component")).distinct()
+    groups = connected_components(_links(docs, shingled, _blocked(firsts, nearest), size, percent))
+
+    own = groups.select(F.col("id").alias("member"), "component")
+    homes = groups.select(F.col("id").alias("cell"), F.col("component").alias("home"))
+    placed = cells.select("cell", "member").unionAll(cells.select("cell", F.col("cell").alias("member")).distinct()).join(own, "member", "left").join(homes, "cell", "left")
+    placed = placed.select("cell", "member", F.coalesce("component", "member").alias("component"), F.coalesce("home", "cell").alias("home"))
+    apart = placed.where("component != home").drop("home")
+    more = _links(docs, shingled, _blocked(apart, placed.drop("home")), size, percent)
+    groups = connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).unionAll(more))
+
+    # a much-copied text is one set with many rows, and a large group one component with many sets
+    ids = shingled.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("least"), F.count("*").alias("rows"))
+    members = ids.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    leasts = members.groupBy("component").agg(F.min("least").alias("component_id"), F.count("*").alias("sets"))
+    named = join_splitting_hot_keys(members.select("set_id", "rows", "component"), leasts, "component", "sets").select("set_id", "rows", "component_id")
+    rows = shingled.select("doc_id", "n_shingles", "set_id")
+    out = join_splitting_hot_keys(rows.where("n_shingles > 0"), named, "set_id", "rows").select("doc_id", "n_shingles", "component_id")
+    return out.unionAll(rows.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))

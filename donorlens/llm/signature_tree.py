@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 
 FANOUT = 8
-WORDS = 32  # of 64 bits in a bitmap
+WORDS = 32  # of 64 bits in a bitmap, at least; larger sets have two to four bits for each token
 
 
 def overlaps_enough(common: int, a: int, b: int, percent: int) -> bool:
@@ -22,7 +22,10 @@ def overlaps_enough(common: int, a: int, b: int, percent: int) -> bool:
 
 @dataclass
 class Node:
-    """``excess``: the most tokens that any one set has beyond its own distinct bits."""
+    """``excess``: the most tokens that any one set has beyond its own distinct bits.
+
+    ``group`` is what all sets under the node are known to belong to, if anything.
+    """
 
     bits: np.ndarray
     smallest: int
@@ -30,24 +33,37 @@ class Node:
     excess: int
     children: list[Node]
     item: int = -1
+    group: int | None = None
 
 
 def bitmap(tokens: np.ndarray) -> np.ndarray:
-    """Which of the bitmap's bits the tokens fall on."""
-    flags = np.zeros(WORDS * 64, dtype=np.uint8)
-    flags[(tokens % np.uint64(WORDS * 64)).astype(np.int64)] = 1
+    """Which of the bitmap's bits the tokens fall on. Its length is a power of two."""
+    size = max(WORDS * 64, 1 << (2 * len(tokens) - 1).bit_length() if len(tokens) else 0)
+    flags = np.zeros(size, dtype=np.uint8)
+    flags[(tokens % np.uint64(size)).astype(np.int64)] = 1
     return np.packbits(flags).view(np.uint64)
 
 
-def leaf(bits: np.ndarray, size: int, item: int) -> Node:
-    return Node(bits, size, size, size - int(np.bitwise_count(bits).sum()), [], item)
+def stretched(bits: np.ndarray, length: int) -> np.ndarray:
+    """The bitmap repeated up to ``length``: it still has every bit that its tokens fall on there."""
+    return bits if len(bits) == length else np.tile(bits, length // len(bits))
+
+
+def leaf(bits: np.ndarray, size: int, item: int, group: int | None = None) -> Node:
+    return Node(bits, size, size, size - int(np.bitwise_count(bits).sum()), [], item, group)
+
+
+def parent(nodes: list[Node]) -> Node:
+    length = max(len(n.bits) for n in nodes)
+    bits = np.bitwise_or.reduce([stretched(n.bits, length) for n in nodes])
+    group = nodes[0].group if len({n.group for n in nodes}) == 1 else None
+    return Node(bits, min(n.smallest for n in nodes), max(n.largest for n in nodes), max(n.excess for n in nodes), nodes, -1, group)
 
 
 def tree(nodes: list[Node]) -> Node | None:
     """A tree over the leaves, neighbours under one parent."""
     while len(nodes) > 1:
-        groups = [nodes[k : k + FANOUT] for k in range(0, len(nodes), FANOUT)]
-        nodes = [Node(np.bitwise_or.reduce([n.bits for n in g]), min(n.smallest for n in g), max(n.largest for n in g), max(n.excess for n in g), g) for g in groups]
+        nodes = [parent(nodes[k : k + FANOUT]) for k in range(0, len(nodes), FANOUT)]
     return nodes[0] if nodes else None
 
 
@@ -65,17 +81,20 @@ def may_link(a: Node, b: Node, percent: int) -> bool:
     """
     if 100 * a.largest < percent * b.smallest or 100 * b.largest < percent * a.smallest:
         return False
-    most = min(int(np.bitwise_count(a.bits & b.bits).sum()) + min(a.excess, b.excess), a.largest, b.largest)
+    length = max(len(a.bits), len(b.bits))
+    shared = int(np.bitwise_count(stretched(a.bits, length) & stretched(b.bits, length)).sum())
+    most = min(shared + min(a.excess, b.excess), a.largest, b.largest)
     return (100 + percent) * most >= percent * (a.smallest + b.smallest)
 
 
-def with_possible_partner(leaves: list[Node], percent: int) -> set[int]:
-    """Items that some other item may be linked with, as far as bitmaps and sizes tell."""
-    root, found = tree(sorted(leaves, key=lambda n: n.smallest)), set()
-    stack = [(root, root)] if root else []
+def with_possible_partner(left: list[Node], right: list[Node], percent: int) -> set[int]:
+    """Items that some item of the other side and of another group may be linked with, as far as bitmaps and sizes tell."""
+    roots = [tree(sorted(side, key=lambda n: (n.group, n.smallest))) for side in (left, right)]
+    found: set[int] = set()
+    stack = [tuple(roots)] if all(roots) else []
     while stack:
         a, b = stack.pop()
-        if not a.children and not b.children and (a.item == b.item or a.item in found and b.item in found) or not may_link(a, b, percent):
+        if a.group is not None and a.group == b.group or a.item in found and b.item in found or not may_link(a, b, percent):
             continue
         if a.children and len(a.children) >= len(b.children):
             stack.extend((x, b) for x in a.children)
