@@ -1,8 +1,8 @@
 """Secret scan with a trigram inverted index, in Spark's own functions only.
 
 Every match of a rule with fixed text must contain certain trigrams. They form
-a Boolean query: any of several words, each of which needs all its trigrams.
-The index lists, for each trigram that some rule asks for, the documents that
+a Boolean query, derived from the rule's expression: all trigrams of at least
+one of several sets. The index lists, for each trigram that some rule asks for, the documents that
 have it. Intersecting these postings gives the few documents where a rule's
 expression is run. A rule without fixed text is run on every document.
 """
@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from donorlens.llm.trigram_query import trigram_query
 from donorlens.session import scratch_path
 
 SPAN = "struct<start:int,rank:int,end:int,kind:string>"
@@ -24,32 +25,26 @@ ASSIGNED = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["'
 
 @dataclass(frozen=True)
 class Rule:
-    """An expression, the group whose length must reach ``least``, and ``any_of``, words of which each match has one.
-
-    Words are in lower case. Without words the rule has no mandatory trigram.
-    """
+    """An expression and the group whose length must reach ``least``."""
 
     kind: str
     pattern: str
     group: int = 0
     least: int = 1
-    any_of: tuple[str, ...] = ()
 
     def query(self) -> list[set[str]]:
         """Trigrams needed: all of at least one of these sets. Empty: scan everything."""
-        if not self.any_of or min(map(len, self.any_of)) < 3:
-            return []
-        return [{w[k : k + 3] for k in range(len(w) - 2)} for w in self.any_of]
+        return trigram_query(self.pattern)
 
 
 RULES = (
-    Rule("assign", ASSIGNED, 2, 6, ("password", "passwd", "secret", "token", "apikey", "api_key")),
-    Rule("access", r"AKIA[A-Z0-9]+", 0, 20, ("akia",)),
+    Rule("assign", ASSIGNED, 2, 6),
+    Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", r"[0-9a-f]{24,}+"),
     # added to the three kinds above: private keys and tokens with a fixed prefix
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1, ("private key-----",)),
-    Rule("git_token", r"gh[pousr]_[A-Za-z0-9]{36,}", 0, 1, ("ghp_", "gho_", "ghu_", "ghs_", "ghr_")),
-    Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}", 0, 1, ("xoxa-", "xoxb-", "xoxp-", "xoxr-", "xoxs-")),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("git_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
+    Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
 )
 
 
@@ -59,21 +54,21 @@ def trigrams(rules: tuple[Rule, ...]) -> list[str]:
 
 
 def trigram_postings(texts: DataFrame, wanted: list[str]) -> DataFrame:
-    """The index: each wanted trigram with the text_key of every text that has it, in any case."""
-    low = texts.select("text_key", F.lower("text").alias("low"))
+    """The index: each wanted trigram with the row_key of every text that has it, in any case."""
+    low = texts.select("row_key", F.lower("text").alias("low"))
     present = F.array_compact(F.array(*[F.when(F.contains("low", F.lit(t)), t) for t in wanted]))
-    return low.select("text_key", F.explode(present).alias("trigram")).distinct()
+    return low.select("row_key", F.explode(present).alias("trigram")).distinct()
 
 
 def candidates(postings: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
-    """text_key and, in ``kinds``, the rules whose Boolean query the text's trigrams fulfil."""
-    has = postings.groupBy("text_key").agg(F.collect_set("trigram").alias("found"))  # at most all wanted trigrams
+    """row_key and, in ``kinds``, the rules whose Boolean query the text's trigrams fulfil."""
+    has = postings.groupBy("row_key").agg(F.collect_set("trigram").alias("found"))  # at most all wanted trigrams
 
     def holds(needed: set[str]) -> Column:
         return F.size(F.array_except(F.array(*map(F.lit, sorted(needed))), "found")) == 0
 
     kinds = [F.when(reduce(Column.__or__, map(holds, rule.query())), rule.kind) for rule in rules if rule.query()]
-    return has.select("text_key", F.array_compact(F.array(*kinds)).alias("kinds")).where(F.size("kinds") > 0)
+    return has.select("row_key", F.array_compact(F.array(*kinds)).alias("kinds")).where(F.size("kinds") > 0)
 
 
 def rule_spans(rule: Rule, order: int) -> Column:
@@ -109,12 +104,15 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     Matches of one rule never overlap; those of different rules may.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
+    # The index lists rows by a hash of what they hold: copies of a text differ in
+    # their ids, so no key has many rows. Spark can't hash maps.
+    hashed = [docs[name] for name, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]
+    texts = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), F.coalesce("text", F.lit("")).alias("text"), F.xxhash64(*hashed).alias("row_key"))
     path = scratch_path(spark, "trigram-index")
     trigram_postings(texts, trigrams(rules)).write.parquet(path)
-    found = candidates(spark.read.schema("text_key long, trigram string").parquet(path), rules)
-    # equal keys of different texts could only add candidates, which are verified
-    checked = texts.select("doc", "text_key").join(found, "text_key", "left").select("doc", "kinds", F.coalesce("doc.text", F.lit("")).alias("text"))
+    found = candidates(spark.read.schema("row_key long, trigram string").parquet(path), rules)
+    # equal keys of different rows could only add candidates, which are verified
+    checked = texts.select("doc", "row_key").join(found, "row_key", "left").select("doc", "kinds", F.coalesce("doc.text", F.lit("")).alias("text"))
     none = F.array().cast(f"array<{SPAN}>")
     spans = []
     for order, rule in enumerate(rules):
