@@ -195,16 +195,47 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.Ta
         yield *key, pa.Table.from_batches(held)
 
 
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """The rows of a sorted partition in tables that cut no (cell, block), and where each of these begins."""
+
+    def table(parts: list[pa.RecordBatch]) -> tuple[pa.Table, np.ndarray]:
+        rows = pa.Table.from_batches(parts)
+        cell, block = (rows.column(c).to_numpy() for c in ("cell", "block"))
+        return rows, np.flatnonzero(np.append(True, (cell[1:] != cell[:-1]) | (block[1:] != block[:-1])))
+
+    held: list[pa.RecordBatch] = []
+    key = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        cell, block = (batch.column(c).to_numpy() for c in ("cell", "block"))
+        last = batch.num_rows - int(((cell == cell[-1]) & (block == block[-1])).sum())
+        now = (int(cell[-1]), int(block[-1]))
+        if last:
+            yield table([*held, batch.slice(0, last)])
+            held = []
+        elif held and now != key:
+            yield table(held)
+            held = []
+        held.append(batch.slice(last))
+        key = now
+    if held:
+        yield table(held)
+
+
 def _possible(rows: DataFrame, percent: int) -> DataFrame:
     """The rows (cell, block, is_left, member, component, n_shingles, bits) that may link with another component's on the other side of their block."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, table in _groups(batches):
+        for table, starts in _whole_groups(batches):
             columns = [table.column(c).to_pylist() for c in ("is_left", "bits", "n_shingles", "component")]
-            sides: tuple[list, list] = ([], [])
-            for k, (is_left, bits, size, component) in enumerate(zip(*columns)):
-                sides[is_left].append(signature_tree.leaf(np.frombuffer(bits, np.uint64), size, k, component))
-            found = signature_tree.with_possible_partner(*sides, percent)
+            leaves = [signature_tree.leaf(np.frombuffer(bits, np.uint64), size, k, component) for k, (_, bits, size, component) in enumerate(zip(*columns))]
+            found: set[int] = set()
+            for start, stop in zip(starts.tolist(), [*starts[1:].tolist(), len(leaves)]):
+                sides: tuple[list, list] = ([], [])
+                for k in range(start, stop):
+                    sides[columns[0][k]].append(leaves[k])
+                found |= signature_tree.with_possible_partner(*sides, percent)
             if found:
                 yield from table.take(pa.array(sorted(found))).select(["cell", "block", "is_left", "member"]).to_batches()
 
@@ -220,8 +251,10 @@ def _compare(rows: DataFrame, size: int, percent: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, table in _groups(batches):
-            tokens, bounds = token_sets(table.column("text").combine_chunks(), size)
-            sets = [tokens[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+            sets = []
+            for part in slices(table.to_batches(), "text", SHINGLED_BYTES):
+                tokens, bounds = token_sets(part.column("text"), size)
+                sets.extend(tokens[a:b] for a, b in zip(bounds[:-1], bounds[1:]))
             is_left = table.column("is_left").to_numpy()
             links = signature_tree.Links(len(sets))
             signature_tree.join(sets, np.flatnonzero(is_left).tolist(), np.flatnonzero(~is_left).tolist(), percent, links)
@@ -244,7 +277,8 @@ def _links(docs: DataFrame, shingled: DataFrame, rows: DataFrame, size: int, per
     # One document stands for each set. Their keys are written first: Spark then
     # knows their size, and broadcasts them only while they are few.
     needed = rows.select(F.col("member").alias("set_id")).distinct()
-    chosen = shingled.join(needed, "set_id", "left_semi").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_key")).alias("doc"))
+    firsts = shingled.groupBy("set_id").agg(F.min(F.struct("doc_id", "text_key")).alias("doc"))  # before the join: a set may have many rows
+    chosen = firsts.join(needed, "set_id", "left_semi")
     chosen.select(F.col("set_id").alias("member"), "doc.*").write.parquet(key_path)
     chosen = spark.read.schema("member long, doc_id long, text_key long").parquet(key_path)
     keyed = _keyed(docs)
