@@ -3,7 +3,8 @@
 The hold-out split hashes each key with a fixed seed, so it does not depend on
 partitioning or row order. Exact per-class test sizes come from counting keys
 per hash bucket (a table of at most 65,536 rows per class), not from sorting
-all donors. Forests train with MLlib on a checkpointed feature table.
+all donors. Forests train with MLlib on weighted groups of like donors, whose
+number is bounded by the trees' bins, however many donors there are.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from donorlens.session import checkpoint_root
 
 FEATURES = ["avg_amount", "recency", "frequency"]
 HASH_BUCKET_BITS = 16
+BINS = 128  # values of a feature that a tree tells apart
+ROWS_A_TASK = 2_000  # of training rows, at least
 
 
 def holdout_split(
@@ -87,6 +90,38 @@ def _assembled(df: DataFrame, features: list[str]) -> DataFrame:
     return VectorAssembler(inputCols=[f"_x_{f}" for f in features], outputCol="_features").transform(cast)
 
 
+def _three_digits(value: Column) -> Column:
+    """The value rounded to three significant digits, which leaves at most 900 values for each power of ten."""
+    scale = F.pow(F.lit(10.0), F.lit(2) - F.floor(F.log10(F.abs(value))))
+    return F.coalesce(F.rint(value * scale) / scale, value)
+
+
+def _grouped(train: DataFrame, features: list[str], label: str, by_label: bool) -> DataFrame:
+    """All training rows as groups of like ones: the features, ``label`` and ``_weight``, their number.
+
+    A feature's value becomes the nearest of its ``BINS`` quantiles. Trees split
+    midway between these, so they treat the values themselves in the same way.
+    Rows of a group share their label or, without ``by_label``, get its mean.
+    Tasks and order follow from the groups alone: a forest samples its rows task
+    by task, and must not depend on how the input was laid out.
+    """
+    checkpoint_root(train.sparkSession)
+    rows = train.select(*[F.col(f).cast("double").alias(f) for f in features], F.col(label).cast("double").alias(label))
+    shares = [k / (BINS - 1) for k in range(BINS)]
+    quantiles = rows.agg(*[F.percentile(_three_digits(F.col(f)), F.lit(shares)).alias(f) for f in features]).first()
+
+    def nearest(f: str) -> Column:
+        marks = sorted(set(quantiles[f] or [0.0]))
+        middles = F.array(*[F.lit((a + b) / 2) for a, b in zip(marks, marks[1:])]).cast("array<double>")
+        return F.get(F.lit(marks), F.size(F.filter(middles, lambda m: m < F.col(f)))).alias(f)
+
+    keys = [*features, label] if by_label else features
+    value = [] if by_label else [F.avg(label).alias(label)]
+    groups = rows.select(*map(nearest, features), label).groupBy(*keys).agg(*value, F.count(F.lit(1)).cast("double").alias("_weight")).checkpoint(eager=True)
+    tasks = min(train.sparkSession.sparkContext.defaultParallelism, 1 + groups.count() // ROWS_A_TASK)
+    return groups.repartition(tasks, *keys).sortWithinPartitions(*keys)
+
+
 def _binary_label(c: str) -> F.Column:
     """A 0/1 label declared as two classes, so a one-class sample still fits."""
     meta = {"ml_attr": {"type": "nominal", "num_vals": 2, "name": "_label"}}
@@ -104,9 +139,9 @@ def _without_summary(model):
 
 def fit_churn_forest(train: DataFrame, features: list[str] = FEATURES, num_trees: int = 100, seed: int = 42):
     """Fit the churn classifier (random forest) on the training rows."""
-    data = _assembled(train, features).select("_features", _binary_label("churn"))
+    data = _assembled(_grouped(train, features, "churn", True), features).select("_features", _binary_label("churn"), "_weight")
     forest = RandomForestClassifier(
-        featuresCol="_features", labelCol="_label", numTrees=num_trees, maxDepth=10, maxBins=128, seed=seed, cacheNodeIds=True,
+        featuresCol="_features", labelCol="_label", numTrees=num_trees, maxDepth=10, maxBins=BINS, seed=seed, cacheNodeIds=True, weightCol="_weight",
         probabilityCol="_prob", rawPredictionCol="_raw", predictionCol="_pred",
     )
     return _without_summary(forest.fit(data))
@@ -114,9 +149,9 @@ def fit_churn_forest(train: DataFrame, features: list[str] = FEATURES, num_trees
 
 def fit_gift_forest(train: DataFrame, features: list[str] = FEATURES, num_trees: int = 100, seed: int = 42):
     """Fit the next-gift regressor (random forest on all features) on the training rows."""
-    data = _assembled(train, features).select("_features", F.col("last_amount").cast("double").alias("_target"))
+    data = _assembled(_grouped(train, features, "last_amount", False), features).select("_features", F.col("last_amount").alias("_target"), "_weight")
     forest = RandomForestRegressor(
-        featuresCol="_features", labelCol="_target", numTrees=num_trees, maxDepth=10, maxBins=128, seed=seed, cacheNodeIds=True,
+        featuresCol="_features", labelCol="_target", numTrees=num_trees, maxDepth=10, maxBins=BINS, seed=seed, cacheNodeIds=True, weightCol="_weight",
         featureSubsetStrategy="all", predictionCol="_gift",
     )
     return _without_summary(forest.fit(data))

@@ -175,3 +175,19 @@ def test_planted_next_gift_signal(spark):
         F.avg(F.abs(F.lit(mean) - F.col("last_amount"))).alias("base"),
     ).first()
     assert err.model < 0.2 * err.base
+
+
+def test_forests_train_on_groups_of_like_donors(spark):
+    # made-up donors: many more than there are different features
+    donors = spark.range(60_000).select(
+        (F.col("id") % 9 * 10.0).alias("avg_amount"), (F.col("id") % 7 * 30).cast("int").alias("recency"), (F.col("id") % 2 + 1.0).alias("frequency"),
+        (F.col("id") % 7 > 3).cast("int").alias("churn"), (F.col("id") % 9 * 10.0 + F.col("id") % 5).alias("last_amount"),
+    )
+    by_class = churn._grouped(donors, churn.FEATURES, "churn", True)
+    means = churn._grouped(donors, churn.FEATURES, "last_amount", False)
+    for groups in (by_class, means):
+        assert groups.count() == 126 and groups.agg(F.sum("_weight")).first()[0] == 60_000
+    total = means.agg(F.sum(F.col("last_amount") * F.col("_weight"))).first()[0]
+    assert total == pytest.approx(donors.agg(F.sum("last_amount")).first()[0])
+    model = churn.fit_churn_forest(donors, num_trees=10)
+    assert churn.score_churn(donors, model).where("churn_pred != churn").count() == 0
