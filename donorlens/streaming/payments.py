@@ -11,11 +11,10 @@ the old ones, so a stream with another checkpoint is refused.
 
 Lateness is never used to drop a row: a payment may arrive any time after its
 event time and still counts, and a re-delivered copy is recognised however
-late it comes. The de-duplication state therefore holds every payment id seen
-(a few bytes per id); on a cluster run these jobs with the RocksDB state store
-provider, which keeps that state on local disk and checkpoints it
-incrementally. The aggregation state is small: one row per day, per month and
-donor, or per donor.
+late it comes. The de-duplication state therefore holds every payment id seen,
+and the aggregation state a row per day, per month and donor, or per donor.
+Both grow with the payments, so they lie in RocksDB on the executors' disks and
+not in their heaps.
 """
 
 from __future__ import annotations
@@ -29,6 +28,7 @@ from donorlens.functions.columns import cents, day_of, month_of
 from donorlens.session import file_stamps, path_exists, read_text
 from donorlens.sources.parts import add_part, newest, next_part, read_parts
 
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 PAYMENTS_DDL = "id bigint, user_id bigint, create_date timestamp_ntz, amount double"
 
 
@@ -126,7 +126,7 @@ def run_update_stream(
     processed micro-batch. ``state_partitions`` sets how many partitions the
     query's state is split into when it first starts (later starts keep the
     number recorded in the checkpoint); by default the session's shuffle
-    partition setting applies.
+    partition setting applies. The checkpoint also records the kind of state store.
     """
     spark = updates.sparkSession
     log.claim(checkpoint_dir)
@@ -138,13 +138,17 @@ def run_update_stream(
     )
     if query_name:
         writer = writer.queryName(query_name)
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    settings = {"spark.sql.streaming.stateStore.providerClass": STATE_STORE}
     if state_partitions:
-        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    previous = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         query = writer.start()
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        for name, value in previous.items():
+            spark.conf.set(name, value)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))

@@ -104,6 +104,16 @@ def test_stream_restart_counts_each_payment_once(spark, tmp_path):
     assert got == {"2024-01-01": (5.0, 2), "2023-06-01": (2.0, 1)}
 
 
+def test_stream_state_lies_outside_the_heap(spark, tmp_path):
+    src, ckpt = str(tmp_path / "src"), tmp_path / "ckpt"
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    batch(spark, [(1, 10, dt.datetime(2024, 1, 1, 10), 5.0)]).write.parquet(src)
+    log = streams.UpdateLog(spark, str(tmp_path / "result"), ["month", "user_id"])
+    streams.run_update_stream(streams.month_donor_updates(streams.payment_stream(spark, src)), log, str(ckpt))
+    assert "RocksDBStateStoreProvider" in (ckpt / "offsets" / "0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
+
+
 def test_jobs_resume_into_the_same_folder(spark, data_root, tmp_path):
     from donorlens.plans import jobs
 
