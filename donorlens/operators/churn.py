@@ -4,15 +4,18 @@ The hold-out split hashes each key with a fixed seed, so it does not depend on
 partitioning or row order. Exact per-class test sizes come from counting keys
 per hash bucket (a table of at most 65,536 rows per class), not from sorting
 all donors. Forests train with MLlib on weighted groups of like donors, whose
-number is bounded by the trees' bins, however many donors there are.
+number is bounded by the trees' bins, however many donors there are. Scores are
+bounded in the same way: donors whom no tree tells apart are scored as one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import math
+import re
 
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
@@ -21,7 +24,7 @@ from pyspark.sql.window import Window
 
 from donorlens.functions.columns import DEFAULT_AS_OF, elapsed_days, in_day_range
 from donorlens.operators.donors import rank_top
-from donorlens.operators.skew import salted_join
+from donorlens.operators.skew import join_splitting_hot_keys, salted_join
 from donorlens.operators.stats import box_stats, equal_width_histogram
 from donorlens.session import checkpoint_root
 
@@ -29,6 +32,7 @@ FEATURES = ["avg_amount", "recency", "frequency"]
 HASH_BUCKET_BITS = 16
 BINS = 128  # values of a feature that a tree tells apart
 ROWS_A_TASK = 2_000  # of training rows, at least
+MOST_ROWS_A_TASK = 100_000  # each takes about 1 KB while a forest trains
 
 
 def holdout_split(
@@ -96,6 +100,16 @@ def _three_digits(value: Column) -> Column:
     return F.coalesce(F.rint(value * scale) / scale, value)
 
 
+def _placed(df: DataFrame, features: list[str], marks: list[list[float]]) -> DataFrame:
+    """``df`` with ``_b_<feature>``: how many of the feature's ``marks`` lie below its value (one more than all for NaN)."""
+    values, places = [f"_x_{f}" for f in features], [f"_b_{f}" for f in features]
+    cast = df.select("*", *[F.col(f).cast("double").alias(x) for f, x in zip(features, values)])
+    # a value equal to a mark is not above it
+    splits = [[-math.inf, *sorted({math.nextafter(m, math.inf) for m in found or [0.0]}), math.inf] for found in marks]
+    placed = Bucketizer(splitsArray=splits, inputCols=values, outputCols=places, handleInvalid="keep").transform(cast)
+    return placed.select(*df.columns, *[F.col(b).cast("int").alias(b) for b in places])
+
+
 def _grouped(train: DataFrame, features: list[str], label: str, by_label: bool) -> DataFrame:
     """All training rows as groups of like ones: the features, ``label`` and ``_weight``, their number.
 
@@ -108,17 +122,18 @@ def _grouped(train: DataFrame, features: list[str], label: str, by_label: bool)
     checkpoint_root(train.sparkSession)
     rows = train.select(*[F.col(f).cast("double").alias(f) for f in features], F.col(label).cast("double").alias(label))
     shares = [k / (BINS - 1) for k in range(BINS)]
-    quantiles = rows.agg(*[F.percentile(_three_digits(F.col(f)), F.lit(shares)).alias(f) for f in features]).first()
-
-    def nearest(f: str) -> Column:
-        marks = sorted(set(quantiles[f] or [0.0]))
-        middles = F.array(*[F.lit((a + b) / 2) for a, b in zip(marks, marks[1:])]).cast("array<double>")
-        return F.get(F.lit(marks), F.size(F.filter(middles, lambda m: m < F.col(f)))).alias(f)
+    values = rows.select(F.explode(F.array(*[F.struct(F.lit(f).alias("f"), _three_digits(F.col(f)).alias("v")) for f in features])).alias("x"))
+    counts = values.groupBy("x.f", "x.v").agg(F.count(F.lit(1)).alias("n"))
+    quantiles = dict(counts.groupBy("f").agg(F.percentile("v", F.lit(shares), F.col("n"))).collect())
 
+    marks = [sorted(set(quantiles.get(f) or [0.0])) for f in features]
+    placed = _placed(rows, features, [[(a + b) / 2 for a, b in zip(m, m[1:])] for m in marks])
+    nearest = [F.get(F.lit(m), F.least(F.coalesce(f"_b_{f}", F.lit(0)), F.lit(len(m) - 1))).alias(f) for f, m in zip(features, marks)]
     keys = [*features, label] if by_label else features
     value = [] if by_label else [F.avg(label).alias(label)]
-    groups = rows.select(*map(nearest, features), label).groupBy(*keys).agg(*value, F.count(F.lit(1)).cast("double").alias("_weight")).checkpoint(eager=True)
-    tasks = min(train.sparkSession.sparkContext.defaultParallelism, 1 + groups.count() // ROWS_A_TASK)
+    groups = placed.select(*nearest, label).groupBy(*keys).agg(*value, F.count(F.lit(1)).cast("double").alias("_weight")).checkpoint(eager=True)
+    count = groups.count()
+    tasks = max(min(train.sparkSession.sparkContext.defaultParallelism, 1 + count // ROWS_A_TASK), -(-count // MOST_ROWS_A_TASK))
     return groups.repartition(tasks, *keys).sortWithinPartitions(*keys)
 
 
@@ -157,32 +172,47 @@ def fit_gift_forest(train: DataFrame, features: list[str] = FEATURES, num_trees:
     return _without_summary(forest.fit(data))
 
 
+def _in_cells(df: DataFrame, model, features: list[str]) -> DataFrame:
+    """``df`` with ``_cell``, a number that rows share if all their features lie between the same thresholds of the trees."""
+    splits = set(re.findall(r"feature (\d+) <= ([^)\s]+)\)", model.toDebugString))
+    marks = [[float(threshold) for i, threshold in splits if int(i) == k] for k in range(len(features))]
+    cell = F.lit(0).cast("bigint")
+    for f, found in zip(features, marks):
+        cell = cell * (len(found) + 4) + F.coalesce(F.col(f"_b_{f}"), F.lit(len(found) + 3))
+    return _placed(df, features, marks).select(*df.columns, cell.alias("_cell"))
+
+
+def _cell_scores(df: DataFrame, model, features: list[str], **scores: Column) -> DataFrame:
+    """_cell, _rows (of ``df``) and the ``scores`` that ``model`` gives to all rows of the cell."""
+    checkpoint_root(df.sparkSession)
+    some = [F.min(F.col(f).cast("double")).alias(f) for f in features]
+    cells = _in_cells(df, model, features).groupBy("_cell").agg(*some, F.count(F.lit(1)).alias("_rows"))
+    scored = model.transform(_assembled(cells, features))
+    return scored.select("_cell", "_rows", *[value.alias(name) for name, value in scores.items()]).checkpoint(eager=True)
+
+
+def _with_scores(df: DataFrame, model, features: list[str], cells: DataFrame) -> DataFrame:
+    """``df`` with the scores of ``cells``; very many donors may be alike."""
+    names = [c for c in cells.columns if c not in ("_cell", "_rows")]
+    return join_splitting_hot_keys(_in_cells(df, model, features), cells, "_cell", "_rows").select(*df.columns, *names)
+
+
 def score_donors(features_df: DataFrame, churn_model, gift_model, features: list[str] = FEATURES) -> DataFrame:
     """Every donor with churn_proba, churn_pred (proba > 0.5) and next_best_amount."""
-    vec = _assembled(features_df, features)
-    scored = gift_model.transform(churn_model.transform(vec))
-    proba = vector_to_array("_prob")[1]
-    return scored.select(
-        *features_df.columns,
-        proba.alias("churn_proba"),
-        (proba > 0.5).cast("int").alias("churn_pred"),
-        F.col("_gift").alias("next_best_amount"),
-    )
+    gifts = _cell_scores(features_df, gift_model, features, next_best_amount=F.col("_gift"))
+    return _with_scores(score_churn(features_df, churn_model, features), gift_model, features, gifts)
 
 
 def score_churn(features_df: DataFrame, churn_model, features: list[str] = FEATURES) -> DataFrame:
     """Rows of ``features_df`` with churn_proba and churn_pred."""
     proba = vector_to_array("_prob")[1]
-    return churn_model.transform(_assembled(features_df, features)).select(
-        *features_df.columns, proba.alias("churn_proba"), (proba > 0.5).cast("int").alias("churn_pred")
-    )
+    cells = _cell_scores(features_df, churn_model, features, churn_proba=proba, churn_pred=(proba > 0.5).cast("int"))
+    return _with_scores(features_df, churn_model, features, cells)
 
 
 def score_gift(features_df: DataFrame, gift_model, features: list[str] = FEATURES) -> DataFrame:
     """Rows of ``features_df`` with next_best_amount."""
-    return gift_model.transform(_assembled(features_df, features)).select(
-        *features_df.columns, F.col("_gift").alias("next_best_amount")
-    )
+    return _with_scores(features_df, gift_model, features, _cell_scores(features_df, gift_model, features, next_best_amount=F.col("_gift")))
 
 
 def _threshold_counts(scored: DataFrame, label: str, score: str, by: tuple[str, ...] = ()) -> DataFrame:

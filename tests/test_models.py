@@ -191,3 +191,26 @@ def test_forests_train_on_groups_of_like_donors(spark):
     assert total == pytest.approx(donors.agg(F.sum("last_amount")).first()[0])
     model = churn.fit_churn_forest(donors, num_trees=10)
     assert churn.score_churn(donors, model).where("churn_pred != churn").count() == 0
+
+
+def test_donors_no_tree_tells_apart_are_scored_once(spark):
+    rows = spark.range(6000).selectExpr(
+        "id as user_id", "cast(id % 40 * 2.5 as double) as avg_amount", "cast(id % 7 * 30 as int) as recency",
+        "cast(id % 3 as double) as frequency", "cast(id % 40 * 3 + id % 3 as double) as last_amount", "cast(id % 7 > 3 or id % 11 = 0 as int) as churn",
+    )
+    churn_model, gift_model = churn.fit_churn_forest(rows, num_trees=5), churn.fit_gift_forest(rows, num_trees=5)
+    cells = churn._cell_scores(rows, gift_model, churn.FEATURES, gift=F.col("_gift"))
+    assert cells.count() <= 40 * 7 * 3 and cells.agg(F.sum("_rows")).first()[0] == 6000
+
+    found = {r.user_id: r for r in churn.score_donors(rows, churn_model, gift_model).collect()}
+    direct = gift_model.transform(churn_model.transform(churn._assembled(rows, churn.FEATURES))).collect()
+    assert len(found) == len(direct) == 6000
+    for row in direct:
+        assert (found[row.user_id].churn_proba, found[row.user_id].next_best_amount) == (row._prob[1], row._gift)
+
+
+def test_large_training_sets_are_dealt_to_more_tasks(spark, monkeypatch):
+    rows = spark.range(3000).selectExpr("cast(id % 100 as double) as a", "cast(id % 30 as double) as b", "cast(id % 2 as int) as y")
+    monkeypatch.setattr(churn, "MOST_ROWS_A_TASK", 10)
+    groups = churn._grouped(rows, ["a", "b"], "y", True)
+    assert groups.rdd.getNumPartitions() >= groups.count() / 10
